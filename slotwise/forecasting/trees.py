@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# A split that gains this share of the best one differs from it only by rounding.
+_TIE = 1 - 1e-9
+
 
 def grow_trees(
     cells: np.ndarray, weight: np.ndarray, total: np.ndarray, preference: np.ndarray
@@ -26,7 +29,7 @@ def grow_trees(
         candidates = [_best_splits(node, len(nodes), values, code[cell], weight, total) for values, code in levels]
         gains, thresholds = np.stack(candidates, axis=2)
         gain = gains.max(axis=1)
-        feature = np.where(gains == gain[:, None], preference[node_tree], -1).argmax(axis=1)
+        feature = np.where(gains >= _TIE * gain[:, None], preference[node_tree], -1).argmax(axis=1)
         splits = gain >= 0
         np.add.at(removed, (node_tree[splits], feature[splits]), gain[splits])
 

@@ -1,10 +1,12 @@
 """Turn all-text sheets into typed tables.
 
 A row is kept if its date is readable. Odd times and numbers never cost a row, and repeated rows stay.
+Building a cell expression takes hundreds of calls into the JVM, so each is built once and reused.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +37,18 @@ def require_columns(sheet: DataFrame, required: Iterable[str], name: str) -> Non
         raise MissingColumnsError(f"the {name} lacks these columns: {', '.join(missing)}")
 
 
+@cache
+def _parsed_date() -> Column:
+    """Spark would copy a plain expression into every later filter on the date and parse the cell again.
+
+    Filters are not pushed through a generator, so one with a single element parses it only once.
+    """
+    return F.explode(F.array(cells.to_date(F.col("date_cell"))))
+
+
 def with_date(sheet: DataFrame) -> DataFrame:
     """Parse ``date``, null where it is unreadable, and keep the text as ``date_cell``."""
-    day = cells.to_date(F.col("date_cell"))
-    # Spark would copy a plain expression into every later filter on the date and parse the cell again
-    # each time. Filters are not pushed through a generator, so a one-element one parses it once.
-    return sheet.withColumnRenamed("date", "date_cell").withColumn("date", F.explode(F.array(day)))
+    return sheet.withColumnRenamed("date", "date_cell").withColumn("date", _parsed_date())
 
 
 def dated_rows(sheet: DataFrame) -> DataFrame:
@@ -54,30 +62,34 @@ def has_bad_date() -> Column:
     return F.col("date").isNull() & ~cells.is_blank(F.col("date_cell"))
 
 
-def label_columns(*names: str) -> list[Column]:
+@cache
+def label_columns(*names: str) -> tuple[Column, ...]:
     """The named cells as typed, null becoming empty."""
-    return [cells.as_typed(F.col(name)).alias(name) for name in names]
+    return tuple(cells.as_typed(F.col(name)).alias(name) for name in names)
 
 
-def amount_columns(*names: str, truncate: bool = True) -> list[Column]:
+@cache
+def amount_columns(*names: str, truncate: bool = True) -> tuple[Column, ...]:
     """The named cells as counts or money, 0 where they hold no number."""
-    return [cells.to_amount(F.col(name), truncate).alias(name) for name in names]
+    return tuple(cells.to_amount(F.col(name), truncate).alias(name) for name in names)
 
 
+@cache
 def slot_column() -> Column:
     """The ``time`` cell as a slot label."""
     return cells.as_typed(cells.to_slot(F.col("time"))).alias("time")
 
 
-def sales_columns(truncate: bool = True) -> list[Column]:
+@cache
+def sales_columns(truncate: bool = True) -> tuple[Column, ...]:
     """The typed columns of a sales row, for a sheet whose date has been parsed."""
-    return [
+    return (
         F.col("date"),
         week_start(F.col("date")).alias("week_start"),
         *label_columns("weekday", "week_num"),
         slot_column(),
         *amount_columns("order_counts", "cups", "revenue", truncate=truncate),
-    ]
+    )
 
 
 def standard_entries(entries: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def standard_entries(entries: DataFrame) -> DataFrame:
     entries = entries.withColumnsRenamed(HEADER_ALIASES)
     require_columns(entries, ("entry_id", "store_id", *REQUIRED_SALES_CELLS), "hourly sheet")
     absent = [name for name in SALES_CELLS if name not in entries.columns]
-    return entries.withColumns({name: F.lit(None).cast("string") for name in absent})
+    return entries.withColumns({name: F.lit(None).cast("string") for name in absent}) if absent else entries
 
 
 def typed_entries(entries: DataFrame, truncate: bool = True) -> DataFrame:

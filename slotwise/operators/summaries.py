@@ -32,7 +32,8 @@ def daily_targets(targets: DataFrame) -> DataFrame:
 
 def against_targets(actuals: DataFrame, day_targets: DataFrame) -> DataFrame:
     """Add each day's targets, 0 if it has none, and its attainment. Days with only targets drop out."""
-    days = actuals.join(day_targets, DAY_KEY, "left").fillna({"target_cups": 0, "target_rev": 0})
+    measures = ["target_cups", "target_rev"]
+    days = actuals.join(day_targets.select(*DAY_KEY, *measures), DAY_KEY, "left").fillna(dict.fromkeys(measures, 0))
     return days.withColumn("achieved_pct", achieved_pct())
 
 

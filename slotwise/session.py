@@ -13,6 +13,12 @@ RECOMMENDED_SETTINGS = {
     # Sheets compress to about 12 bytes a row, so a megabyte of input is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Steps and stream batches repeat the same stages, so let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression more than doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

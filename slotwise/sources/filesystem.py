@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -27,7 +27,7 @@ class Folder:
         """The whole text of a small file."""
         stream = self._fs.open(self._child(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -48,9 +48,17 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Create a subfolder with a new, unique name that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._created = self._path_class(self.path)
+        self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)

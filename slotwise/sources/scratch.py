@@ -1,10 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.sources.filesystem import Folder
+from slotwise.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"slotwise-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -32,7 +34,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, this tells Spark their true size, so it broadcasts them only if they
     really are small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files last only for the enclosed block, as a long-running job needs."""
+    folder = _new_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), f"slotwise-{purpose}")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.operators.merge import last_per_key
 from slotwise.operators.sheet_files import bad_records, file_sales, typed_records, unusable_files
 from slotwise.operators.skew import join_lookup
+from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
 
@@ -20,16 +21,13 @@ def start_file_load(files: DataFrame, warehouse: Warehouse, every: str | None =
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records = typed_records(batch).persist()
-        try:
+        with materialized(typed_records(batch), "file-records") as records:
             warehouse.rejected_files.append(unusable_files(batch, records), batch_id)
             warehouse.rejected_records.append(bad_records(records), batch_id)
             sales = file_sales(records)
             weeks_of_files = sales.groupBy("file_id").agg(F.collect_set("week_start").alias("weeks"))
             warehouse.file_versions.append(batch.join(weeks_of_files, "file_id"), batch_id)
             _replace_superseded(sales, warehouse, batch_id)
-        finally:
-            records.unpersist()
 
     return start_batches(files, load, warehouse.progress_folder("file_sales"), every)
 

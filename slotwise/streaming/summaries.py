@@ -14,6 +14,7 @@ from slotwise.operators.summaries import (
     weekly_slot_totals,
 )
 from slotwise.operators.targets import DAY_KEY
+from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
 from slotwise.streaming.targets import fix_day_targets
@@ -28,18 +29,15 @@ def start_daily_summary(
     """
     day_targets, summary = fix_day_targets(targets, warehouse), warehouse.daily_summary
 
-    def upsert_days(actuals: DataFrame, batch_id: int) -> None:
-        actuals.persist()
-        try:
+    def upsert_days(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, "changed-days") as actuals:
             weeks = actuals.agg(F.collect_set("week_start")).first()[0]
             if weeks:
                 days = against_targets(actuals, day_targets.read(weeks))
                 summary.replace_weeks(weeks, upsert(summary.read(weeks), days, DAY_KEY), batch_id)
-        finally:
-            actuals.unpersist()
 
-    actuals = daily_actuals(clean_sales(entries))
-    return start_batches(actuals, upsert_days, warehouse.progress_folder("daily_summary"), every)
+    changed_days = daily_actuals(clean_sales(entries))
+    return start_batches(changed_days, upsert_days, warehouse.progress_folder("daily_summary"), every)
 
 
 def start_weekly_summary(entries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
