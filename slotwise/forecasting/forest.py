@@ -3,23 +3,26 @@
 Rows with equal features take the same path through a tree, so a tree needs only their number and summed
 revenue. To keep something to resample, Spark deals each combination's rows at random into blocks, and
 the bootstrap draws blocks instead of rows (Chamandy et al., 2012). Every row still takes part, yet a
-forest's task sees at most 2,800 x 64 totals, whatever the size of the data.
+forest's task sees at most 2,800 x 64 totals, whatever the size of the data. The same blocks always give
+the same forest, however they are partitioned.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.forecasting.features import revenue_totals
-from slotwise.forecasting.trees import grow_trees
+from slotwise.forecasting.trees import Samples, predict, removed_error
 
 BLOCKS = 64
 
+_BLOCK_COLUMNS = ("block", "rows", "revenue")
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -35,69 +38,65 @@ def revenue_blocks(rows: DataFrame, features: Sequence[str], keys: Sequence[str]
     return revenue_totals(rows, *keys, *features, block)
 
 
-def fit_forests(
+def forest_predictions(
     blocks: DataFrame,
     wanted: DataFrame,
     features: Sequence[str],
     keys: Sequence[str] = (),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Fit one forest per key on its ``revenue_blocks`` and tabulate its predictions.
+    """Fit one forest per key on its ``revenue_blocks``, and tabulate it for the combinations in ``wanted``.
 
-    There is a row for each feature combination that occurs in the key's blocks or in ``wanted``. Besides
-    its ``prediction`` it repeats the forest's ``train_rows`` and an ``importance_<feature>`` per feature.
-    A key without blocks gets no rows. The result does not depend on how the input is partitioned.
+    Each gets its ``prediction`` and the forest's ``train_rows``. A key without blocks gets no rows.
     """
-    keys, features = list(keys), list(features)
-    untrained = wanted.select(*keys, *features).distinct()
-    inputs = blocks.select(*keys, *features, "block", "rows", "revenue").unionByName(
-        untrained.withColumns({name: F.lit(0) for name in ("block", "rows", "revenue")})
-    )
-    schema = StructType(inputs.select(*keys, *features).schema.fields).add("train_rows", "long")
-    for name in ("prediction", *_importance_columns(features)):
-        schema.add(name, "double")
+    cell = [*keys, *features]
+    empty_blocks = wanted.select(*cell).distinct().withColumns(dict.fromkeys(_BLOCK_COLUMNS, F.lit(0)))
+    inputs = blocks.select(*cell, *_BLOCK_COLUMNS).union(empty_blocks)
+
+    def fit(group: pa.Table) -> pa.Table:
+        rows = group["rows"].to_numpy()
+        asking = np.flatnonzero((rows == 0) & rows.any())
+        prediction = _predict(group, asking, features, settings) if asking.size else np.empty(0)
+        answers = group.select(cell).take(asking).append_column("prediction", [prediction])
+        return answers.append_column("train_rows", [np.full(asking.size, rows.sum())])
 
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        return _fit_forest(group, keys, features, settings) if group["rows"].any() else pd.DataFrame()
+    schema = StructType([inputs.schema[name] for name in cell]).add("prediction", "double").add("train_rows", "long")
+    return inputs.groupBy(*keys).applyInArrow(fit, schema)
 
-    return inputs.groupBy(*keys).applyInPandas(fit, schema)
 
+def feature_importances(
+    blocks: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """One forest's features, ranked by their mean share of the squared error that a tree's splits remove."""
+
+    def rank(group: pa.Table) -> pa.Table:
+        removed = removed_error(_bootstrap(group, features, settings)[0])
+        removed = removed[removed.any(axis=1)]
+        shares = (removed / removed.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(removed), 1)
+        ranked = pa.table({"feature": list(features), "importance": shares})
+        ranked = ranked.sort_by([("importance", "descending"), ("feature", "ascending")])
+        return ranked.append_column("importance_rank", [np.arange(1, len(features) + 1, dtype=np.int32)])
 
-def feature_importances(forest: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One forest's features, ranked by their share of the squared error that its trees remove."""
-    shares = [
-        F.struct((-F.col(column)).alias("negated"), F.lit(name).alias("feature"), F.col(column).alias("importance"))
-        for name, column in zip(features, _importance_columns(features))
-    ]
-    ranked = forest.limit(1).select(F.posexplode(F.sort_array(F.array(*shares))).alias("index", "share"))
-    return ranked.select("share.feature", "share.importance", (F.col("index") + 1).alias("importance_rank"))
+    inputs = blocks.select(*features, *_BLOCK_COLUMNS)
+    return inputs.groupBy().applyInArrow(rank, "feature string, importance double, importance_rank int")
 
 
-def _importance_columns(features: Sequence[str]) -> list[str]:
-    return [f"importance_{name}" for name in features]
+def _predict(group: pa.Table, asking: np.ndarray, features: Sequence[str], settings: ForestSettings) -> np.ndarray:
+    samples, cell_of_row = _bootstrap(group, features, settings)
+    return sum(predict(samples, cell_of_row[asking])) / settings.trees
 
 
-def _fit_forest(group: pd.DataFrame, keys: list[str], features: list[str], settings: ForestSettings) -> pd.DataFrame:
-    group = group.sort_values([*features, "block"])
-    is_new_cell = ~group.duplicated(features).to_numpy()
-    cells = group.loc[is_new_cell, [*keys, *features]]
-    trains = group["rows"].to_numpy() > 0
-    cell = (is_new_cell.cumsum() - 1)[trains]
-    rows, revenue = (group[name].to_numpy(dtype=float)[trains] for name in ("rows", "revenue"))
+def _bootstrap(group: pa.Table, features: Sequence[str], settings: ForestSettings) -> tuple[Samples, np.ndarray]:
+    """Draw as many blocks as there are, with replacement, for each tree. Also returns each row's cell."""
+    values = np.column_stack([group[name].to_numpy() for name in features])
+    cells, cell_of_row = np.unique(values, axis=0, return_inverse=True)
+    block, rows, revenue = (group[name].to_numpy().astype(float) for name in _BLOCK_COLUMNS)
+    in_order = np.lexsort((block, cell_of_row))
+    candidates = in_order[rows[in_order] > 0]
 
     random = np.random.default_rng(settings.seed)
-    preference = random.random((settings.trees, len(features)))
     weight, total = np.empty((2, settings.trees, len(cells)))
     for tree in range(settings.trees):
-        drawn = random.integers(len(cell), size=len(cell))
-        weight[tree] = np.bincount(cell[drawn], rows[drawn], len(cells))
-        total[tree] = np.bincount(cell[drawn], revenue[drawn], len(cells))
-    prediction, removed = grow_trees(cells[features].to_numpy(), weight, total, preference)
-
-    removed = removed[removed.any(axis=1)]
-    importance = (removed / removed.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(removed), 1)
-    return cells.assign(
-        train_rows=group["rows"].sum(),
-        prediction=prediction.mean(axis=0),
-        **dict(zip(_importance_columns(features), importance)),
-    )
+        drawn = candidates[random.integers(candidates.size, size=candidates.size)]
+        weight[tree], total[tree] = (np.bincount(cell_of_row[drawn], sums[drawn], len(cells)) for sums in (rows, revenue))
+    return Samples(cells, weight, total, random.random((settings.trees, len(features)))), cell_of_row

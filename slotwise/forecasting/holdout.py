@@ -1,12 +1,10 @@
 """Forecast the chain's latest week from all the weeks before it, with each model, and compare them."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.forecasting.features import HOLDOUT_FEATURES, holdout_split, latest_week, tested_columns
-from slotwise.forecasting.forest import ForestSettings, feature_importances, fit_forests, revenue_blocks
+from slotwise.forecasting.forest import ForestSettings, feature_importances, forest_predictions, revenue_blocks
 from slotwise.forecasting.linear import fit_linear, with_linear_prediction
 from slotwise.forecasting.seasonal_mean import HOUR_KEY, seasonal_means_for_week
 from slotwise.functions.metrics import mape
@@ -19,6 +17,7 @@ from slotwise.sources.scratch import materialize
 MIN_SEGMENT_ROWS = 5
 
 _CELL = list(HOLDOUT_FEATURES)
+_ALL_DAYS = -1
 
 
 class Holdout:
@@ -43,23 +42,24 @@ class Holdout:
 
     def forest_forecast(self) -> DataFrame:
         """The random forest's ``prediction`` for every test row."""
-        return self._score(self._forest).select(*tested_columns(), "prediction")
+        forest = forest_predictions(self._training, self._test_blocks, _CELL, settings=self._settings)
+        return self._score(forest).select(*tested_columns(), "prediction")
 
     def segmented_forest_forecast(self) -> DataFrame:
         """Predictions of separate weekday and weekend forests; the overall one stands in for a thin segment."""
         segment = F.when(F.col("is_weekend") == 1, "weekend").otherwise("weekday").alias("segment")
-        return self._score(self._segmented_forest).select(
+        return self._score(self._segmented_forest()).select(
             *tested_columns(), segment, "segment_train_rows", "used_fallback", F.col("rf_split").alias("prediction")
         )
 
     def feature_importance(self) -> DataFrame:
         """The features of the overall forest, most important first."""
-        return feature_importances(self._forest, _CELL)
+        return feature_importances(self._training, _CELL, self._settings)
 
     def comparison(self) -> DataFrame:
         """The error of all four forecasts, for each store that has both training and test rows."""
         models = ("baseline", "lr", "rf", "rf_split")
-        scored = self._with_linear(self._score(self._segmented_forest))
+        scored = self._with_linear(self._score(self._segmented_forest()))
         stores = (
             join_lookup(scored, seasonal_means_for_week(self._features, self.test_week), HOUR_KEY)
             .groupBy("store_id", F.col("week_start").alias("test_week"))
@@ -88,24 +88,18 @@ class Holdout:
     def _with_linear(self, rows: DataFrame) -> DataFrame:
         return with_linear_prediction(rows, fit_linear(self._training, _CELL), _CELL, "lr")
 
-    @cached_property
-    def _forest(self) -> DataFrame:
-        fitted = fit_forests(self._training, self._test_blocks, _CELL, settings=self._settings)
-        return materialize(fitted, "forest")
-
-    @cached_property
     def _segmented_forest(self) -> DataFrame:
-        training, wanted = (
-            blocks.withColumn("segment", F.col("is_weekend")) for blocks in (self._training, self._test_blocks)
-        )
-        own = fit_forests(training, wanted, _CELL, ["segment"], self._settings)
-        train_rows = F.coalesce("train_rows", F.lit(0))
+        """The overall forest (``rf``) beside the segment's own (``rf_split``), all three fitted in one stage."""
+        segment = F.explode(F.array(F.lit(_ALL_DAYS), F.col("is_weekend")))
+        training, wanted = (blocks.withColumn("segment", segment) for blocks in (self._training, self._test_blocks))
+        is_own = F.col("segment") != _ALL_DAYS
+        overall, own = (F.max(F.when(applies, F.col("prediction"))) for applies in (~is_own, is_own))
+        train_rows = F.max(F.when(is_own, F.col("train_rows")).otherwise(0))
         is_thin = train_rows < MIN_SEGMENT_ROWS
-        overall = self._forest.select(*_CELL, F.col("prediction").alias("rf"))
-        return overall.join(own, _CELL, "left").select(
-            *_CELL,
-            "rf",
-            F.when(is_thin, F.col("rf")).otherwise(F.col("prediction")).alias("rf_split"),
+        forests = forest_predictions(training, wanted, _CELL, ["segment"], self._settings)
+        return forests.groupBy(*_CELL).agg(
+            overall.alias("rf"),
+            F.when(is_thin, overall).otherwise(own).alias("rf_split"),
             train_rows.alias("segment_train_rows"),
             is_thin.alias("used_fallback"),
         )

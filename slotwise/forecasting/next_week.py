@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.forecasting.features import CALENDAR_FEATURES, HOURS, weekday_features
-from slotwise.forecasting.forest import ForestSettings, fit_forests, revenue_blocks
+from slotwise.forecasting.forest import ForestSettings, forest_predictions, revenue_blocks
 from slotwise.forecasting.linear import fit_linear, with_linear_prediction
 from slotwise.forecasting.seasonal_mean import fit_seasonal_means
 from slotwise.functions.calendar import FIRST_DAY, next_week
@@ -33,7 +33,7 @@ def fit_models(features: DataFrame, forest: ForestSettings = ForestSettings()) -
     return FittedModels(
         fit_seasonal_means(features),
         fit_linear(blocks, CALENDAR_FEATURES),
-        fit_forests(blocks, _all_combinations(features.sparkSession), CALENDAR_FEATURES, settings=forest),
+        forest_predictions(blocks, _all_combinations(features.sparkSession), CALENDAR_FEATURES, settings=forest),
     )
 
 

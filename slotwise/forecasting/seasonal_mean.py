@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.forecasting.features import MIN_TRAIN_WEEKS, revenue_totals
 from slotwise.functions.rounding import round_whole
-from slotwise.operators.skew import join_lookup
+from slotwise.operators.skew import join_large_lookup
 from slotwise.operators.targets import DAY_KEY
 
 HOUR_KEY = ["store_id", "week_start", "weekday_num", "hour"]
@@ -28,10 +28,10 @@ def with_seasonal_mean(hours: DataFrame) -> DataFrame:
 
     An hour without history falls back to the mean of the store's whole history. All folds come from
     running sums over these totals, of which a store has at most 100 a day however many rows it types.
+    Totals that are partitioned by store need no further shuffle.
     """
     return (
-        hours.repartition("store_id")
-        .withColumn("week_day", F.unix_date("week_start"))
+        hours.withColumn("week_day", F.unix_date("week_start"))
         .withColumn("hour_mean", mean_revenue(earlier_weeks("weekday_num", "hour")))
         .withColumns(
             {
@@ -45,7 +45,7 @@ def with_seasonal_mean(hours: DataFrame) -> DataFrame:
 
 def seasonal_means(rows: DataFrame) -> DataFrame:
     """The ``baseline`` of every store, week, weekday and hour with rows, from the weeks before it."""
-    hours = with_seasonal_mean(revenue_totals(rows, *HOUR_KEY))
+    hours = with_seasonal_mean(revenue_totals(rows, *HOUR_KEY).repartition("store_id"))
     return hours.select(*HOUR_KEY, "baseline", "used_fallback", "train_weeks")
 
 
@@ -61,7 +61,7 @@ def seasonal_means_for_week(rows: DataFrame, week: date | None) -> DataFrame:
 
 def with_baseline(rows: DataFrame, min_train_weeks: int = MIN_TRAIN_WEEKS) -> DataFrame:
     """The rows whose store has enough earlier weeks, with the columns of ``seasonal_means``."""
-    return join_lookup(rows, seasonal_means(rows).where(F.col("train_weeks") >= min_train_weeks), HOUR_KEY)
+    return join_large_lookup(rows, seasonal_means(rows).where(F.col("train_weeks") >= min_train_weeks), HOUR_KEY)
 
 
 def seasonal_mean_backtest(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.forecasting.features import CALENDAR_FEATURES, HOLDOUT_FEATURES, MIN_TRAIN_WEEKS, tested_columns
-from slotwise.forecasting.forest import ForestSettings, fit_forests, revenue_blocks
+from slotwise.forecasting.forest import ForestSettings, forest_predictions, revenue_blocks
 from slotwise.forecasting.linear import fit_linear_by_week, linear_prediction
 from slotwise.operators.skew import join_lookup
 from slotwise.operators.summaries import WEEK_KEY
@@ -25,6 +25,6 @@ def store_forest_forecast(features: DataFrame, forest: ForestSettings = ForestSe
     rows = materialize(join_lookup(features, latest, ["store_id"]), "store-features")
     is_test = F.col("week_start") == F.col("test_week")
     blocks = revenue_blocks(rows.where(~is_test), HOLDOUT_FEATURES, ["store_id"])
-    forests = fit_forests(blocks, rows.where(is_test), HOLDOUT_FEATURES, ["store_id"], forest)
+    forests = forest_predictions(blocks, rows.where(is_test), HOLDOUT_FEATURES, ["store_id"], forest)
     tested = join_lookup(rows.where(is_test), forests, ["store_id", *HOLDOUT_FEATURES])
     return tested.select(*tested_columns(), "week_start", "train_rows", "prediction")

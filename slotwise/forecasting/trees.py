@@ -1,47 +1,70 @@
 """Full-depth regression trees over a small table of feature combinations, grown inside a Spark task."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 # A split that gains this share of the best one differs from it only by rounding.
 _TIE = 1 - 1e-9
 
 
-def grow_trees(
-    cells: np.ndarray, weight: np.ndarray, total: np.ndarray, preference: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow many trees at once, level by level, each split removing as much squared error as it can.
+class Samples(NamedTuple):
+    """The training samples of many trees.
+
+    ``cells`` has one distinct feature combination per row. ``weight`` and ``total`` give, per tree and cell,
+    the number of training rows and the sum of their labels. Of equally good splits, a tree takes the feature
+    for which it has the highest ``preference``.
+    """
 
-    ``cells`` has one distinct feature combination per row. ``weight`` and ``total`` give, per tree and
-    cell, the number of training rows and the sum of their labels. Cells without weight are only routed
-    to a leaf. Of equally good splits, a tree takes the feature with the highest ``preference``.
+    cells: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+    preference: np.ndarray
 
-    Returns each tree's prediction per cell and the squared error that it removed per feature.
+
+def predict(samples: Samples, wanted: np.ndarray) -> np.ndarray:
+    """Each tree's prediction for the cells at the ``wanted`` positions.
+
+    At full depth a cell with training rows is a leaf of its own, so only the branches that lead to
+    wanted cells without any have to be grown.
     """
-    trees, size = weight.shape
-    levels = [np.unique(column, return_inverse=True) for column in cells.T]
-    prediction, removed = np.empty(weight.shape), np.zeros(preference.shape)
-
-    tree, cell = np.divmod(np.arange(weight.size), size)
-    weight, total = weight.ravel(), total.ravel()
-    node, node_tree = tree, np.arange(trees)
-    while node.size:
-        nodes = np.arange(len(node_tree))
-        candidates = [_best_splits(node, len(nodes), values, code[cell], weight, total) for values, code in levels]
+    is_trained = samples.weight > 0
+    leaf_means, _ = _grow(samples, np.isin(np.arange(len(samples.cells)), wanted) & ~is_trained)
+    return np.divide(samples.total, samples.weight, out=leaf_means, where=is_trained)[:, wanted]
+
+
+def removed_error(samples: Samples) -> np.ndarray:
+    """The squared error that each tree's splits on each feature remove."""
+    return _grow(samples, samples.weight > 0)[1]
+
+
+def _grow(samples: Samples, followed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split, in all trees at once and level by level, the nodes that hold a ``followed`` cell."""
+    levels = [np.unique(column, return_inverse=True) for column in samples.cells.T]
+    means, removed = np.zeros(followed.shape), np.zeros(samples.preference.shape)
+    tree, cell = np.nonzero(followed | (samples.weight > 0))
+    weight, total, followed = samples.weight[tree, cell], samples.total[tree, cell], followed[tree, cell]
+    node, node_tree, is_open = tree, np.arange(len(means)), True
+
+    while True:
+        is_open = is_open & (np.bincount(node[followed], minlength=len(node_tree)) > 0)
+        if not is_open.any():
+            return means, removed
+        kept = np.flatnonzero(is_open[node])
+        cell, weight, total, followed = cell[kept], weight[kept], total[kept], followed[kept]
+        node, node_tree = (is_open.cumsum() - 1)[node[kept]], node_tree[is_open]
+        node_means = np.bincount(node, total) / np.bincount(node, weight)
+        means[node_tree[node[followed]], cell[followed]] = node_means[node[followed]]
+
+        candidates = [_best_splits(node, len(node_tree), values, code[cell], weight, total) for values, code in levels]
         gains, thresholds = np.stack(candidates, axis=2)
         gain = gains.max(axis=1)
-        feature = np.where(gains >= _TIE * gain[:, None], preference[node_tree], -1).argmax(axis=1)
-        splits = gain >= 0
-        np.add.at(removed, (node_tree[splits], feature[splits]), gain[splits])
-
-        goes_on = splits[node]
-        mean = np.bincount(node, total) / np.bincount(node, weight)
-        prediction[node_tree[node[~goes_on]], cell[~goes_on]] = mean[node[~goes_on]]
+        feature = np.where(gains >= _TIE * gain[:, None], samples.preference[node_tree], -1).argmax(axis=1)
+        np.add.at(removed, (node_tree, feature), np.maximum(gain, 0))
 
-        node, cell, weight, total = node[goes_on], cell[goes_on], weight[goes_on], total[goes_on]
-        goes_right = cells[cell, feature[node]] > thresholds[nodes, feature][node]
-        node = 2 * (np.cumsum(splits) - 1)[node] + goes_right
-        node_tree = np.repeat(node_tree[splits], 2)
-    return prediction, removed
+        threshold = thresholds[np.arange(len(node_tree)), feature]
+        node = 2 * node + (samples.cells[cell, feature[node]] > threshold[node])
+        node_tree, is_open = np.repeat(node_tree, 2), np.repeat(gain >= 0, 2)
 
 
 def _best_splits(
@@ -51,8 +74,8 @@ def _best_splits(
 
     A threshold lies midway between the two neighbouring values that have training rows in the node.
     """
-    shape = (len(values), nodes)
-    weights, totals = (np.bincount(code * nodes + node, x, len(values) * nodes).reshape(shape) for x in (weight, total))
+    bins = code * nodes + node
+    weights, totals = (np.bincount(bins, sums, len(values) * nodes).reshape(-1, nodes) for sums in (weight, total))
     left_weight, left_total = weights.cumsum(axis=0), totals.cumsum(axis=0)
     right_weight, right_total = left_weight[-1] - left_weight, left_total[-1] - left_total
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -25,7 +25,8 @@ _NUMBER = rf"\A{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++
 
 _USUAL_DATE = r"\A20[0-9][0-9]/[0-9][0-9]/[0-9][0-9]\z"
 _USUAL_AMOUNT = r"\A[0-9]{1,12}\z"
-_USUAL_SLOT = r"\A[0-9][0-9]:00\z"
+_USUAL_FRACTION = r"\A0\.[0-9]++\z"
+_USUAL_SLOTS = [f"{hour:02d}:00" for hour in range(24)]
 
 
 def as_typed(cell: Column) -> Column:
@@ -40,7 +41,7 @@ def stripped(cell: Column) -> Column:
 
 def is_blank(cell: Column) -> Column:
     """True for a cell that is null, empty or only white space."""
-    return stripped(cell) == ""
+    return ~as_typed(cell).rlike(r"\P{IsWhite_Space}")
 
 
 def to_date(cell: Column) -> Column:
@@ -76,10 +77,10 @@ def to_amount(cell: Column, truncate: bool = True) -> Column:
 
 def to_slot(cell: Column) -> Column:
     """The slot label: stripped text, with a spreadsheet day fraction turned into the nearest ``HH:00``."""
-    fraction = to_number(cell)
+    fraction = F.when(cell.rlike(_USUAL_FRACTION), cell.cast("double")).otherwise(to_number(cell))
     hour = F.lpad(F.rint(fraction * 24).cast("int").cast("string"), 2, "0")
     return (
-        F.when(is_whole_hour(cell), cell)
+        F.when(cell.isin(_USUAL_SLOTS), cell)
         .when(F.floor(fraction) == 0, F.concat(hour, F.lit(":00")))
         .otherwise(stripped(cell))
     )
@@ -87,12 +88,12 @@ def to_slot(cell: Column) -> Column:
 
 def is_whole_hour(slot: Column) -> Column:
     """True for a slot written exactly ``HH:00``."""
-    return slot.rlike(_USUAL_SLOT)
+    return slot.rlike(r"\A[0-9][0-9]:00\z")
 
 
 def has_hour(slot: Column) -> Column:
     """True for a slot that starts with one or two digits and a colon."""
-    return slot.rlike(r"\A[0-9]{1,2}:")
+    return slot.isin(_USUAL_SLOTS) | slot.rlike(r"\A[0-9]{1,2}:")
 
 
 def slot_hour(slot: Column) -> Column:

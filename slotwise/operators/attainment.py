@@ -8,6 +8,7 @@ from slotwise.functions.metrics import NEAR_PCT, achieved_pct, band
 from slotwise.operators.skew import join_lookup
 from slotwise.operators.summaries import DAILY_MEASURES
 from slotwise.operators.targets import DAY_KEY, SLOT_KEY, slot_history, slot_totals, with_observed_flag
+from slotwise.sources.scratch import materialize
 
 MIN_STREAK_DAYS = 3
 
@@ -78,8 +79,8 @@ def store_ranking(days: DataFrame) -> DataFrame:
         .agg(F.sum("actual_rev").alias("actual_rev"), F.sum("target_rev").alias("target_rev"))
         .where(F.col("target_rev") > 0)
         .withColumn("achieved_pct", achieved_pct())
-        .repartition("week_start", "store_id")
     )
+    weeks = materialize(weeks, "store-weeks")
     best_first = Window.partitionBy("week_start").orderBy(F.desc("achieved_pct"))
     so_far = best_first.rowsBetween(Window.unboundedPreceding, 0)
     whole_week = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

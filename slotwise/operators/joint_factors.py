@@ -3,12 +3,13 @@
 Measured one at a time, a rainy holiday is credited to both factors. Here each pass rescales one factor
 after the other so that corrected targets add up to its revenue (Deming and Stephan, 1940).
 
-Holiday and event have two levels each, but weather has as many as staff care to type. Given the other
-four coefficients, a weather coefficient follows from that level's own totals, so a pass is one
-aggregate over the weather levels that returns four numbers.
+Holiday and event have two levels each, but weather has as many as staff care to type. So each weather level
+is one row of 2 x 2 grids, holiday by event. Given the other coefficients, its own follows from that row
+alone, and all that a pass needs from the levels is one grid of sums.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,61 +17,73 @@ from slotwise.sources.scratch import materialize
 
 FITTING_PASSES = 20
 
+# Up to this many weather levels are fetched once. With more, every pass is a Spark aggregate.
+MAX_FETCHED_LEVELS = 10_000
+
 _FLAGS = ((0, 0), (0, 1), (1, 0), (1, 1))
-_LEVELS = ("no", "yes")
 _HOLIDAY_AXIS, _EVENT_AXIS = 0, 1
+_GRIDS = ("pairs", "actual_rev", "target_rev")
 
 
-def joint_factor_fit(totals: DataFrame, passes: int = FITTING_PASSES) -> DataFrame:
+def joint_factor_fit(
+    totals: DataFrame, passes: int = FITTING_PASSES, max_fetched_levels: int = MAX_FETCHED_LEVELS
+) -> DataFrame:
     """The coefficient of every holiday, weather and event level that occurs in ``condition_totals``."""
     if passes < 1:
         raise ValueError("the fit needs at least one pass")
-    grids = [_grid_of(name).alias(name) for name in ("pairs", "actual_rev", "target_rev")]
-    weathers = materialize(totals.groupBy("weather").agg(*grids), "weather-totals")
-    pairs, revenue, expected = _add_up(weathers, F.col("pairs"), F.col("actual_rev"), F.col("target_rev"))
+    weathers = materialize(totals.groupBy("weather").agg(*map(_grid_of, _GRIDS)), "weather-totals")
+    pairs, revenue, expected = _add_up(weathers, *_GRIDS)
+    fetched = _fetch_if_few(weathers, max_fetched_levels)
 
     event = np.ones(2)
     for _ in range(passes):
         holiday = _ratio(revenue.sum(_EVENT_AXIS), expected @ event)
-        weather = _weather_coefficient(np.outer(holiday, event))
-        (expected,) = _add_up(weathers, F.col("target_rev"), times=weather)
+        others = np.outer(holiday, event)
+        expected = _weather_corrected_targets(weathers, fetched, others)
         event = _ratio(revenue.sum(_HOLIDAY_AXIS), holiday @ expected)
 
-    flag_levels = [
-        (factor, level, int(count), float(coefficient))
-        for factor, counts, coefficients in (
-            ("holiday", pairs.sum(_EVENT_AXIS), holiday),
-            ("event", pairs.sum(_HOLIDAY_AXIS), event),
-        )
-        for level, count, coefficient in zip(_LEVELS, counts, coefficients)
-        if count > 0
-    ]
-    weather_levels = weathers.select(
-        F.lit("weather").alias("factor"),
-        F.col("weather").alias("level"),
-        sum(_cells(F.col("pairs"))).alias("pairs"),
-        weather.alias("coefficient"),
-    )
-    return weather_levels.union(totals.sparkSession.createDataFrame(flag_levels, weather_levels.schema))
+    flag_levels = {
+        "factor": ["holiday", "holiday", "event", "event"],
+        "level": ["no", "yes", "no", "yes"],
+        "pairs": np.concatenate([pairs.sum(_EVENT_AXIS), pairs.sum(_HOLIDAY_AXIS)]),
+        "coefficient": np.concatenate([holiday, event]),
+    }
+    weather_levels = weathers.select(F.lit("weather"), "weather", sum(_cells("pairs")), _weather_coefficient(others))
+    return totals.sparkSession.createDataFrame(pa.table(flag_levels)).where("pairs > 0").union(weather_levels)
+
+
+def _weather_corrected_targets(weathers: DataFrame, fetched: np.ndarray | None, others: np.ndarray) -> np.ndarray:
+    """Refit the weather coefficients, and sum the targets times them."""
+    if fetched is None:
+        return _add_up(weathers, "target_rev", times=_weather_coefficient(others))[0]
+    revenue, targets = fetched
+    return (revenue.sum(axis=1) / (targets @ others.ravel()) @ targets).reshape(2, 2)
+
+
+def _weather_coefficient(others: np.ndarray) -> Column:
+    corrected = [target * float(other) for target, other in zip(_cells("target_rev"), others.flat)]
+    return sum(_cells("actual_rev")) / sum(corrected)
+
+
+def _fetch_if_few(weathers: DataFrame, limit: int) -> np.ndarray | None:
+    if weathers.count() > limit:
+        return None
+    levels = weathers.select("actual_rev", "target_rev").collect()
+    return np.array(sorted(levels), dtype=float).reshape(-1, 2, len(_FLAGS)).swapaxes(0, 1)
 
 
 def _grid_of(measure: str) -> Column:
     """Aggregate: a measure's totals for the four combinations of holiday and event, as an array."""
     combinations = [(F.col("is_holiday") == holiday) & (F.col("has_event") == event) for holiday, event in _FLAGS]
-    return F.array(*[F.sum(F.when(applies, F.col(measure)).otherwise(0)) for applies in combinations])
-
+    return F.array(*[F.sum(F.when(applies, F.col(measure)).otherwise(0)) for applies in combinations]).alias(measure)
 
-def _cells(grid: Column) -> list[Column]:
-    return [grid[index] for index in range(len(_FLAGS))]
 
-
-def _weather_coefficient(others: np.ndarray) -> Column:
-    corrected = [target * float(other) for target, other in zip(_cells(F.col("target_rev")), others.flat)]
-    return sum(_cells(F.col("actual_rev"))) / sum(corrected)
+def _cells(grid: str) -> list[Column]:
+    return [F.col(grid)[index] for index in range(len(_FLAGS))]
 
 
-def _add_up(weathers: DataFrame, *grids: Column, times: Column | int = 1) -> np.ndarray:
-    """Sum grids over all weather levels, giving a holiday-by-event matrix for each."""
+def _add_up(weathers: DataFrame, *grids: str, times: Column | int = 1) -> np.ndarray:
+    """Sum grids over all weather levels."""
     sums = weathers.agg(*[F.sum(cell * times) for grid in grids for cell in _cells(grid)]).first()
     return np.array([value or 0 for value in sums]).reshape(len(grids), 2, 2)
 

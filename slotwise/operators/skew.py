@@ -22,6 +22,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_large_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_lookup`` for a lookup about as long as the rows.
+
+    Sheets compress so well that Spark can take either side for small, so a sort-merge join is asked for.
+    """
+    return join_lookup(rows, lookup.hint("merge"), keys)
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
@@ -31,7 +39,8 @@ def with_running_totals(
     by the total of the pieces before it. ``order`` must identify a row within its group. The rows are
     read several times, so they should come from a table.
     """
-    cuts = F.broadcast(_cut_points(rows, keys, order, wanted := _piece_count(rows)))
+    wanted = _piece_count(rows)
+    cuts = F.broadcast(_cut_points(rows, keys, order, wanted))
     piece_keys = [*keys, "_piece"]
 
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -71,6 +71,13 @@ def slot_history(
     )
 
 
+def sold_slots(sales: DataFrame) -> DataFrame:
+    """The ``slot_history`` of slots with rows of positive revenue, counted in ``sold_rows`` and ``sold_rev``."""
+    sold = {"sold_rows": F.count_if(F.col("revenue") > 0), "sold_rev": F.sum(F.greatest("revenue", F.lit(0)))}
+    totals = slot_totals(sales, *[total.alias(name) for name, total in sold.items()])
+    return slot_history(totals, *[own_total(name).alias(name) for name in sold]).where(F.col("sold_rows") > 0)
+
+
 def with_observed_flag(history: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
     """Add ``is_observed`` to ``slot_history`` rows: whether any slot of the date has sales."""
     return history.withColumn("is_observed", F.max("entries").over(Window.partitionBy(*keys, "date")) > 0)
@@ -158,7 +165,7 @@ def dense_dates(sales: DataFrame, first: date | None = None, last: date | None =
 
 def dense_targets(sales: DataFrame, days: DataFrame, slots: Sequence[str] = STANDARD_SLOTS) -> DataFrame:
     """A target row for every slot of the given store-dates, null where history is lacking."""
-    history = slot_history(slot_totals(sales))
+    history = slot_history(slot_totals(sales)).hint("merge")
     return _fill_grid(days, slots, history).select(*TARGET_COLUMNS)
 
 

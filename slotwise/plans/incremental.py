@@ -33,7 +33,8 @@ def refresh_increment(sales: DataFrame, warehouse: Warehouse, as_of: date) -> in
     """
     history, targets = warehouse.sales_history, warehouse.targets
     run = max(history.last_batch(), 0) + 1
-    history.append(sales.join(history.read(), "entry_id", "left_anti"), run)
+    known = history.read().where(F.col("entry_id") >= sales.agg(F.min("entry_id")).scalar())
+    history.append(sales.join(known, "entry_id", "left_anti"), run)
 
     # A later as_of moves next week, so the weeks that it looks back at count as changed in every run.
     pending = targets.last_batch() + 1

@@ -1,6 +1,7 @@
 """The refresh of targets, summaries and forecasts, as one job and step by step."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from slotwise.operators.summaries import daily_summary, weekly_summary
 from slotwise.operators.targets import DAY_KEY, dense_dates, dense_targets, merge_targets, slot_targets
 from slotwise.plans.forecasts import publish_forecast_report, run_backtest
 from slotwise.plans.loading import load_sales, require_sales
-from slotwise.plans.steps import Step, step
-from slotwise.sources.scratch import materialize
+from slotwise.plans.steps import Step, record, run_together, step
+from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -32,20 +33,26 @@ def refresh_all(
 ) -> list[Step]:
     """From hourly rows to updated targets, both summaries and the forecast report.
 
-    The rows are cleaned once, and the summaries use the targets as merged by this run. The first step
-    that fails ends the run with ``JobFailedError``, so nothing is built on stale targets.
+    The rows are cleaned once, and the daily summary uses the targets as merged by this run. Any step that
+    fails makes the run raise ``JobFailedError``, and nothing is built on that step's stale tables.
     """
     steps: list[Step] = []
     with step(steps, "load sales", warehouse.sales, warehouse.rejected_entries):
         load_sales(entries, warehouse, strict)
     sales = warehouse.sales.read()
-    with step(steps, "upsert targets", warehouse.targets):
-        refresh_targets(sales, target_sheet, warehouse, as_of)
-    _write_summaries(steps, sales, warehouse.targets.read(), warehouse)
-    with step(steps, "backtest", warehouse.backtest_predictions, warehouse.weekly_scores):
-        run_backtest(sales, holidays, warehouse)
-    with step(steps, "forecast report", warehouse.forecast_report):
-        publish_forecast_report(warehouse)
+
+    def refresh_targets_and_summaries() -> None:
+        with step(steps, "upsert targets", warehouse.targets):
+            refresh_targets(sales, target_sheet, warehouse, as_of)
+        run_together(warehouse.spark, *_summary_steps(steps, sales, warehouse.targets.read(), warehouse))
+
+    def refresh_forecasts() -> None:
+        with step(steps, "backtest", warehouse.backtest_predictions):
+            run_backtest(sales, holidays, warehouse)
+        with step(steps, "forecast report", warehouse.forecast_report):
+            publish_forecast_report(warehouse)
+
+    run_together(warehouse.spark, refresh_targets_and_summaries, refresh_forecasts)
     return steps
 
 
@@ -63,28 +70,38 @@ def refresh_targets(sales: DataFrame, target_sheet: DataFrame | None, warehouse:
 
 def refresh_dense_targets(sales: DataFrame, target_sheet: DataFrame | None, warehouse: Warehouse) -> None:
     """Write a full grid of dates and standard slots over the store-dates it covers; other dates stay."""
-    days = materialize(sales.select(*DAY_KEY).distinct(), "sales-days")
-    require_sales(days)
-    _warn_of_short_histories(days)
-    covered = dense_dates(days)
-    grid = dense_targets(sales, covered)
-    warehouse.targets.replace(overlay(current_targets(target_sheet, warehouse), grid, covered))
+    with materialized(sales.select(*DAY_KEY).distinct(), "sales-days") as days:
+        require_sales(days)
+        _warn_of_short_histories(days)
+        covered = dense_dates(days)
+        grid = dense_targets(sales, covered)
+        warehouse.targets.replace(overlay(current_targets(target_sheet, warehouse), grid, covered))
 
 
 def refresh_summaries(sales: DataFrame, targets: DataFrame, warehouse: Warehouse) -> list[Step]:
     """Rebuild both summaries from sales and the given targets, which may be empty."""
     require_sales(sales)
-    steps = [Step("read inputs", "ok", {"sales": sales.count(), "targets": targets.count()})]
-    logger.info("read inputs: ok, rows %s", steps[0].rows)
-    _write_summaries(steps, sales, targets, warehouse)
+    steps: list[Step] = []
+
+    def count_inputs() -> None:
+        record(steps, Step("read inputs", "ok", {"sales": sales.count(), "targets": targets.count()}))
+
+    run_together(warehouse.spark, count_inputs, *_summary_steps(steps, sales, targets, warehouse))
     return steps
 
 
-def _write_summaries(steps: list[Step], sales: DataFrame, targets: DataFrame, warehouse: Warehouse) -> None:
-    with step(steps, "daily summary", warehouse.daily_summary):
-        warehouse.daily_summary.replace(daily_summary(sales, targets))
-    with step(steps, "weekly summary", warehouse.weekly_summary):
-        warehouse.weekly_summary.replace(weekly_summary(sales))
+def _summary_steps(
+    steps: list[Step], sales: DataFrame, targets: DataFrame, warehouse: Warehouse
+) -> list[Callable[[], None]]:
+    def write_daily() -> None:
+        with step(steps, "daily summary", warehouse.daily_summary):
+            warehouse.daily_summary.replace(daily_summary(sales, targets))
+
+    def write_weekly() -> None:
+        with step(steps, "weekly summary", warehouse.weekly_summary):
+            warehouse.weekly_summary.replace(weekly_summary(sales))
+
+    return [write_daily, write_weekly]
 
 
 def _warn_of_short_histories(days: DataFrame) -> None:

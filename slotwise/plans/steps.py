@@ -1,17 +1,21 @@
-"""The record of a job's steps."""
+"""Run a job's steps, side by side where they are independent, and keep a record of them."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
 from slotwise.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
-    """A step's ``status``, ``ok`` or ``failed``, and the rows in each table that it wrote."""
+    """A step's ``status``, ``ok`` or ``failed``, and the number of rows in each table that it handled."""
 
     name: str
     status: str
@@ -19,21 +23,36 @@ class Step(NamedTuple):
 
 
 class JobFailedError(RuntimeError):
-    """A step failed, and the steps after it did not run. ``steps`` ends with the failed one."""
+    """A step failed, and the steps that depend on it did not run. ``steps`` holds those that did."""
 
-    def __init__(self, steps: list[Step], cause: Exception):
-        super().__init__(f"step '{steps[-1].name}' failed: {cause}")
+    def __init__(self, name: str, cause: Exception, steps: list[Step]):
+        super().__init__(f"step '{name}' failed: {cause}")
         self.steps = steps
 
 
+def record(steps: list[Step], outcome: Step) -> None:
+    """Log a step and add it to ``steps``."""
+    steps.append(outcome)
+    logger.log(logging.INFO if outcome.status == "ok" else logging.ERROR, "%s: %s, rows %s", *outcome)
+
+
 @contextmanager
 def step(steps: list[Step], name: str, *written: StoredTable) -> Iterator[None]:
-    """Log the outcome of the enclosed work and add it to ``steps``."""
+    """Record the outcome of the enclosed work, with the row counts of the tables that it writes."""
     try:
         yield
     except Exception as error:
-        steps.append(Step(name, "failed", {}))
-        logger.error("%s: failed", name)
-        raise JobFailedError(steps, error) from error
-    steps.append(Step(name, "ok", {table.name: table.read().count() for table in written}))
-    logger.info("%s: ok, rows %s", name, steps[-1].rows)
+        record(steps, Step(name, "failed", {}))
+        raise JobFailedError(name, error, steps) from error
+    record(steps, Step(name, "ok", {table.name: table.read().count() for table in written}))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that each uses the cores that the others leave idle.
+
+    All of them run to their end; the first failure is raised after that.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()

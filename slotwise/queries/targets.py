@@ -20,9 +20,11 @@ def target_date_spine(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return targets.target_date_spine(read_sales(spark, data_dir), as_of)
 
 
-def slot_targets_for_date(spark: SparkSession, data_dir: str, day: date = next_week(AS_OF)[0]) -> DataFrame:
-    """Every store's target sheet for one day, with all standard slots and blanks where history is lacking."""
-    return targets.slot_targets_for_date(read_sales(spark, data_dir), day)
+def slot_targets_for_date(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: date | None = None
+) -> DataFrame:
+    """Every store's target sheet for next Monday or a chosen day: all standard slots, blank without history."""
+    return targets.slot_targets_for_date(read_sales(spark, data_dir), day or next_week(as_of)[0])
 
 
 def target_upsert_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the streamed inputs and of every stored table."""
+"""Declared schemas of the input tables and of every stored table."""
 
 ENTRIES = (
     "entry_id bigint, store_id bigint, date string, weekday string, week_num string, time string, "
@@ -6,6 +6,28 @@ ENTRIES = (
 )
 REJECTED_ENTRIES = f"{ENTRIES}, reason string"
 SHEET_FILES = "file_id bigint, store_id bigint, file_name string, uploaded_at timestamp_ntz, content string"
+_REPORT_CELLS = (
+    "date string, week_num string, time string, actual string, baseline_pred string, lr_pred string, "
+    "rf_pred string, is_holiday string, train_weeks string"
+)
+_DAILY_CELLS = (
+    "date string, weekday string, week_num string, target_cups string, target_rev string, actual_cups string, "
+    "actual_rev string, achieved_pct string"
+)
+_TARGET_CELLS = "date string, week_num string, time string, target_cups string, target_rev string"
+_FACTOR_CELLS = (
+    "date string, weather string, nearby_event string, school_holiday string, special_day string, note string"
+)
+HOLIDAYS = "date date, holiday string"
+
+# The input tables that are sheets of text cells. The first column gives the order of a store's rows.
+TEXT_SHEETS = {
+    "slot_entries": ENTRIES,
+    "stored_targets": f"row_id bigint, store_id bigint, {_TARGET_CELLS}",
+    "daily_archive": f"row_id bigint, store_id bigint, {_DAILY_CELLS}",
+    "forecast_archive": f"row_id bigint, store_id bigint, {_REPORT_CELLS}",
+    "external_factors": f"row_id bigint, store_id bigint, {_FACTOR_CELLS}",
+}
 
 _SALES_ROW = (
     "date date, week_start date, weekday string, week_num string, time string, "
@@ -40,8 +62,8 @@ WEEKLY_SUMMARY = (
 )
 
 TAKINGS = (
-    "store_id bigint, date date, week_start date, target_rev bigint, entry_id bigint, time string, "
-    "entered_at timestamp_ntz, revenue bigint"
+    "entry_id bigint, store_id bigint, date date, week_start date, time string, revenue bigint, "
+    "entered_at timestamp_ntz"
 )
 TARGET_NOTICES = (
     "store_id bigint, date date, week_start date, target_rev bigint, entry_id bigint, time string, "
@@ -55,10 +77,7 @@ BACKTEST_PREDICTIONS = (
 )
 WEEKLY_SCORES = f"store_id bigint, week_start date, week_num string, train_weeks int, test_rows bigint, {_SCORES}"
 OVERALL_SCORES = f"store_id bigint, folds int, {_SCORES}"
-FORECAST_REPORT = (
-    "store_id bigint, line_no bigint, date string, week_num string, time string, actual string, "
-    "baseline_pred string, lr_pred string, rf_pred string, is_holiday string, train_weeks string"
-)
+FORECAST_REPORT = f"store_id bigint, line_no bigint, {_REPORT_CELLS}"
 HOLDOUT_SCORES = (
     f"store_id bigint, test_week date, test_rows bigint, small_test boolean, {_SCORES}, "
     "rf_split_mape double, improvement_rf double, improvement_split double, best_mape double"
@@ -72,14 +91,9 @@ NEXT_WEEK_FORECAST = (
     "store_id bigint, date date, hour int, is_holiday int, baseline_pred double, lr_pred double, rf_pred double"
 )
 
-DAILY_SHEET = (
-    "store_id bigint, line_no int, date string, weekday string, week_num string, target_cups string, "
-    "target_rev string, actual_cups string, actual_rev string, achieved_pct string"
-)
+DAILY_SHEET = f"store_id bigint, line_no int, {_DAILY_CELLS}"
 WEEKLY_SHEET = (
     "store_id bigint, line_no int, week_num string, actual_cups string, actual_rev string, "
     "avg_cups_per_hour string, peak_hour string"
 )
-TARGET_SHEET = (
-    "store_id bigint, line_no int, date string, week_num string, time string, target_cups string, target_rev string"
-)
+TARGET_SHEET = f"store_id bigint, line_no int, {_TARGET_CELLS}"

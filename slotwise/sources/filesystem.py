@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can write to."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest file name among those that a glob pattern matches, if any."""
+        literal_path = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        matches = self._fs.globStatus(self._path_class(f"{literal_path}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The whole text of a small file."""
         stream = self._fs.open(self._child(name))

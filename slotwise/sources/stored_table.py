@@ -80,10 +80,10 @@ class StoredTable:
             self._commit(manifest, rows, manifest.parts, batch)
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self.folder.names("manifests") if name.endswith(".json")]
-        if not names:
+        newest = self.folder.last_match("manifests/*.json")
+        if newest is None:
             return _Manifest(0, NO_BATCH, [])
-        stored = json.loads(self.folder.read_text(f"manifests/{names[-1]}"))
+        stored = json.loads(self.folder.read_text(f"manifests/{newest}"))
         return _Manifest(stored["version"], stored["last_batch"], [_Part(**part) for part in stored["parts"]])
 
     def _commit(self, base: _Manifest, rows: DataFrame, kept: list[_Part], batch: int) -> None:

@@ -8,6 +8,7 @@ from slotwise.operators.cleaning import clean_sales
 from slotwise.operators.merge import overlay
 from slotwise.operators.skew import join_lookup, with_running_totals
 from slotwise.operators.targets import DAY_KEY
+from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
 from slotwise.streaming.targets import fix_day_targets
@@ -30,18 +31,19 @@ def start_target_notices(
 ) -> StreamingQuery:
     """Keep at most one row per store and date in ``target_notices``, against fixed hourly ``targets``.
 
-    A row that arrives out of order can move a notice or withdraw it. So the rows of days with a positive
-    target are kept in ``takings``, and the days that a batch touches are worked out again.
+    A row that arrives out of order can move a notice or withdraw it. So every row's revenue is kept in
+    ``takings``, and the days that a batch touches are worked out again.
     """
     day_targets, takings, notices = fix_day_targets(targets, warehouse), warehouse.takings, warehouse.target_notices
 
     def update_notices(batch: DataFrame, batch_id: int) -> None:
-        positive = day_targets.read().where(F.col("target_rev") > 0).select(*DAY_KEY, "target_rev")
-        takings.append(join_lookup(clean_sales(batch), positive, DAY_KEY), batch_id)
+        takings.append(clean_sales(batch), batch_id)
         weeks = takings.weeks(from_batch=batch_id)
         if weeks:
             changed = takings.read(from_batch=batch_id).select(*DAY_KEY).distinct()
-            current = target_notices(join_lookup(takings.read(weeks), changed, DAY_KEY, "left_semi"))
-            notices.replace_weeks(weeks, overlay(notices.read(weeks), current, changed), batch_id)
+            positive = day_targets.read(weeks).select(*DAY_KEY, "target_rev").where(F.col("target_rev") > 0)
+            rows = join_lookup(takings.read(weeks), positive.join(changed, DAY_KEY, "left_semi"), DAY_KEY)
+            with materialized(rows, "changed-takings") as stored:
+                notices.replace_weeks(weeks, overlay(notices.read(weeks), target_notices(stored), changed), batch_id)
 
     return start_batches(entries, update_notices, warehouse.progress_folder("target_notices"), every)

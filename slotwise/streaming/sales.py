@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.operators.cleaning import clean_sales, rejected_entries
+from slotwise.plans.steps import run_together
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
 
@@ -12,7 +13,10 @@ def start_sales_load(entries: DataFrame, warehouse: Warehouse, every: str | None
     """Append each arriving row to either ``sales`` or ``rejected_entries``."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        warehouse.sales.append(clean_sales(batch), batch_id)
-        warehouse.rejected_entries.append(rejected_entries(batch), batch_id)
+        run_together(
+            batch.sparkSession,
+            lambda: warehouse.sales.append(clean_sales(batch), batch_id),
+            lambda: warehouse.rejected_entries.append(rejected_entries(batch), batch_id),
+        )
 
     return start_batches(entries, load, warehouse.progress_folder("sales"), every)

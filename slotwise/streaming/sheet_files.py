@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.operators.merge import last_per_key
 from slotwise.operators.sheet_files import bad_records, file_sales, typed_records, unusable_files
 from slotwise.operators.skew import join_lookup
+from slotwise.plans.steps import run_together
 from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
@@ -22,12 +23,12 @@ def start_file_load(files: DataFrame, warehouse: Warehouse, every: str | None =
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with materialized(typed_records(batch), "file-records") as records:
-            warehouse.rejected_files.append(unusable_files(batch, records), batch_id)
-            warehouse.rejected_records.append(bad_records(records), batch_id)
-            sales = file_sales(records)
-            weeks_of_files = sales.groupBy("file_id").agg(F.collect_set("week_start").alias("weeks"))
-            warehouse.file_versions.append(batch.join(weeks_of_files, "file_id"), batch_id)
-            _replace_superseded(sales, warehouse, batch_id)
+            run_together(
+                batch.sparkSession,
+                lambda: _store_sales(batch, file_sales(records), warehouse, batch_id),
+                lambda: warehouse.rejected_files.append(unusable_files(batch, records), batch_id),
+                lambda: warehouse.rejected_records.append(bad_records(records), batch_id),
+            )
 
     return start_batches(files, load, warehouse.progress_folder("file_sales"), every)
 
@@ -42,8 +43,10 @@ def daily_file_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _replace_superseded(sales: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
-    """Rewrite the weeks that any version of this batch's file names has rows in."""
+def _store_sales(files: DataFrame, sales: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
+    """Register the usable files, then rewrite the weeks that any version of their names has rows in."""
+    weeks_of_files = sales.groupBy("file_id").agg(F.collect_set("week_start").alias("weeks"))
+    warehouse.file_versions.append(files.join(weeks_of_files, "file_id"), batch_id)
     arrived = warehouse.file_versions.read(from_batch=batch_id)
     names = arrived.select(*_NAME_KEY).distinct()
     versions = join_lookup(warehouse.file_versions.read(), names, _NAME_KEY, "left_semi")

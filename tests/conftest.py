@@ -3,11 +3,13 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from slotwise.session import create_session
 from slotwise.sources.warehouse import Warehouse
-from tests.messy_inputs import write_empty_inputs, write_messy_inputs
+from tests.messy_inputs import COLUMNS, write_empty_inputs, write_messy_inputs
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,16 @@ def messy_dir(tmp_path_factory):
     return write_messy_inputs(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory, small_dir, messy_dir):
+    """The ordinary and the messy stores together."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for name in COLUMNS:
+        messy, small = (pq.read_table(f"{source}/{name}.parquet") for source in (messy_dir, small_dir))
+        pq.write_table(pa.concat_tables([messy, small.cast(messy.schema)]), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_empty_inputs(tmp_path_factory.mktemp("empty"))

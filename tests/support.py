@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from slotwise import schemas
 from slotwise.operators.cleaning import clean_sales
@@ -44,6 +47,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.withColumns(dates).select(*(columns or frame.columns)).collect()), key=_sort_key)
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame. Going through Arrow keeps Python workers out of its scans."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], arrow_schema))
+
+
 def entries_of(spark: SparkSession, rows: Iterable[tuple], store_id: int = 1, first_id: int = 1) -> DataFrame:
     """One store's hourly sheet from (date, time, cups, revenue) cells."""
     typed = [[None if cell is None else str(cell) for cell in row] for row in rows]
@@ -51,7 +60,7 @@ def entries_of(spark: SparkSession, rows: Iterable[tuple], store_id: int = 1, fi
         (entry_id, store_id, day, "Mon", "W00", time, "1", cups, revenue, None, datetime(2026, 1, 1))
         for entry_id, (day, time, cups, revenue) in enumerate(typed, first_id)
     ]
-    return spark.createDataFrame(entries, schemas.ENTRIES)
+    return frame_of(spark, entries, schemas.ENTRIES)
 
 
 def sales_of(spark: SparkSession, rows: Iterable[tuple], store_id: int = 1, first_id: int = 1) -> DataFrame:
@@ -61,7 +70,7 @@ def sales_of(spark: SparkSession, rows: Iterable[tuple], store_id: int = 1, firs
 
 def holidays_of(spark: SparkSession, *rows: tuple[str, str | None]) -> DataFrame:
     """A holiday list from (date, name) pairs."""
-    return spark.createDataFrame(rows, "date string, holiday string").selectExpr("date(date) AS date", "holiday")
+    return frame_of(spark, rows, "date string, holiday string").selectExpr("date(date) AS date", "holiday")
 
 
 @contextmanager

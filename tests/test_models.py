@@ -9,9 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
 from slotwise.forecasting.features import CALENDAR_FEATURES
-from slotwise.forecasting.forest import feature_importances, fit_forests, revenue_blocks
+from slotwise.forecasting.forest import feature_importances, forest_predictions, revenue_blocks
 from slotwise.forecasting.linear import fit_linear, solve_least_squares
-from slotwise.forecasting.trees import grow_trees
+from slotwise.forecasting.trees import Samples, predict, removed_error
 from slotwise.queries.backtests import read_calendar_features
 from tests.brute_force import least_squares, tree_prediction
 
@@ -27,7 +27,9 @@ def test_trees_on_totals_equal_a_tree_on_the_rows(seed, size):
     samples = [(random.integers(len(cells), size=size), random.normal(size=size)) for _ in range(2)]
     weight = np.array([np.bincount(cell, minlength=len(cells)) for cell, _ in samples], dtype=float)
     total = np.array([np.bincount(cell, label, len(cells)) for cell, label in samples])
-    prediction, removed = grow_trees(cells, weight, total, np.array([[3, 2, 1]] * 2))
+    trees = Samples(cells, weight, total, preference=np.array([[3, 2, 1]] * 2))
+    prediction, removed = predict(trees, np.arange(len(cells))), removed_error(trees)
+    assert (predict(trees, np.array([7, 3])) == prediction[:, [7, 3]]).all()
     for tree, (cell, label) in enumerate(samples):
         assert prediction[tree] == pytest.approx([tree_prediction(cells[cell], label, point) for point in cells])
         assert removed[tree].sum() == pytest.approx(((prediction[tree, cell] - label.mean()) ** 2).sum())
@@ -62,9 +64,10 @@ def test_linear_fit_agrees_with_mllib(rows):
 def test_forest_agrees_with_mllib(rows):
     theirs = RandomForestRegressor(labelCol="revenue", numTrees=100, maxDepth=30, featureSubsetStrategy="all", seed=42)
     theirs = theirs.setPredictionCol("theirs").fit(rows)
-    ours = fit_forests(revenue_blocks(rows, FEATURES), rows, FEATURES)
+    blocks = revenue_blocks(rows, FEATURES)
+    ours = forest_predictions(blocks, rows, FEATURES)
     both = theirs.transform(rows).join(ours, FEATURES).select("prediction", "theirs").toPandas()
     assert (both["prediction"] / both["theirs"] - 1).abs().mean() < 0.03
-    importances = {row.feature: row.importance for row in feature_importances(ours, FEATURES).collect()}
+    importances = {row.feature: row.importance for row in feature_importances(blocks, FEATURES).collect()}
     for name in ("hour", "is_holiday"):
         assert importances[name] == pytest.approx(theirs.featureImportances[FEATURES.index(name)], abs=0.03)
