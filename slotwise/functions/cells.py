@@ -29,6 +29,15 @@ _USUAL_FRACTION = r"\A0\.[0-9]++\z"
 _USUAL_SLOTS = [f"{hour:02d}:00" for hour in range(24)]
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly expression in a form for ``withColumn`` that Spark computes once per row.
+
+    A plain expression is copied into every later filter on its column. Filters are not pushed through a
+    generator, so the value is wrapped in one with a single element.
+    """
+    return F.explode(F.array(value))
+
+
 def as_typed(cell: Column) -> Column:
     """The cell's text with its padding; null becomes empty."""
     return F.coalesce(cell, F.lit(""))

@@ -39,11 +39,7 @@ def require_columns(sheet: DataFrame, required: Iterable[str], name: str) -> Non
 
 @cache
 def _parsed_date() -> Column:
-    """Spark would copy a plain expression into every later filter on the date and parse the cell again.
-
-    Filters are not pushed through a generator, so one with a single element parses it only once.
-    """
-    return F.explode(F.array(cells.to_date(F.col("date_cell"))))
+    return cells.evaluated_once(cells.to_date(F.col("date_cell")))
 
 
 def with_date(sheet: DataFrame) -> DataFrame:

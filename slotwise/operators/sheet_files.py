@@ -7,7 +7,7 @@ Spark's CSV reader applies one header to all files. Here each file is one row wi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.cells import is_blank
+from slotwise.functions.cells import as_typed, evaluated_once, is_blank
 from slotwise.operators.cleaning import (
     HEADER_ALIASES,
     REQUIRED_SALES_CELLS,
@@ -31,9 +31,7 @@ def with_header(files: DataFrame) -> DataFrame:
     ``layout`` holds the position, from 1, of every known column and of the ``first`` named one.
     """
     header = F.col("header")
-    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
-    first_record = F.regexp_extract(F.coalesce("content", F.lit("")), _RECORD, 1)
-    names = F.transform(_split_cells(first_record), lambda name: F.coalesce(F.try_element_at(aliases, name), name))
+    first_record = F.regexp_extract(as_typed(F.col("content")), _RECORD, 1)
     is_named = F.transform(header, lambda name: ~is_blank(name))
     missing = [F.when(~F.array_contains(header, name), name) for name in REQUIRED_SALES_CELLS]
     positions = [F.array_position(header, name).cast("int").alias(name) for name in SALES_CELLS]
@@ -42,7 +40,8 @@ def with_header(files: DataFrame) -> DataFrame:
         "missing_columns": F.concat_ws(",", *missing),
         "layout": F.struct(F.array_position(is_named, True).cast("int").alias("first"), *positions),
     }
-    return files.withColumn("header", F.explode(F.array(names))).withColumns(described).drop("header")
+    names = evaluated_once(F.transform(_split_cells(first_record), _column_name))
+    return files.withColumn("header", names).withColumns(described).drop("header")
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -50,19 +49,15 @@ def file_records(files: DataFrame) -> DataFrame:
 
     ``record_no`` counts from 1 after the header. Records whose first named cell is blank are dropped.
     """
-    def cell(name: str) -> Column:
-        return F.get("cells", F.col("layout")[name] - 1)
-
-    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    records = F.posexplode(_split_records(F.col("content"))).alias("record_no", "record")
     return with_date(
         with_header(files)
         .where(F.col("missing_columns") == "")
-        .select(*FILE_KEY, F.explode(F.array("layout")).alias("layout"), "content")
-        .select(*FILE_KEY, "layout", records.alias("record_no", "record"))
+        .select(*FILE_KEY, "layout", records)
         .where(F.col("record_no") > 0)
-        .withColumn("cells", F.explode(F.array(_split_cells(F.col("record")))))
-        .where(~is_blank(cell("first")))
-        .select(*FILE_KEY, "record_no", "record", *[cell(name).alias(name) for name in SALES_CELLS])
+        .withColumn("cells", evaluated_once(_split_cells(F.col("record"))))
+        .where(~is_blank(_cell("first")))
+        .select(*FILE_KEY, "record_no", "record", *[_cell(name).alias(name) for name in SALES_CELLS])
     )
 
 
@@ -109,9 +104,23 @@ def unusable_files(files: DataFrame, records: DataFrame) -> DataFrame:
     return audit_files(files, records).where(F.col("status") != "ok")
 
 
+def _split_records(text: Column) -> Column:
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(F.split(text, r"\r?\n"))
+
+
 def _split_cells(record: Column) -> Column:
     quoted_cells = F.regexp_extract_all(record, F.lit(rf"({_CELL})(?:,|\z)"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), quoted_cells).otherwise(F.split(record, ","))
+
+
+def _column_name(header_cell: Column) -> Column:
+    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
+    return F.coalesce(F.try_element_at(aliases, _unquote(header_cell)), _unquote(header_cell))
+
+
+def _cell(column: str) -> Column:
+    """A record's cell under its file's layout; null if the file lacks the column or the record is short."""
+    return _unquote(F.get("cells", F.col("layout")[column] - 1))
 
 
 def _unquote(cell: Column) -> Column:

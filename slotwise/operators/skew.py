@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 # Several pieces per shuffle partition let uneven pieces average out. The ceiling bounds both broadcasts.
 _PIECES_PER_PARTITION = 16
-_MAX_PIECES = 100_000
+_MAX_CUTS = 100_000
+
+# A whole input of at most this many rows is not worth cutting.
+_ROWS_FOR_ONE_TASK = 20_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,22 +42,23 @@ def with_running_totals(
     by the total of the pieces before it. ``order`` must identify a row within its group. The rows are
     read several times, so they should come from a table.
     """
-    wanted = _piece_count(rows)
-    cuts = F.broadcast(_cut_points(rows, keys, order, wanted))
-    piece_keys = [*keys, "_piece"]
+    count = rows.count()
+    if count <= _ROWS_FOR_ONE_TASK:
+        return _with_sums_so_far(rows, keys, order, amounts)
 
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_cuts = min(_PIECES_PER_PARTITION * partitions, _MAX_CUTS)
+    cuts = F.broadcast(_cut_points(rows, keys, order, max_cuts, count))
+    piece_keys = [*keys, "_piece"]
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        _with_piece(rows.join(cuts, list(keys)), order, wanted)
+        _with_piece(rows.join(cuts, list(keys)), order, max_cuts)
         .groupBy(*piece_keys)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(*piece_keys, *[F.sum(name).over(before).alias(f"_before_{name}") for name in amounts])
+        .agg(*[F.sum(F.sum(amount)).over(before).alias(f"_before_{name}") for name, amount in amounts.items()])
     )
-
-    so_far = Window.partitionBy(*piece_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    pieces = _with_piece(rows.join(cuts, list(keys), "left"), order, max_cuts)
     return (
-        _with_piece(rows.join(cuts, list(keys), "left"), order, wanted)
-        .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        _with_sums_so_far(pieces, piece_keys, order, amounts)
         .join(F.broadcast(carried), piece_keys, "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in amounts})
         .select(*rows.columns, *amounts)
@@ -66,25 +70,27 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return with_running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
-def _piece_count(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
+def _with_sums_so_far(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: dict[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: int) -> DataFrame:
-    """Per group, the sorted rows at which a new piece begins: at most ``wanted`` over all groups.
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int, count: int) -> DataFrame:
+    """Per group, the sorted rows at which a new piece begins: at most ``max_cuts`` over all groups.
 
     They are the rows with the lowest hashes, so a group gets cuts in proportion to its size and a retried
     task finds the same ones. Where the cuts fall affects only the balance of work, never the result.
     """
     hash_range = 2**62
     lot = F.pmod(F.xxhash64(*keys, *order), F.lit(hash_range))
-    share = min(1.0, 2 * wanted / max(rows.count(), 1))
+    share = min(1.0, 2 * max_cuts / count)
     return (
         rows.where(lot <= int(share * hash_range))
         .select(*keys, F.struct(*order).alias("_cut"), lot.alias("_lot"))
         .orderBy("_lot", *keys, "_cut")
-        .limit(wanted)
+        .limit(max_cuts)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )

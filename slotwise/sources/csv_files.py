@@ -9,7 +9,13 @@ from pyspark.sql.types import StructType
 from slotwise.functions.calendar import SHEET_DATE_FORMAT
 from slotwise.functions.cells import is_blank
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "dateFormat": SHEET_DATE_FORMAT}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "dateFormat": SHEET_DATE_FORMAT,
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -29,9 +35,7 @@ def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
 
     An empty cell is empty text in a string column and null in any other.
     """
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(paths).fillna("")
 
 

@@ -14,7 +14,7 @@ from slotwise.forecasting.features import CALENDAR_FEATURES, HOLDOUT_FEATURES, f
 from slotwise.forecasting.holdout import Holdout
 from slotwise.forecasting.store_models import store_forest_forecast
 from slotwise.queries import backtests, forecasts
-from slotwise.queries.backtests_sql import SEASONAL_MEAN_BACKTEST_SQL
+from slotwise.queries.backtests_sql import BASELINE_ACCURACY_SQL, SEASONAL_MEAN_BACKTEST_SQL
 from slotwise.sources.inputs import Inputs
 from slotwise.sources.scratch import materialize
 from slotwise.sources.warehouse import Warehouse
@@ -164,6 +164,16 @@ def test_store_linear_backtest(spark, data_dir, rows):
         assert_close(fold["prediction"], least_squares(train, rows.loc[fold.index], CALENDAR_FEATURES))
 
 
+def test_a_stores_own_ranking_is_that_of_a_chain_of_one(spark, mixed_dir, tmp_path):
+    inputs = Inputs(spark, mixed_dir)
+    inputs.slot_entries.where("store_id = 3").write.parquet(f"{tmp_path}/slot_entries.parquet")
+    inputs.holidays.write.parquet(f"{tmp_path}/holidays.parquet")
+    ranking = rows_of(backtests.store_model_ranking(spark, mixed_dir))
+    assert [row for row in ranking if row[0] == 3] == rows_of(backtests.model_ranking(spark, str(tmp_path))) != []
+    baselines = sql_frame(mixed_dir, BASELINE_ACCURACY_SQL).set_index("store_id")["mape"].to_dict()
+    assert {store: mape for store, model, _, mape, *_ in ranking if model == "baseline"} == baselines
+
+
 def test_store_forest_forecast(spark, data_dir, rows):
     is_test = rows["week_start"] == rows.groupby("store_id")["week_start"].transform("max")
     train = rows[~is_test]
