@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from slotwise.forecasting.features import revenue_totals
 from slotwise.forecasting.trees import Samples, predict, removed_error
+from slotwise.operators.skew import spread_groups
 
 BLOCKS = 64
 
@@ -61,7 +62,7 @@ def forest_predictions(
         return answers.append_column("train_rows", [np.full(asking.size, rows.sum())])
 
     schema = StructType([inputs.schema[name] for name in cell]).add("prediction", "double").add("train_rows", "long")
-    return inputs.groupBy(*keys).applyInArrow(fit, schema)
+    return spread_groups(inputs, keys).applyInArrow(fit, schema)
 
 
 def feature_importances(

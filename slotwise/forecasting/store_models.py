@@ -1,6 +1,6 @@
 """Models that each store fits on its own history alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.forecasting.features import CALENDAR_FEATURES, HOLDOUT_FEATURES, MIN_TRAIN_WEEKS, tested_columns
@@ -21,9 +21,10 @@ def store_linear_backtest(features: DataFrame) -> DataFrame:
 
 def store_forest_forecast(features: DataFrame, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Forecast each store's latest week by a random forest of its earlier ones."""
-    latest = features.groupBy("store_id").agg(F.max("week_start").alias("test_week"))
-    rows = materialize(join_lookup(features, latest, ["store_id"]), "store-features")
-    is_test = F.col("week_start") == F.col("test_week")
+    day = [*WEEK_KEY, "weekday_num"]
+    latest = F.max("week_start").over(Window.partitionBy("store_id"))
+    days = features.select(*day).distinct().withColumn("is_test", F.col("week_start") == latest)
+    rows, is_test = materialize(join_lookup(features, days, day), "store-features"), F.col("is_test")
     blocks = revenue_blocks(rows.where(~is_test), HOLDOUT_FEATURES, ["store_id"])
     forests = forest_predictions(blocks, rows.where(is_test), HOLDOUT_FEATURES, ["store_id"], forest)
     tested = join_lookup(rows.where(is_test), forests, ["store_id", *HOLDOUT_FEATURES])

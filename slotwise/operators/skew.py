@@ -1,8 +1,8 @@
-"""Joins and running totals that stay spread out when one store, day or slot holds most of the rows."""
+"""Joins, groups and running totals that stay spread out when one store, day or slot holds most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # Several pieces per shuffle partition let uneven pieces average out. The ceiling bounds both broadcasts.
@@ -33,6 +33,11 @@ def join_large_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     return join_lookup(rows, lookup.hint("merge"), keys)
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows that are few in bytes but costly to process, without Spark merging their partitions."""
+    return (rows.repartition(_shuffle_partitions(rows), *keys) if keys else rows).groupBy(*keys)
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
@@ -46,8 +51,7 @@ def with_running_totals(
     if count <= _ROWS_FOR_ONE_TASK:
         return _with_sums_so_far(rows, keys, order, amounts)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = min(_PIECES_PER_PARTITION * partitions, _MAX_CUTS)
+    max_cuts = min(_PIECES_PER_PARTITION * _shuffle_partitions(rows), _MAX_CUTS)
     cuts = F.broadcast(_cut_points(rows, keys, order, max_cuts, count))
     piece_keys = [*keys, "_piece"]
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,6 +74,10 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return with_running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_sums_so_far(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: dict[str, Column]
 ) -> DataFrame:
