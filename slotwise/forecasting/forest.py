@@ -99,5 +99,6 @@ def _bootstrap(group: pa.Table, features: Sequence[str], settings: ForestSetting
     weight, total = np.empty((2, settings.trees, len(cells)))
     for tree in range(settings.trees):
         drawn = candidates[random.integers(candidates.size, size=candidates.size)]
-        weight[tree], total[tree] = (np.bincount(cell_of_row[drawn], sums[drawn], len(cells)) for sums in (rows, revenue))
+        weight[tree] = np.bincount(cell_of_row[drawn], rows[drawn], len(cells))
+        total[tree] = np.bincount(cell_of_row[drawn], revenue[drawn], len(cells))
     return Samples(cells, weight, total, random.random((settings.trees, len(features)))), cell_of_row

@@ -8,15 +8,10 @@ reader tries the usual spelling first, which spares most rows the general patter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Anything this large is a typing accident, not a count or an amount.
 NUMBER_LIMIT = 1e12
 
+_VISIBLE = r"\P{IsWhite_Space}"
 _PADDING = r"\p{IsWhite_Space}*+"
 _DAY = r"((?:19|20)[0-9]{2}([/-])[0-9]{1,2}\2[0-9]{1,2})"
 _CLOCK = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
@@ -45,12 +40,12 @@ def as_typed(cell: Column) -> Column:
 
 def stripped(cell: Column) -> Column:
     """The cell's text without Unicode white space at either end; null becomes empty."""
-    return F.btrim(as_typed(cell), F.lit(WHITE_SPACE))
+    return F.regexp_extract(as_typed(cell), rf"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0)
 
 
 def is_blank(cell: Column) -> Column:
     """True for a cell that is null, empty or only white space."""
-    return ~as_typed(cell).rlike(r"\P{IsWhite_Space}")
+    return ~as_typed(cell).rlike(_VISIBLE)
 
 
 def to_date(cell: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Half-even rounding. Spark's ``round`` goes half up, and ``bround`` rounds a double's printed digits."""
+"""Half-even rounding. Spark's ``round`` goes half up, and ``bround`` goes by a double's printed digits."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -37,9 +37,20 @@ def against_targets(actuals: DataFrame, day_targets: DataFrame) -> DataFrame:
     return days.withColumn("achieved_pct", achieved_pct())
 
 
+def daily_figures(sales: DataFrame, targets: DataFrame, *extra: Column) -> DataFrame:
+    """``daily_actuals`` against the given hourly targets."""
+    return against_targets(daily_actuals(sales, *extra), daily_targets(targets))
+
+
 def daily_summary(sales: DataFrame, targets: DataFrame) -> DataFrame:
-    """Actual cups and revenue against the given hourly targets, per store and date with sales."""
-    return against_targets(daily_actuals(sales), daily_targets(targets)).select(*DAILY_COLUMNS)
+    """Actual cups and revenue against the given hourly targets, per store and date with sales.
+
+    Picking the first row's labels takes a sort, so the rows that share their labels are merged beforehand.
+    """
+    merged = sales.groupBy(*DAY_KEY, "weekday", "week_num").agg(
+        F.min("entry_id").alias("entry_id"), F.sum("cups").alias("cups"), F.sum("revenue").alias("revenue")
+    )
+    return daily_figures(merged, targets).select(*DAILY_COLUMNS)
 
 
 def weekly_slot_totals(sales: DataFrame, *extra: Column, week: str = "week_start") -> DataFrame:

@@ -43,8 +43,8 @@ def whole(value: str) -> str:
 def tenth(value: str) -> str:
     """A double's exact value rounded half-even to one decimal. Only quarters can be exact ties."""
     x = f"({value})::DOUBLE"
-    rounded = f"CASE WHEN {x} * 4 = floor({x} * 4) THEN round_even({x} * 10, 0) / 10 ELSE printf('%.1f', {x})::DOUBLE END"
-    return f"({rounded} + 0.0)"
+    is_quarter = f"{x} * 4 = floor({x} * 4)"
+    return f"(CASE WHEN {is_quarter} THEN round_even({x} * 10, 0) / 10 ELSE printf('%.1f', {x})::DOUBLE END + 0.0)"
 
 
 def attainment(actual: str = "actual_rev", target: str = "target_rev") -> str:

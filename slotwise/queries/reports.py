@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import forecast_report, reports
 from slotwise.operators.cleaning import clean_daily_summaries
+from slotwise.operators.summaries import daily_figures
 from slotwise.queries.loading import clean_targets, read_sales
 from slotwise.queries.summaries import daily_summary
 from slotwise.sources.inputs import Inputs
@@ -13,7 +14,7 @@ from slotwise.sources.inputs import Inputs
 
 def week_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly overview: totals, attainment, daily averages and change against the previous week."""
-    return reports.week_report(daily_summary(spark, data_dir))
+    return reports.week_report(daily_figures(read_sales(spark, data_dir), clean_targets(spark, data_dir)))
 
 
 def week_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ COLUMNS = {
     "stored_targets": "row_id store_id date week_num time target_cups target_rev",
     "sheet_files": "file_id store_id file_name uploaded_at content",
     "daily_archive": "row_id store_id date weekday week_num target_cups target_rev actual_cups actual_rev achieved_pct",
-    "forecast_archive": "row_id store_id date week_num time actual baseline_pred lr_pred rf_pred is_holiday train_weeks",
+    "forecast_archive": (
+        "row_id store_id date week_num time actual baseline_pred lr_pred rf_pred is_holiday train_weeks"
+    ),
     "external_factors": "row_id store_id date weather nearby_event school_holiday special_day note",
     "holidays": "date holiday",
 }
@@ -164,7 +166,8 @@ class _Sheets:
         contents += [self._csv(self.random.choice(HEADERS)) for _ in range(60)]
         choice = self.random.choice
         moments = [self._moment(day) for day in range(4)]
-        return self._with_ids([(choice([1, 2]), choice("aAbcdefg") + ".csv", choice(moments), text) for text in contents])
+        files = [(choice([1, 2]), choice("aAbcdefg") + ".csv", choice(moments), text) for text in contents]
+        return self._with_ids(files)
 
     def _csv(self, header: list[str]) -> str:
         records = [header]

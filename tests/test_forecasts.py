@@ -36,7 +36,8 @@ def assert_forest_like(train, tested, prediction, cell, min_rows=30, share=0.95)
     """In range, equal for equal features, and near the training mean wherever that is well founded."""
     cell = list(cell)
     assert prediction.between(train["revenue"].min(), train["revenue"].max()).all()
-    rows = tested.assign(prediction=prediction).join(train.groupby(cell)["revenue"].agg(["size", "mean", "std"]), on=cell)
+    trained = train.groupby(cell)["revenue"].agg(["size", "mean", "std"])
+    rows = tested.assign(prediction=prediction).join(trained, on=cell)
     assert (rows.groupby(cell)["prediction"].nunique() == 1).all()
     rows = rows[rows["size"] >= min_rows]
     is_near = (rows["prediction"] - rows["mean"]).abs() <= rows[["mean", "std"]].max(axis=1) / 10

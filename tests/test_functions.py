@@ -53,7 +53,8 @@ def test_slots_and_hours(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_odd_cells_read_the_same_in_both_sql_modes(spark, ansi):
-    padded = [f"{space}12{space}" for space in cells.WHITE_SPACE]
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"]
+    padded = [f"{space}{text}{space}" for space in spaces for text in ("12", "🧋", f"a{space * 5000}🧋")]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_cells_match_python(spark, ODD_DATES + ODD_NUMBERS + ODD_SLOTS + padded)
 

@@ -55,7 +55,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed, caps
         (targets.slot_targets, 1, 2),
         (targets.point_in_time_targets, 1, 2),
         (targets.multi_week_targets, 1, 1),
-        (summaries.daily_summary, 2, 2),
+        (summaries.daily_summary, 2, 3),
         (summaries.weekly_summary, 1, 2),
         (summaries.missed_target_streaks, 1, 2),
         (quality.missing_slots, 1, 2),
