@@ -16,7 +16,8 @@ def import_csv_sheets(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
     """Convert each ``<table>.csv``, a file or a folder, to a Parquet table in a new input folder.
 
     A chain puts each store's files in a subfolder ``store_id=<id>``; without those, all rows belong to
-    store 1. Rows are numbered in file order. A table without an export is created empty.
+    store 1. Rows are numbered in file order. A table without an export is created empty. The files of a
+    table must share one header; those whose headers differ belong under ``sheet_files.csv``.
     """
     exports = Folder(spark, csv_dir)
     present = exports.names("")

@@ -66,7 +66,8 @@ FROM ({DAILY_SUMMARY_SQL}) d
 
 WEEKLY_SHEET_SQL = f"""
 SELECT store_id, (row_number() OVER (PARTITION BY store_id ORDER BY week_start))::INT AS line_no,
-       * EXCLUDE (store_id, week_start)
+       week_num, actual_cups::VARCHAR AS actual_cups, actual_rev::VARCHAR AS actual_rev,
+       printf('%.1f', avg_cups_per_hour) AS avg_cups_per_hour, peak_hour
 FROM ({WEEKLY_SUMMARY_SQL})
 """
 

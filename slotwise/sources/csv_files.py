@@ -40,12 +40,13 @@ def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: Stru
 
 
 def read_text_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV exports that share one header, with every cell as text.
+    """Read CSV exports with every cell as text. Raises ``ValueError`` unless they share one header.
 
     Columns without a header are dropped, and then the rows whose first remaining cell is blank.
     Folder names such as ``store_id=7`` become columns.
     """
     sheet = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    _require_one_header(spark, path)
     named = [
         F.col("`{}`".format(header.replace("`", "``")))
         for position, header in enumerate(sheet.columns)
@@ -54,6 +55,20 @@ def read_text_sheet(spark: SparkSession, path: str) -> DataFrame:
     return sheet.select(*named).where(~is_blank(named[0])) if named else sheet.select().limit(0)
 
 
+def _require_one_header(spark: SparkSession, path: str) -> None:
+    """Spark reads all files by the header of one, which would silently swap reordered columns."""
+    records = spark.read.options(**_DIALECT, multiLine=True).csv(path, header=False)
+    numbered = records.select(
+        "_metadata.file_path",
+        F.array(*[name for name in records.columns if name.startswith("_c")]).alias("cells"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    files = numbered.groupBy("file_path").agg(F.min_by("cells", "number").alias("header"))
+    examples = files.groupBy("header").agg(F.min("file_path").alias("file")).take(2)
+    if len(examples) > 1:
+        raise ValueError(f"{examples[0].file} and {examples[1].file} have different headers")
+
+
 def _stands_for_blank(header: str, position: int) -> bool:
     """Spark names an empty header ``_c<position>`` and appends the position to a repeated one."""
     return header == f"_c{position}" or header.removesuffix(str(position)).isspace()

@@ -7,14 +7,17 @@ from pathlib import Path
 import pytest
 
 from slotwise import cli
-from slotwise.operators.cleaning import MissingColumnsError, clean_sales
+from slotwise.operators.cleaning import MissingColumnsError, clean_sales, clean_weekly_summaries
+from slotwise.operators.summaries import WEEKLY_MEASURES, weekly_summary
 from slotwise.operators.targets import SLOT_KEY, slot_targets
 from slotwise.plans import refresh
+from slotwise.plans.exports import export_weekly_sheet
 from slotwise.plans.incremental import refresh_increment
 from slotwise.plans.loading import BadDatesError, EmptySalesError, load_sales
 from slotwise.plans.steps import JobFailedError
 from slotwise.queries import refresh as refresh_queries
 from slotwise.queries.loading import read_sales
+from slotwise.sources.csv_files import read_text_sheet
 from slotwise.sources.stored_table import WeeklyTable
 from slotwise.sources.warehouse import Warehouse
 from tests.support import entries_of, frame_of, holidays_of, rows_of, sales_of
@@ -142,6 +145,16 @@ def test_exporting_twice_leaves_one_copy_with_each_stores_lines_in_order(spark,
     assert sorted(lines, key=lambda line: line[0]) == rows_of(second)
 
 
+def test_an_exported_weekly_sheet_can_be_typed_again(spark, warehouse):
+    weekly = weekly_summary(sales_of(spark, SHEET))
+    export_weekly_sheet(weekly, warehouse)
+    sheet = read_text_sheet(spark, *warehouse.weekly_sheet.data_folders())
+    assert rows_of(clean_weekly_summaries(sheet), *WEEKLY_MEASURES) == rows_of(weekly, *WEEKLY_MEASURES)
+    # A made-up spreadsheet error in place of one week's figures.
+    broken = clean_weekly_summaries(sheet.replace(["1500", "15.0"], "#DIV/0!"))
+    assert rows_of(broken, *WEEKLY_MEASURES)[0] == (30, 0, 0.0, "12:00")
+
+
 def test_an_extract_of_weeks_without_sales_is_empty(spark, messy_dir):
     assert refresh_queries.sales_period_extract(spark, messy_dir, weeks=[date(2030, 1, 7)]).collect() == []
     with pytest.raises(ValueError, match="Monday"):

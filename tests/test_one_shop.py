@@ -8,7 +8,8 @@ from slotwise.forecasting.features import model_rows, walk_forward_folds
 from slotwise.forecasting.scoring import baseline_accuracy
 from slotwise.forecasting.seasonal_mean import seasonal_mean_backtest
 from slotwise.operators import planning, quality, reports, summaries, targets
-from tests.support import holidays_of, rows_of, sales_of
+from slotwise.operators.cleaning import clean_sales
+from tests.support import entries_of, holidays_of, rows_of, sales_of
 
 AS_OF = date(2026, 2, 18)
 SHEET = [
@@ -56,6 +57,12 @@ def test_a_target_is_a_mean_of_rows_and_not_of_weeks(spark):
     assert rows_of(targets.slot_targets(sales, AS_OF), "date", "target_cups")[-1] == ("2026-02-23", 30)
 
 
+@pytest.mark.parametrize(("truncate", "target"), [(True, 12), (False, 13)])
+def test_decimals_count_only_if_they_are_kept(spark, truncate, target):
+    sales = clean_sales(entries_of(spark, [("2026/02/16", "12:00", 1, 12.7)]), truncate)
+    assert rows_of(targets.slot_targets(sales, AS_OF), "target_rev") == [(target,)]
+
+
 @pytest.mark.parametrize(("as_of", "dates"), [(date(2026, 3, 3), 12), (date(2026, 3, 4), 5)])
 def test_stale_data_gets_no_next_week(sales, as_of, dates):
     assert targets.target_date_spine(sales, as_of).count() == dates

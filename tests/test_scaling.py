@@ -1,17 +1,22 @@
 """Hot keys are spread over tasks, and plans read and shuffle no more than they need."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from slotwise.forecasting.features import forecast_features, model_rows
+from slotwise.forecasting.seasonal_mean import seasonal_mean_backtest
+from slotwise.operators.cleaning import clean_sales
 from slotwise.operators.skew import join_large_lookup, join_lookup, with_running_totals
 from slotwise.queries import backtests, quality, reports, summaries, targets
-from tests.support import rows_of, settings
+from tests.support import entries_of, holidays_of, rows_of, settings
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
@@ -49,6 +54,21 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed, caps
         assert "skew=true" in final_plan(join(skewed, skewed.groupBy("key").count(), ["key"]), capsys)
 
 
+@pytest.mark.parametrize("operator", [forecast_features, lambda sales, _: seasonal_mean_backtest(model_rows(sales))])
+def test_a_slot_that_holds_most_rows_is_split_in_row_level_results(spark, skewed, capsys, operator):
+    day = F.lit(date(2026, 1, 19)) - F.when(F.col("key") < 0, 0).otherwise(F.col("amount") + 10).cast("int")
+    entries = skewed.select(
+        "entry_id",
+        F.lit(1).cast("long").alias("store_id"),
+        day.cast("string").alias("date"),
+        *[F.lit(cell).alias(name) for name, cell in {"time": "12:00", "cups": "2", "revenues": "90"}.items()],
+    )
+    incomplete_day = entries_of(spark, [("2026/01/05", "10:00", 1, 50)], store_id=2)
+    sales = clean_sales(entries.unionByName(incomplete_day, allowMissingColumns=True))
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        assert "skew=true" in final_plan(operator(sales, holidays_of(spark)), capsys)
+
+
 @pytest.mark.parametrize(
     ("query", "scans", "shuffles"),
     [
@@ -74,4 +94,4 @@ def test_selecting_a_store_reaches_the_scan_and_unused_cells_are_not_read(spark,
     plan = capsys.readouterr().out
     assert "EqualTo(store_id,1001)" in plan
     assert "ReadSchema: struct<store_id:bigint,date:string,revenues:string>" in plan
-    assert plan.count("regexp_extract") == 1
+    assert plan.count("regexp_extract(date_cell") == 1

@@ -114,6 +114,16 @@ def test_a_text_sheet_loses_blank_columns_and_spacer_rows(spark, tmp_path):
     assert sorted(map(tuple, sheet.collect())) == [("1/6", None), ("2026/01/05", "007")]
 
 
+def test_exports_with_reordered_columns_are_refused_instead_of_misread(spark, tmp_path):
+    for store in (7, 8):
+        (tmp_path / f"store_id={store}").mkdir()
+        (tmp_path / f"store_id={store}" / "sheet.csv").write_text("Date,cups,revenues\n2026/01/05,1,100\n")
+    assert rows_of(read_text_sheet(spark, str(tmp_path)), "store_id", "cups") == [(7, "1"), (8, "1")]
+    (tmp_path / "store_id=8" / "sheet.csv").write_text("Date,revenues,cups\n2026/01/05,100,1\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_text_sheet(spark, str(tmp_path))
+
+
 def test_intermediate_rows_live_in_the_shared_folder_for_as_long_as_needed(spark):
     with materialized(spark.range(3, numPartitions=1), "numbers") as numbers:
         file = Path(numbers.inputFiles()[0].removeprefix("file://"))
