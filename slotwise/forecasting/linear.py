@@ -4,12 +4,12 @@ A fit needs only the sums of products of its features and label. Spark adds thos
 weekly sums into those of every fold, and the tiny equation systems are solved in batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Directions with less than this share of the largest variance are rounding noise.
@@ -21,16 +21,15 @@ def fit_linear(totals: DataFrame, features: Sequence[str], keys: Sequence[str] =
 
     ``totals`` holds whole-number features with the ``rows`` and summed ``revenue`` that share them.
     """
-    return _solved(totals.groupBy(*keys).agg(*_product_sums(features, F.sum)))
+    return _solved(totals.groupBy(*keys).agg(*_product_sums(features)))
 
 
 def fit_linear_by_week(totals: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per key and week: ``coefficients`` fitted on its earlier weeks, ``train_weeks`` and ``train_rows``."""
-    by_week = Window.partitionBy(*keys).orderBy("week_start")
-    earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    by_week = f"PARTITION BY {', '.join(keys)} ORDER BY week_start"
     sums = totals.groupBy(*keys, "week_start").agg(
-        (F.row_number().over(by_week) - 1).alias("train_weeks"),
-        *_product_sums(features, lambda product: F.sum(F.sum(product)).over(earlier)),
+        F.expr(f"row_number() OVER ({by_week}) - 1 AS train_weeks"),
+        *_product_sums(features, f"sum(sum({{}})) OVER ({by_week} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"),
     )
     return _solved(sums)
 
@@ -71,13 +70,15 @@ def solve_least_squares(feature_sums: np.ndarray, label_sums: np.ndarray) -> np.
     return np.hstack([label_means - (slopes * feature_means).sum(axis=1, keepdims=True), slopes])
 
 
-def _product_sums(features: Sequence[str], total: Callable[[Column], Column]) -> list[Column]:
-    terms = [F.lit(1), *map(F.col, features)]
-    rows, revenue = F.col("rows").cast("long"), F.col("revenue").cast("double")
+def _product_sums(features: Sequence[str], total: str = "sum({})") -> list[Column]:
+    """Aggregates for ``solve_least_squares``. ``total`` is the SQL that adds one product up."""
+    terms = ["1L", *features]
+    feature_sums = [total.format(f"bigint(`rows`) * {a} * {b}") for a, b in combinations_with_replacement(terms, 2)]
+    label_sums = [total.format(f"double(revenue) * {term}") for term in terms]
     return [
-        total(rows).alias("train_rows"),
-        F.array(*[total(rows * a * b) for a, b in combinations_with_replacement(terms, 2)]).alias("feature_sums"),
-        F.array(*[total(revenue * term) for term in terms]).alias("label_sums"),
+        F.expr(f"{feature_sums[0]} AS train_rows"),
+        F.expr(f"array({', '.join(feature_sums)}) AS feature_sums"),
+        F.expr(f"array({', '.join(label_sums)}) AS label_sums"),
     ]
 
 

@@ -1,5 +1,7 @@
 """Attainment against a target, and forecast error."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ MET_PCT = 100
 NEAR_PCT = 80
 
 
+@cache
 def achieved_pct(actual: str = "actual_rev", target: str = "target_rev") -> Column:
     """One column as a percentage of another, to one decimal; null unless the target is positive."""
     return F.when(F.col(target) > 0, round_tenth(F.try_divide(actual, target) * 100))

@@ -70,6 +70,12 @@ def amount_columns(*names: str, truncate: bool = True) -> tuple[Column, ...]:
     return tuple(cells.to_amount(F.col(name), truncate).alias(name) for name in names)
 
 
+@cache
+def number_in(name: str) -> Column:
+    """The named cell as a double, null where it holds no number."""
+    return cells.to_number(F.col(name))
+
+
 @cache
 def slot_column() -> Column:
     """The ``time`` cell as a slot label."""
@@ -161,7 +167,7 @@ def clean_daily_summaries(sheet: DataFrame) -> DataFrame:
         "week_start",
         *label_columns(*labels),
         *amount_columns(*measures),
-        cells.to_number(F.col("achieved_pct")).alias("achieved_pct"),
+        number_in("achieved_pct").alias("achieved_pct"),
     )
 
 

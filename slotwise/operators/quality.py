@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import cells
 from slotwise.functions.calendar import STANDARD_SLOTS, week_label, week_start
 from slotwise.operators.cleaning import dated_rows, has_bad_date, standard_entries, typed_entries
+from slotwise.operators.slot_grid import slot_cells, sum_by_slot
 from slotwise.operators.targets import DAY_KEY, SLOT_KEY
 
 # The least data that makes a complete day, a history for targets, a backtest and a test week.
@@ -94,22 +95,8 @@ def incomplete_days(sales: DataFrame, min_rows: int = MIN_DAY_ROWS) -> DataFrame
 
 def missing_slots(sales: DataFrame, slots: Sequence[str] = STANDARD_SLOTS) -> DataFrame:
     """The standard slots that a store uses on some day but left out on a day with other rows."""
-    typed = [F.bool_or(F.col("slot") == number) for number, _ in enumerate(slots, 1)]
-    days = (
-        sales.withColumn("slot", F.array_position(F.lit(list(slots)), F.col("time")))
-        .groupBy(*DAY_KEY)
-        .agg(F.array(*typed).alias("typed"))
-    )
-    store = Window.partitionBy("store_id")
-    gaps = [
-        F.when(F.bool_or(F.col("typed")[index]).over(store) & ~F.col("typed")[index], slot)
-        for index, slot in enumerate(slots)
-    ]
-    return (
-        days.select(*DAY_KEY, F.array(*gaps).alias("gaps"))
-        .withColumn("gaps", F.array_compact("gaps"))
-        .select(*DAY_KEY, F.explode("gaps").alias("time"), F.size("gaps").alias("missing_that_day"))
-    )
+    grid = slot_cells(sum_by_slot(sales, F.lit(1), slots), slots, used_within=["store_id"])
+    return grid.where(F.isnull("total")).select(*SLOT_KEY, F.col("gaps").alias("missing_that_day"))
 
 
 def repeated_slot_entries(sales: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to all files. Here each file is one row wi
 ``content``; its records are split off by a pattern and read by that file's own header.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,7 @@ def with_header(files: DataFrame) -> DataFrame:
 
     ``layout`` holds the position, from 1, of every known column and of the ``first`` named one.
     """
-    header = F.col("header")
-    first_record = F.regexp_extract(as_typed(F.col("content")), _RECORD, 1)
-    is_named = F.transform(header, lambda name: ~is_blank(name))
-    missing = [F.when(~F.array_contains(header, name), name) for name in REQUIRED_SALES_CELLS]
-    positions = [F.array_position(header, name).cast("int").alias(name) for name in SALES_CELLS]
-    described = {
-        "named_columns": F.size(F.array_remove(is_named, False)),
-        "missing_columns": F.concat_ws(",", *missing),
-        "layout": F.struct(F.array_position(is_named, True).cast("int").alias("first"), *positions),
-    }
-    names = evaluated_once(F.transform(_split_cells(first_record), _column_name))
-    return files.withColumn("header", names).withColumns(described).drop("header")
+    return files.withColumn("header", _header_names()).select(*files.columns, *_header_facts())
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -104,6 +95,26 @@ def unusable_files(files: DataFrame, records: DataFrame) -> DataFrame:
     return audit_files(files, records).where(F.col("status") != "ok")
 
 
+@cache
+def _header_names() -> Column:
+    first_record = F.regexp_extract(as_typed(F.col("content")), _RECORD, 1)
+    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
+    headers = F.transform(_split_cells(first_record), _unquote)
+    return evaluated_once(F.transform(headers, lambda name: F.coalesce(F.try_element_at(aliases, name), name)))
+
+
+@cache
+def _header_facts() -> tuple[Column, ...]:
+    is_named = F.transform("header", lambda name: ~is_blank(name))
+    missing = [F.when(~F.array_contains("header", name), name) for name in REQUIRED_SALES_CELLS]
+    positions = [F.array_position("header", name).cast("int").alias(name) for name in SALES_CELLS]
+    return (
+        F.size(F.array_remove(is_named, False)).alias("named_columns"),
+        F.concat_ws(",", *missing).alias("missing_columns"),
+        F.struct(F.array_position(is_named, True).cast("int").alias("first"), *positions).alias("layout"),
+    )
+
+
 def _split_records(text: Column) -> Column:
     return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(F.split(text, r"\r?\n"))
 
@@ -113,16 +124,12 @@ def _split_cells(record: Column) -> Column:
     return F.when(record.contains('"'), quoted_cells).otherwise(F.split(record, ","))
 
 
-def _column_name(header_cell: Column) -> Column:
-    aliases = F.create_map(*[F.lit(name) for pair in HEADER_ALIASES.items() for name in pair])
-    return F.coalesce(F.try_element_at(aliases, _unquote(header_cell)), _unquote(header_cell))
-
-
+@cache
 def _cell(column: str) -> Column:
     """A record's cell under its file's layout; null if the file lacks the column or the record is short."""
     return _unquote(F.get("cells", F.col("layout")[column] - 1))
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+    """Drops the quotes at both ends and the first of each doubled one."""
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("|\z)', "$1")).otherwise(cell)

@@ -66,17 +66,17 @@ def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_report_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed slot-level forecasts in the archived forecast reports."""
-    return _archived_reports(spark, data_dir).details
+    return forecast_report.detail_section(Inputs(spark, data_dir).forecast_archive)
 
 
 def backtest_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's week-by-week model errors in the archived forecast reports."""
-    return forecast_report.score_trend(_archived_reports(spark, data_dir).weekly)
+    return forecast_report.score_trend(forecast_report.weekly_section(Inputs(spark, data_dir).forecast_archive))
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model view: each archived report's overall errors and the forest's gain over the baseline."""
-    return forecast_report.model_report(_archived_reports(spark, data_dir))
+    return forecast_report.model_report(forecast_report.split_report(Inputs(spark, data_dir).forecast_archive))
 
 
 def daily_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,3 @@ def daily_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly attainment as it would read if each model's archived forecast had been the target."""
     return forecast_report.model_attainment(backtest_report_import(spark, data_dir))
-
-
-def _archived_reports(spark: SparkSession, data_dir: str) -> forecast_report.ReportTables:
-    return forecast_report.split_report(Inputs(spark, data_dir).forecast_archive)

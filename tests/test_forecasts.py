@@ -232,7 +232,8 @@ def test_trend_season_forecast_on_a_held_out_week(spark, season_dir):
 
 def test_trend_season_forecast_copes_with_thin_and_odd_history(spark, messy_dir):
     forecast = forecasts.trend_season_forecast(spark, messy_dir).toPandas()
-    assert 6 in set(forecast["store_id"]) and -8 not in set(forecast["store_id"])
+    is_stale = feature_rows(messy_dir).groupby("store_id")["date"].max() < date(2026, 1, 11)
+    assert set(zip(forecast["store_id"], forecast["is_stale"])) == set(is_stale.items())
     assert forecast.eval("0 < lower < prediction < upper < 1e9").all()
 
 

@@ -9,7 +9,7 @@ import pytest
 from slotwise import cli
 from slotwise.operators.cleaning import MissingColumnsError, clean_sales, clean_weekly_summaries
 from slotwise.operators.summaries import WEEKLY_MEASURES, weekly_summary
-from slotwise.operators.targets import SLOT_KEY, slot_targets
+from slotwise.operators.targets import SLOT_KEY, slot_targets, target_table_profile
 from slotwise.plans import refresh
 from slotwise.plans.exports import export_weekly_sheet
 from slotwise.plans.incremental import refresh_increment
@@ -80,7 +80,8 @@ def test_an_upsert_keeps_history_and_lets_new_targets_win(spark, warehouse, targ
 def test_a_dense_refresh_replaces_whole_dates_warns_and_can_be_repeated(spark, warehouse, target_sheet, caplog):
     for _ in range(2):
         refresh.refresh_dense_targets(sales_of(spark, SHEET), target_sheet, warehouse)
-        assert warehouse.targets.read().count() == 195 + 2
+        profile = target_table_profile(warehouse.targets.read())
+        assert rows_of(profile, "target_rows", "target_keys", "first_date") == [(195 + 2, 195 + 1, "2026-01-05")]
         assert rows_of(warehouse.targets.read().where("row_id IS NOT NULL"), "row_id") == [(1,), (2,)]
     assert "under 14 days of sales" in caplog.text
 
