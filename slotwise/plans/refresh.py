@@ -30,11 +30,13 @@ def refresh_all(
     warehouse: Warehouse,
     as_of: date,
     strict: bool = False,
+    per_store: bool = False,
 ) -> list[Step]:
     """From hourly rows to updated targets, both summaries and the forecast report.
 
     The rows are cleaned once, and the daily summary uses the targets as merged by this run. Any step that
     fails makes the run raise ``JobFailedError``, and nothing is built on that step's stale tables.
+    ``strict`` is as in ``load_sales`` and ``per_store`` as in ``run_backtest``.
     """
     steps: list[Step] = []
     with step(steps, "load sales", warehouse.sales, warehouse.rejected_entries):
@@ -48,7 +50,7 @@ def refresh_all(
 
     def refresh_forecasts() -> None:
         with step(steps, "backtest", warehouse.backtest_predictions):
-            run_backtest(sales, holidays, warehouse)
+            run_backtest(sales, holidays, warehouse, per_store)
         with step(steps, "forecast report", warehouse.forecast_report):
             publish_forecast_report(warehouse)
 

@@ -20,8 +20,8 @@ from slotwise.queries.loading import read_sales
 from slotwise.sources.csv_files import read_text_sheet
 from slotwise.sources.stored_table import WeeklyTable
 from slotwise.sources.warehouse import Warehouse
+from tests.one_shop import AS_OF, SHEET
 from tests.support import entries_of, frame_of, holidays_of, rows_of, sales_of
-from tests.test_one_shop import AS_OF, SHEET
 
 
 @pytest.fixture
@@ -65,6 +65,15 @@ def test_a_failed_refresh_builds_nothing_on_stale_targets_and_can_be_run_again(
     assert first == {name: rows_of(getattr(warehouse, name).read()) for name in counts}
 
 
+def test_a_refresh_per_store_keeps_a_large_store_out_of_a_small_ones_forecasts(spark, warehouse):
+    large = entries_of(spark, [(*row[:3], 1_000_000) for row in SHEET], store_id=2, first_id=100)
+    entries = entries_of(spark, SHEET).union(large)
+    refresh.refresh_all(entries, None, holidays_of(spark), warehouse, AS_OF, per_store=True)
+    forecasts = rows_of(warehouse.backtest_predictions.read(), "store_id", "rf")
+    assert all(500 <= forecast <= 1800 for _, forecast in forecasts[:3])
+    assert forecasts[3:] == [(2, 1_000_000)] * 3
+
+
 def test_an_upsert_keeps_history_and_lets_new_targets_win(spark, warehouse, target_sheet):
     refresh.refresh_targets(sales_of(spark, []), target_sheet, warehouse, AS_OF)
     assert rows_of(warehouse.targets.read(), "target_rev") == [(200,), (300,), (400,)]
