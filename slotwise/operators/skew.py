@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 _PIECES_PER_PARTITION = 16
 _MAX_CUTS = 100_000
 
-# A whole input of at most this many rows is not worth cutting.
-_ROWS_FOR_ONE_TASK = 20_000
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a lookup that has one row per key, in a form whose hot keys Spark can split.
@@ -47,12 +44,8 @@ def with_running_totals(
     by the total of the pieces before it. ``order`` must identify a row within its group. The rows are
     read several times, so they should come from a table.
     """
-    count = rows.count()
-    if count <= _ROWS_FOR_ONE_TASK:
-        return _with_sums_so_far(rows, keys, order, amounts)
-
     max_cuts = min(_PIECES_PER_PARTITION * _shuffle_partitions(rows), _MAX_CUTS)
-    cuts = F.broadcast(_cut_points(rows, keys, order, max_cuts, count))
+    cuts = F.broadcast(_cut_points(rows, keys, order, max_cuts))
     piece_keys = [*keys, "_piece"]
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -85,7 +78,7 @@ def _with_sums_so_far(
     return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int, count: int) -> DataFrame:
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_cuts: int) -> DataFrame:
     """Per group, the sorted rows at which a new piece begins: at most ``max_cuts`` over all groups.
 
     They are the rows with the lowest hashes, so a group gets cuts in proportion to its size and a retried
@@ -93,7 +86,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_
     """
     hash_range = 2**62
     lot = F.pmod(F.xxhash64(*keys, *order), F.lit(hash_range))
-    share = min(1.0, 2 * max_cuts / count)
+    share = min(1.0, 2 * max_cuts / max(rows.count(), 1))
     return (
         rows.where(lot <= int(share * hash_range))
         .select(*keys, F.struct(*order).alias("_cut"), lot.alias("_lot"))
