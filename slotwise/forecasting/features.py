@@ -12,6 +12,7 @@ from slotwise.operators.quality import MIN_BACKTEST_WEEKS, incomplete_days, is_m
 from slotwise.operators.skew import join_lookup
 from slotwise.operators.summaries import WEEK_KEY
 from slotwise.operators.targets import DAY_KEY
+from slotwise.sources.scratch import materialize
 
 # Features known in advance, and the set for judging a finished week, whose row counts are known too.
 CALENDAR_FEATURES = ("weekday_num", "hour", "is_weekend", "is_holiday")
@@ -28,6 +29,11 @@ def weekday_features(day: Column) -> dict[str, Column]:
     return {"weekday_num": F.weekday(day), "is_weekend": is_weekend(day).cast("int")}
 
 
+def parsed_once(sales: DataFrame) -> DataFrame:
+    """The columns that models need, as a typed table, so that their many passes do not parse the cells again."""
+    return materialize(sales.select("entry_id", *DAY_KEY, "week_start", "time", "revenue"), "typed-sales")
+
+
 def model_rows(sales: DataFrame) -> DataFrame:
     """The sales rows with positive revenue and a readable hour, with weekday, hour and weekend flag."""
     rows = sales.where(is_model_row()).select("entry_id", *DAY_KEY, "week_start", "time", "revenue")

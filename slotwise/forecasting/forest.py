@@ -1,104 +1,144 @@
-"""Random forests (Breiman, 2001) for any number of folds, segments or stores at once.
+"""Random forests (Breiman, 2001) for any number of weeks, segments or stores at once.
 
-Rows with equal features take the same path through a tree, so a tree needs only their number and summed
-revenue. To keep something to resample, Spark deals each combination's rows at random into blocks, and
-the bootstrap draws blocks instead of rows (Chamandy et al., 2012). Every row still takes part, yet a
-forest's task sees at most 2,800 x 64 totals, whatever the size of the data. The same blocks always give
-the same forest, however they are partitioned.
+Trees grow on ``bootstrap_totals``, of which a forest has at most 2,800 a week whatever the size of the data.
+Forests of single stores are many, and each takes one task. The trees of any other are spread over several.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.forecasting.features import revenue_totals
+from slotwise.forecasting.bootstrap import TOTAL_COLUMNS, ForestSettings, summed_draws
 from slotwise.forecasting.trees import Samples, predict, removed_error
 from slotwise.operators.skew import spread_groups
 
-BLOCKS = 64
-
-_BLOCK_COLUMNS = ("block", "rows", "revenue")
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """Every tree is grown to full depth on its own bootstrap sample, considering every feature."""
-
-    trees: int = 100
-    seed: int = 42
-
-
-def revenue_blocks(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The ``rows`` and ``revenue`` of each key, feature combination and ``block``."""
-    block = F.pmod(F.xxhash64("entry_id"), F.lit(BLOCKS)).cast("int").alias("block")
-    return revenue_totals(rows, *keys, *features, block)
+_TREES_PER_TASK = 20
 
 
 def forest_predictions(
-    blocks: DataFrame,
+    totals: DataFrame,
     wanted: DataFrame,
     features: Sequence[str],
     keys: Sequence[str] = (),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Fit one forest per key on its ``revenue_blocks``, and tabulate it for the combinations in ``wanted``.
+    """Fit one forest per key on its ``bootstrap_totals``, and tabulate it for the combinations in ``wanted``.
 
-    Each gets its ``prediction`` and the forest's ``train_rows``. A key without blocks gets no rows.
+    Each gets its ``prediction`` and the forest's ``train_rows``. A key without totals gets no rows.
     """
     cell = [*keys, *features]
-    empty_blocks = wanted.select(*cell).distinct().withColumns(dict.fromkeys(_BLOCK_COLUMNS, F.lit(0)))
-    inputs = blocks.select(*cell, *_BLOCK_COLUMNS).union(empty_blocks)
+    no_rows = {**dict.fromkeys(TOTAL_COLUMNS, F.lit(0)), "draws": F.lit(None), "stage": F.lit(1)}
+    training = totals.select(*cell, *TOTAL_COLUMNS, F.lit(0).alias("stage"))
+    staged = training.unionByName(wanted.select(*cell).distinct().withColumns(no_rows))
+    return staged_predictions(staged, features, keys, "stage", 1, settings).drop("stage")
 
-    def fit(group: pa.Table) -> pa.Table:
-        rows = group["rows"].to_numpy()
-        asking = np.flatnonzero((rows == 0) & rows.any())
-        prediction = _predict(group, asking, features, settings) if asking.size else np.empty(0)
-        answers = group.select(cell).take(asking).append_column("prediction", [prediction])
-        return answers.append_column("train_rows", [np.full(asking.size, rows.sum())])
 
-    schema = StructType([inputs.schema[name] for name in cell]).add("prediction", "double").add("train_rows", "long")
-    return spread_groups(inputs, keys).applyInArrow(fit, schema)
+def staged_predictions(
+    totals: DataFrame,
+    features: Sequence[str],
+    keys: Sequence[str],
+    stage: str,
+    min_stages: int,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Predict the combinations of each ``stage``, such as a week, by a forest of the key's earlier stages.
+
+    A key's first ``min_stages`` only train. Its totals travel once and are accumulated in its task, so
+    neither the number of folds nor the stages of other keys add to the shuffle.
+    """
+    cell = [*keys, stage, *features]
+
+    def fit(group: pa.Table) -> pa.Table:
+        grove, answers = _Grove(group, features, settings), [(np.empty(0, int), np.empty(0), np.empty(0, int))]
+        for number, rows in enumerate(_rows_by_value(group[stage].to_numpy())):
+            if number >= min_stages:
+                cells, firsts = np.unique(grove.cell_of_row[rows], return_index=True)
+                answers.append((rows[firsts], sum(predict(grove.samples(), cells)), np.full(len(cells), grove.rows)))
+            grove.learn(rows)
+        asking, sums, train_rows = map(np.concatenate, zip(*answers))
+        return group.select(cell).take(asking).append_column("sum", [sums]).append_column("train_rows", [train_rows])
+
+    schema = StructType([totals.schema[name] for name in cell]).add("sum", "double").add("train_rows", "long")
+    return (
+        _groves(totals.select(*cell, *TOTAL_COLUMNS), keys, settings)
+        .applyInArrow(fit, schema)
+        .groupBy(*cell, "train_rows")
+        .agg((_ordered_sum("sum") / settings.trees).alias("prediction"))
+    )
 
 
 def feature_importances(
-    blocks: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+    totals: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """One forest's features, ranked by their mean share of the squared error that a tree's splits remove."""
 
-    def rank(group: pa.Table) -> pa.Table:
-        removed = removed_error(_bootstrap(group, features, settings)[0])
+    def measure(group: pa.Table) -> pa.Table:
+        grove = _Grove(group, features, settings)
+        grove.learn(np.arange(len(group)))
+        removed = removed_error(grove.samples())
         removed = removed[removed.any(axis=1)]
-        shares = (removed / removed.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(removed), 1)
-        ranked = pa.table({"feature": list(features), "importance": shares})
-        ranked = ranked.sort_by([("importance", "descending"), ("feature", "ascending")])
-        return ranked.append_column("importance_rank", [np.arange(1, len(features) + 1, dtype=np.int32)])
-
-    inputs = blocks.select(*features, *_BLOCK_COLUMNS)
-    return inputs.groupBy().applyInArrow(rank, "feature string, importance double, importance_rank int")
-
-
-def _predict(group: pa.Table, asking: np.ndarray, features: Sequence[str], settings: ForestSettings) -> np.ndarray:
-    samples, cell_of_row = _bootstrap(group, features, settings)
-    return sum(predict(samples, cell_of_row[asking])) / settings.trees
-
-
-def _bootstrap(group: pa.Table, features: Sequence[str], settings: ForestSettings) -> tuple[Samples, np.ndarray]:
-    """Draw as many blocks as there are, with replacement, for each tree. Also returns each row's cell."""
-    values = np.column_stack([group[name].to_numpy() for name in features])
-    cells, cell_of_row = np.unique(values, axis=0, return_inverse=True)
-    block, rows, revenue = (group[name].to_numpy().astype(float) for name in _BLOCK_COLUMNS)
-    in_order = np.lexsort((block, cell_of_row))
-    candidates = in_order[rows[in_order] > 0]
-
-    random = np.random.default_rng(settings.seed)
-    weight, total = np.empty((2, settings.trees, len(cells)))
-    for tree in range(settings.trees):
-        drawn = candidates[random.integers(candidates.size, size=candidates.size)]
-        weight[tree] = np.bincount(cell_of_row[drawn], rows[drawn], len(cells))
-        total[tree] = np.bincount(cell_of_row[drawn], revenue[drawn], len(cells))
-    return Samples(cells, weight, total, random.random((settings.trees, len(features)))), cell_of_row
+        shares = (removed / removed.sum(axis=1, keepdims=True)).sum(axis=0)
+        return pa.table({"feature": list(features), "shares": shares, "trees": [len(removed)] * len(features)})
+
+    importance = _ordered_sum("shares") / F.greatest(F.sum("trees"), F.lit(1))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("importance"), "feature", "importance")))
+    return (
+        _groves(totals.select(*features, *TOTAL_COLUMNS), (), settings)
+        .applyInArrow(measure, "feature string, shares double, trees long")
+        .groupBy("feature")
+        .agg(importance.alias("importance"))
+        .select(F.posexplode(ranked))
+        .selectExpr("col.feature", "col.importance", "pos + 1 AS importance_rank")
+    )
+
+
+def _groves(totals: DataFrame, keys: Sequence[str], settings: ForestSettings) -> GroupedData:
+    """A group per key and range of trees, holding only those trees' draws."""
+    size = settings.trees if "store_id" in keys else _TREES_PER_TASK
+    first = F.col("first_tree")
+    groves = totals.withColumn("first_tree", F.explode(F.lit(list(range(0, settings.trees, size))))).withColumns(
+        {"end_tree": F.least(first + size, F.lit(settings.trees)), "draws": F.slice("draws", 2 * first + 1, 2 * size)}
+    )
+    return spread_groups(groves, [*keys, "first_tree"])
+
+
+def _ordered_sum(name: str) -> Column:
+    """A sum of a few doubles that does not depend on the order in which they arrive."""
+    return F.aggregate(F.sort_array(F.collect_list(name)), F.lit(0.0), lambda total, value: total + value)
+
+
+def _rows_by_value(values: np.ndarray) -> Iterator[np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    yield from np.split(order, np.unique(values[order], return_index=True)[1][1:])
+
+
+class _Grove:
+    """The samples of one task's trees, built up from a growing part of its totals."""
+
+    def __init__(self, totals: pa.Table, features: Sequence[str], settings: ForestSettings):
+        self._totals, self._seed = totals.select(TOTAL_COLUMNS).combine_chunks(), settings.seed
+        self._trees = range(totals["first_tree"][0].as_py(), totals["end_tree"][0].as_py())
+        self._preference = np.random.default_rng(settings.seed).random((settings.trees, len(features)))[self._trees]
+        values = np.column_stack([totals[name].to_numpy() for name in features])
+        self._cells, self.cell_of_row = np.unique(values, axis=0, return_inverse=True)
+        self._measures = np.column_stack([totals[name].to_numpy() for name in ("rows", "revenue")])
+        self._drawn = np.zeros((len(self._cells), len(self._trees), 2), np.int64)
+        self._whole = np.zeros((len(self._cells), 2), np.int64)
+
+    @property
+    def rows(self) -> int:
+        return self._whole[:, 0].sum()
+
+    def learn(self, rows: np.ndarray) -> None:
+        cells = self.cell_of_row[rows]
+        self._drawn += summed_draws(self._totals.take(rows), cells, len(self._cells), self._trees, self._seed)
+        np.add.at(self._whole, cells, self._measures[rows])
+
+    def samples(self) -> Samples:
+        """Among very few rows a tree may draw none. It then takes each of them once."""
+        drawn = np.where(self._drawn[:, :, :1].any(axis=0), self._drawn, self._whole[:, None])
+        return Samples(self._cells, *drawn.T.astype(float, order="C"), self._preference)

@@ -1,10 +1,13 @@
 """Forecast the chain's latest week from all the weeks before it, with each model, and compare them."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.forecasting.features import HOLDOUT_FEATURES, holdout_split, latest_week, tested_columns
-from slotwise.forecasting.forest import ForestSettings, feature_importances, forest_predictions, revenue_blocks
+from slotwise.forecasting.bootstrap import ForestSettings, bootstrap_totals
+from slotwise.forecasting.features import HOLDOUT_FEATURES, holdout_split, latest_week, revenue_totals, tested_columns
+from slotwise.forecasting.forest import feature_importances, forest_predictions
 from slotwise.forecasting.linear import fit_linear, with_linear_prediction
 from slotwise.forecasting.seasonal_mean import HOUR_KEY, seasonal_means_for_week
 from slotwise.functions.metrics import mape
@@ -23,18 +26,14 @@ _ALL_DAYS = -1
 class Holdout:
     """Models over all stores, trained on the ``forecast_features`` rows before the latest week.
 
-    Creating it takes one pass over the rows, which every model then shares. A forest is tabulated per
+    The rows are read several times, so they should stem from ``parsed_once`` sales. A forest is tabulated per
     feature combination; such a table has at most 2,800 rows and is broadcast to the test rows.
     """
 
     def __init__(self, features: DataFrame, forest: ForestSettings = ForestSettings()):
         self._features, self._settings = features, forest
-        blocks = materialize(revenue_blocks(features, _CELL, ["week_start"]), "revenue-blocks")
-        self.test_week = latest_week(blocks)
-        self._test_rows = holdout_split(features, self.test_week)[1]
-        earlier, self._test_blocks = holdout_split(blocks, self.test_week)
-        sums = [F.sum(name).alias(name) for name in ("rows", "revenue")]
-        self._training = earlier.groupBy(*_CELL, "block").agg(*sums)
+        self.test_week = latest_week(features)
+        self._train_rows, self._test_rows = holdout_split(features, self.test_week)
 
     def linear_forecast(self) -> DataFrame:
         """The least-squares ``prediction`` for every test row."""
@@ -42,7 +41,7 @@ class Holdout:
 
     def forest_forecast(self) -> DataFrame:
         """The random forest's ``prediction`` for every test row."""
-        forest = forest_predictions(self._training, self._test_blocks, _CELL, settings=self._settings)
+        forest = forest_predictions(*self._totals, _CELL, settings=self._settings)
         return self._score(forest).select(*tested_columns(), "prediction")
 
     def segmented_forest_forecast(self) -> DataFrame:
@@ -54,7 +53,7 @@ class Holdout:
 
     def feature_importance(self) -> DataFrame:
         """The features of the overall forest, most important first."""
-        return feature_importances(self._training, _CELL, self._settings)
+        return feature_importances(self._totals[0], _CELL, self._settings)
 
     def comparison(self) -> DataFrame:
         """The error of all four forecasts, for each store that has both training and test rows."""
@@ -82,16 +81,24 @@ class Holdout:
             *[round_tenth(figure).alias(name) for name, figure in figures.items()],
         )
 
+    @cached_property
+    def _totals(self) -> tuple[DataFrame, DataFrame]:
+        """The bootstrap totals of the training weeks and of the test week, which all forests share."""
+        merged = self._features.withColumn("week_start", F.greatest("week_start", F.date_sub(F.lit(self.test_week), 7)))
+        totals = bootstrap_totals(merged, _CELL, ["week_start"], self._settings)
+        return holdout_split(materialize(totals, "bootstrap-totals"), self.test_week)
+
     def _score(self, table: DataFrame) -> DataFrame:
         return self._test_rows.join(F.broadcast(table), _CELL)
 
     def _with_linear(self, rows: DataFrame) -> DataFrame:
-        return with_linear_prediction(rows, fit_linear(self._training, _CELL), _CELL, "lr")
+        model = fit_linear(revenue_totals(self._train_rows, *_CELL), _CELL)
+        return with_linear_prediction(rows, model, _CELL, "lr")
 
     def _segmented_forest(self) -> DataFrame:
         """The overall forest (``rf``) beside the segment's own (``rf_split``), all three fitted in one stage."""
         segment = F.explode(F.array(F.lit(_ALL_DAYS), F.col("is_weekend")))
-        training, wanted = (blocks.withColumn("segment", segment) for blocks in (self._training, self._test_blocks))
+        training, wanted = (totals.withColumn("segment", segment) for totals in self._totals)
         is_own = F.col("segment") != _ALL_DAYS
         overall, own = (F.max(F.when(applies, F.col("prediction"))) for applies in (~is_own, is_own))
         train_rows = F.max(F.when(is_own, F.col("train_rows")).otherwise(0))

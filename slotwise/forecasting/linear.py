@@ -26,7 +26,7 @@ def fit_linear(totals: DataFrame, features: Sequence[str], keys: Sequence[str] =
 
 def fit_linear_by_week(totals: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per key and week: ``coefficients`` fitted on its earlier weeks, ``train_weeks`` and ``train_rows``."""
-    by_week = f"PARTITION BY {', '.join(keys)} ORDER BY week_start"
+    by_week = f"PARTITION BY {', '.join(keys)} ORDER BY week_start" if keys else "ORDER BY week_start"
     sums = totals.groupBy(*keys, "week_start").agg(
         F.expr(f"row_number() OVER ({by_week}) - 1 AS train_weeks"),
         *_product_sums(features, f"sum(sum({{}})) OVER ({by_week} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"),

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.forecasting.bootstrap import ForestSettings, bootstrap_totals
 from slotwise.forecasting.features import CALENDAR_FEATURES, HOURS, weekday_features
-from slotwise.forecasting.forest import ForestSettings, forest_predictions, revenue_blocks
+from slotwise.forecasting.forest import forest_predictions
 from slotwise.forecasting.linear import fit_linear, with_linear_prediction
 from slotwise.forecasting.seasonal_mean import fit_seasonal_means
 from slotwise.functions.calendar import FIRST_DAY, next_week
@@ -29,11 +30,11 @@ class FittedModels(NamedTuple):
 
 def fit_models(features: DataFrame, forest: ForestSettings = ForestSettings()) -> FittedModels:
     """Fit each store's seasonal means, and one linear model and one forest over all stores."""
-    blocks = materialize(revenue_blocks(features, CALENDAR_FEATURES), "revenue-blocks")
+    totals = materialize(bootstrap_totals(features, CALENDAR_FEATURES, settings=forest), "bootstrap-totals")
     return FittedModels(
         fit_seasonal_means(features),
-        fit_linear(blocks, CALENDAR_FEATURES),
-        forest_predictions(blocks, _all_combinations(features.sparkSession), CALENDAR_FEATURES, settings=forest),
+        fit_linear(totals, CALENDAR_FEATURES),
+        forest_predictions(totals, _all_combinations(features.sparkSession), CALENDAR_FEATURES, settings=forest),
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.forecasting.bootstrap import ForestSettings, bootstrap_totals
 from slotwise.forecasting.features import CALENDAR_FEATURES, HOLDOUT_FEATURES, MIN_TRAIN_WEEKS, tested_columns
-from slotwise.forecasting.forest import ForestSettings, forest_predictions, revenue_blocks
+from slotwise.forecasting.forest import forest_predictions
 from slotwise.forecasting.linear import fit_linear_by_week, linear_prediction
 from slotwise.operators.skew import join_lookup
 from slotwise.operators.summaries import WEEK_KEY
@@ -25,7 +26,7 @@ def store_forest_forecast(features: DataFrame, forest: ForestSettings = ForestSe
     latest = F.max("week_start").over(Window.partitionBy("store_id"))
     days = features.select(*day).distinct().withColumn("is_test", F.col("week_start") == latest)
     rows, is_test = materialize(join_lookup(features, days, day), "store-features"), F.col("is_test")
-    blocks = revenue_blocks(rows.where(~is_test), HOLDOUT_FEATURES, ["store_id"])
-    forests = forest_predictions(blocks, rows.where(is_test), HOLDOUT_FEATURES, ["store_id"], forest)
+    totals = bootstrap_totals(rows.where(~is_test), HOLDOUT_FEATURES, ["store_id"], forest)
+    forests = forest_predictions(totals, rows.where(is_test), HOLDOUT_FEATURES, ["store_id"], forest)
     tested = join_lookup(rows.where(is_test), forests, ["store_id", *HOLDOUT_FEATURES])
     return tested.select(*tested_columns(), "week_start", "train_rows", "prediction")

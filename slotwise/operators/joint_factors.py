@@ -17,29 +17,23 @@ from slotwise.sources.scratch import materialize
 
 FITTING_PASSES = 20
 
-# Up to this many weather levels are fetched once. With more, every pass is a Spark aggregate.
-MAX_FETCHED_LEVELS = 10_000
-
 _FLAGS = ((0, 0), (0, 1), (1, 0), (1, 1))
 _HOLIDAY_AXIS, _EVENT_AXIS = 0, 1
 _GRIDS = ("pairs", "actual_rev", "target_rev")
 
 
-def joint_factor_fit(
-    totals: DataFrame, passes: int = FITTING_PASSES, max_fetched_levels: int = MAX_FETCHED_LEVELS
-) -> DataFrame:
+def joint_factor_fit(totals: DataFrame, passes: int = FITTING_PASSES) -> DataFrame:
     """The coefficient of every holiday, weather and event level that occurs in ``condition_totals``."""
     if passes < 1:
         raise ValueError("the fit needs at least one pass")
     weathers = materialize(totals.groupBy("weather").agg(*map(_grid_of, _GRIDS)), "weather-totals")
     pairs, revenue, expected = _add_up(weathers, *_GRIDS)
-    fetched = _fetch_if_few(weathers, max_fetched_levels)
 
     event = np.ones(2)
     for _ in range(passes):
         holiday = _ratio(revenue.sum(_EVENT_AXIS), expected @ event)
         others = np.outer(holiday, event)
-        expected = _weather_corrected_targets(weathers, fetched, others)
+        (expected,) = _add_up(weathers, "target_rev", times=_weather_coefficient(others))
         event = _ratio(revenue.sum(_HOLIDAY_AXIS), holiday @ expected)
 
     flag_levels = {
@@ -52,26 +46,11 @@ def joint_factor_fit(
     return totals.sparkSession.createDataFrame(pa.table(flag_levels)).where("pairs > 0").union(weather_levels)
 
 
-def _weather_corrected_targets(weathers: DataFrame, fetched: np.ndarray | None, others: np.ndarray) -> np.ndarray:
-    """Refit the weather coefficients, and sum the targets times them."""
-    if fetched is None:
-        return _add_up(weathers, "target_rev", times=_weather_coefficient(others))[0]
-    revenue, targets = fetched
-    return (revenue.sum(axis=1) / (targets @ others.ravel()) @ targets).reshape(2, 2)
-
-
 def _weather_coefficient(others: np.ndarray) -> Column:
     corrected = [target * float(other) for target, other in zip(_cells("target_rev"), others.flat)]
     return sum(_cells("actual_rev")) / sum(corrected)
 
 
-def _fetch_if_few(weathers: DataFrame, limit: int) -> np.ndarray | None:
-    if weathers.count() > limit:
-        return None
-    levels = weathers.select("actual_rev", "target_rev").collect()
-    return np.array(sorted(levels), dtype=float).reshape(-1, 2, len(_FLAGS)).swapaxes(0, 1)
-
-
 def _grid_of(measure: str) -> Column:
     """Aggregate: a measure's totals for the four combinations of holiday and event, as an array."""
     combinations = [(F.col("is_holiday") == holiday) & (F.col("has_event") == event) for holiday, event in _FLAGS]

@@ -21,22 +21,22 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week as forecast by one linear model of all earlier weeks."""
-    return Holdout(forecast_features(spark, data_dir)).linear_forecast()
+    return _holdout(spark, data_dir).linear_forecast()
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week as forecast by one random forest of all earlier weeks."""
-    return Holdout(forecast_features(spark, data_dir)).forest_forecast()
+    return _holdout(spark, data_dir).forest_forecast()
 
 
 def segmented_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week as forecast by separate random forests for weekdays and weekends."""
-    return Holdout(forecast_features(spark, data_dir)).segmented_forest_forecast()
+    return _holdout(spark, data_dir).segmented_forest_forecast()
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calendar features drive the random forest's forecasts."""
-    return Holdout(forecast_features(spark, data_dir)).feature_importance()
+    return _holdout(spark, data_dir).feature_importance()
 
 
 def holdout_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,3 +70,8 @@ def trend_season_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_O
     """Next week's hourly revenue from each store's trend, seasons and holiday effect, with 80% intervals."""
     holidays = Inputs(spark, data_dir).holidays
     return trend_season.trend_season_forecast(read_calendar_features(spark, data_dir), holidays, as_of)
+
+
+def _holdout(spark: SparkSession, data_dir: str) -> Holdout:
+    sales = features.parsed_once(read_sales(spark, data_dir))
+    return Holdout(features.forecast_features(sales, Inputs(spark, data_dir).holidays))

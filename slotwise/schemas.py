@@ -77,6 +77,15 @@ BACKTEST_PREDICTIONS = (
 )
 WEEKLY_SCORES = f"store_id bigint, week_start date, week_num string, train_weeks int, test_rows bigint, {_SCORES}"
 OVERALL_SCORES = f"store_id bigint, folds int, {_SCORES}"
+CANDIDATE_PREDICTIONS = (
+    "entry_id bigint, store_id bigint, date date, week_start date, time string, actual bigint, "
+    "train_weeks int, baseline double, boosted double, trend double"
+)
+CANDIDATE_SCORES = (
+    "store_id bigint, week_start date, week_num string, train_weeks int, test_rows bigint, "
+    "baseline_mape double, boosted_mape double, trend_mape double"
+)
+MODEL_RANKING = "store_id bigint, model string, folds int, mape double, gain double, model_rank int"
 FORECAST_REPORT = f"store_id bigint, line_no bigint, {_REPORT_CELLS}"
 HOLDOUT_SCORES = (
     f"store_id bigint, test_week date, test_rows bigint, small_test boolean, {_SCORES}, "

@@ -54,6 +54,9 @@ class Warehouse:
     forecast_report = _Declared(StoredTable, schemas.FORECAST_REPORT)
     holdout_scores = _Declared(StoredTable, schemas.HOLDOUT_SCORES)
     feature_importance = _Declared(StoredTable, schemas.FEATURE_IMPORTANCE)
+    candidate_predictions = _Declared(StoredTable, schemas.CANDIDATE_PREDICTIONS)
+    candidate_scores = _Declared(StoredTable, schemas.CANDIDATE_SCORES)
+    candidate_ranking = _Declared(StoredTable, schemas.MODEL_RANKING)
 
     seasonal_mean_model = _Declared(StoredTable, schemas.SEASONAL_MEAN_MODEL)
     linear_model = _Declared(StoredTable, schemas.LINEAR_MODEL)

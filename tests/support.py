@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,14 +14,13 @@ from pyspark.sql.types import StructType
 
 from slotwise import schemas
 from slotwise.operators.cleaning import clean_sales
-from tests.messy_inputs import COLUMNS
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 

@@ -70,13 +70,12 @@ def test_joint_factor_fit(spark, data_dir):
     assert_same_rows(factors.joint_factor_fit(spark, data_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("max_fetched_levels", [1, 2])
-def test_rain_on_most_holidays_is_not_blamed_on_the_holidays(spark, max_fetched_levels):
+def test_rain_on_most_holidays_is_not_blamed_on_the_holidays(spark):
     ordinary_days = [(0, "sunny", 0, 9, 900, 900), (0, "rain", 0, 1, 50, 100)]
     holidays = [(1, "sunny", 0, 1, 200, 100), (1, "rain", 0, 4, 400, 400)]
     schema = "is_holiday int, weather string, has_event int, pairs long, actual_rev long, target_rev long"
     totals = spark.createDataFrame(ordinary_days + holidays, schema)
-    levels = joint_factor_fit(totals, max_fetched_levels=max_fetched_levels).collect()
+    levels = joint_factor_fit(totals).collect()
     fit = {(row.factor, row.level): row.coefficient for row in levels}
     assert fit["holiday", "yes"] / fit["holiday", "no"] == pytest.approx(2, rel=1e-4)
     assert fit["weather", "rain"] / fit["weather", "sunny"] == pytest.approx(0.5, rel=1e-4)

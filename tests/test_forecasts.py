@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from slotwise.forecasting.backtest import walk_forward_predictions
+from slotwise.forecasting.backtest import candidate_predictions, walk_forward_predictions
 from slotwise.forecasting.boosted import boosted_forecast
 from slotwise.forecasting.features import CALENDAR_FEATURES, HOLDOUT_FEATURES, forecast_features
 from slotwise.forecasting.holdout import Holdout
@@ -19,7 +19,7 @@ from slotwise.sources.inputs import Inputs
 from slotwise.sources.scratch import materialize
 from slotwise.sources.warehouse import Warehouse
 from tests.brute_force import feature_rows, least_squares, seasonal_mean, sql_frame
-from tests.support import assert_same_rows, holidays_of, rows_of, sales_of
+from tests.support import assert_same_rows, frame_of, holidays_of, rows_of, sales_of
 
 MODELS = ["baseline", "lr", "rf"]
 
@@ -218,6 +218,41 @@ def test_boosted_forecast_beats_the_baseline_on_the_held_out_week(spark, folder,
     assert errors["prediction"] < errors["baseline"]
 
 
+def test_the_booster_learns_a_fourfold_holiday_and_weather_of_any_name(spark):
+    days = [date(2026, 1, 5) + timedelta(offset) for offset in range(56)]
+    holidays, hail = days[7::8], days[13:49:6]
+    sales = [
+        (day, f"{hour}:00", 1, hour * (400 if day in holidays else 100) // (2 if day in [*hail, days[49]] else 1))
+        for day in days
+        for hour in range(6, 24)
+    ]
+    notes = [(number, 1, str(day), "hail", None) for number, day in enumerate([*hail, days[49]])]
+    sheet = frame_of(spark, notes, "row_id long, store_id long, date string, weather string, nearby_event string")
+    features = forecast_features(sales_of(spark, sales), holidays_of(spark, *[(str(day), "x") for day in holidays]))
+    totals = boosted_forecast(features, sheet).toPandas().groupby("date")[["baseline", "prediction"]].sum()
+    multiples = totals["prediction"] / totals["baseline"]
+    assert (multiples[holidays[-1]], multiples[days[49]]) == pytest.approx((4, 0.5), rel=0.1)
+
+
+def test_candidate_backtest_covers_the_baselines_rows_and_stores_the_gains(spark, data_dir, season_dir, warehouse):
+    result = by_entry(backtests.candidate_model_backtest(spark, data_dir, warehouse.path))
+    baseline = sql_frame(data_dir, SEASONAL_MEAN_BACKTEST_SQL).set_index("entry_id").sort_index()
+    shared = ["store_id", "date", "week_start", "time", "actual", "train_weeks"]
+    pd.testing.assert_frame_equal(result[shared], baseline[shared], check_dtype=False)
+    assert_close(result["baseline"], baseline["prediction"])
+    predictions = result[["baseline", "boosted_pred", "trend_pred"]]
+    assert np.isfinite(predictions).all(axis=None)
+
+    weekly = percentage_errors(result["actual"], predictions).groupby([result["store_id"], result["week_start"]]).mean()
+    overall = weekly.round(1).groupby("store_id").mean()
+    gains = warehouse.candidate_ranking.read().toPandas().pivot(index="store_id", columns="model", values="gain")
+    assert warehouse.candidate_scores.read().count() == len(weekly)
+    assert_close(gains["trend"], overall["baseline"] - overall["trend_pred"], tolerance=0.11)
+    if data_dir == season_dir:
+        errors = predictions.sub(result["actual"], axis=0).abs().mean()
+        assert max(errors["boosted_pred"], errors["trend_pred"]) < errors["baseline"]
+
+
 def test_trend_season_forecast_on_a_held_out_week(spark, season_dir):
     as_of, rows = date(2026, 1, 18), feature_rows(season_dir)
     forecast = forecasts.trend_season_forecast(spark, season_dir, as_of).toPandas()
@@ -243,6 +278,7 @@ FORECASTERS = {
     "segmented_forest": lambda features, _: Holdout(features).segmented_forest_forecast(),
     "store_forest": lambda features, _: store_forest_forecast(features),
     "boosted": boosted_forecast,
+    "candidates": candidate_predictions,
 }
 
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 
-from slotwise.forecasting.features import CALENDAR_FEATURES
-from slotwise.forecasting.forest import feature_importances, forest_predictions, revenue_blocks
+from slotwise.forecasting.bootstrap import ForestSettings, bootstrap_totals, summed_draws
+from slotwise.forecasting.features import CALENDAR_FEATURES, revenue_totals
+from slotwise.forecasting.forest import feature_importances, forest_predictions
 from slotwise.forecasting.linear import fit_linear, solve_least_squares
 from slotwise.forecasting.trees import Samples, predict, removed_error
 from slotwise.queries.backtests import read_calendar_features
@@ -57,17 +58,32 @@ def rows(spark, small_dir):
 
 def test_linear_fit_agrees_with_mllib(rows):
     theirs = LinearRegression(labelCol="revenue", solver="normal").fit(rows)
-    ours = fit_linear(revenue_blocks(rows, FEATURES), FEATURES).first().coefficients
+    ours = fit_linear(revenue_totals(rows, *FEATURES), FEATURES).first().coefficients
     assert ours == pytest.approx([theirs.intercept, *theirs.coefficients])
 
 
 def test_forest_agrees_with_mllib(rows):
     theirs = RandomForestRegressor(labelCol="revenue", numTrees=100, maxDepth=30, featureSubsetStrategy="all", seed=42)
     theirs = theirs.setPredictionCol("theirs").fit(rows)
-    blocks = revenue_blocks(rows, FEATURES)
-    ours = forest_predictions(blocks, rows, FEATURES)
+    totals = bootstrap_totals(rows, FEATURES)
+    ours = forest_predictions(totals, rows, FEATURES)
     both = theirs.transform(rows).join(ours, FEATURES).select("prediction", "theirs").toPandas()
     assert (both["prediction"] / both["theirs"] - 1).abs().mean() < 0.03
-    importances = {row.feature: row.importance for row in feature_importances(blocks, FEATURES).collect()}
+    importances = {row.feature: row.importance for row in feature_importances(totals, FEATURES).collect()}
     for name in ("hour", "is_holiday"):
         assert importances[name] == pytest.approx(theirs.featureImportances[FEATURES.index(name)], abs=0.03)
+
+
+def test_rows_with_equal_features_are_drawn_independently_however_they_are_grouped(spark):
+    rows = spark.range(5000, numPartitions=4).selectExpr("id AS entry_id", "id", "12 AS hour", "id % 2 AS revenue")
+
+    def draws(*keys):
+        totals = bootstrap_totals(rows, ["hour"], keys, ForestSettings(trees=402, seed=7)).toArrow()
+        return summed_draws(totals, np.arange(len(totals)), len(totals), range(402), 7)
+
+    (together,), singly = draws(), draws("id")
+    assert (singly.sum(axis=0) == together).all()
+    times = singly[:, :, 0]
+    assert len(np.unique(times, axis=0)) == 5000
+    assert np.bincount(times.ravel())[:4] / times.size == pytest.approx(np.exp(-1) / [1, 1, 2, 6], abs=0.002)
+    assert together[:, 0].var() == pytest.approx(5000, rel=0.25)
