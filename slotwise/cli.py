@@ -11,25 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.plans.importing import import_csv_sheets
 from slotwise.plans.refresh import current_targets
-from slotwise.queries import backtests, factors, forecasts, loading, quality, refresh, reports, summaries, targets
+from slotwise.queries import (
+    backtests,
+    dashboard,
+    factors,
+    forecasts,
+    loading,
+    quality,
+    refresh,
+    reports,
+    summaries,
+    targets,
+)
+from slotwise.queries.defaults import day_of_run
 from slotwise.session import create_session
 from slotwise.sources.inputs import Inputs
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.notices import start_target_notices
+from slotwise.streaming.refresh import start_refresh
 from slotwise.streaming.runner import arriving_entries, arriving_sheet_files
 from slotwise.streaming.sales import start_sales_load
 from slotwise.streaming.sheet_files import start_file_load
 from slotwise.streaming.summaries import start_daily_summary, start_weekly_summary
 from slotwise.streaming.targets import start_target_upsert
 
-STREAMS = ("sales", "daily_summary", "weekly_summary", "targets", "target_notices", "sheet_files")
+STREAMS = ("refresh", "sales", "daily_summary", "weekly_summary", "targets", "target_notices", "sheet_files")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (refresh, loading, quality, targets, summaries, reports, factors, backtests, forecasts)
+        for module in (refresh, dashboard, loading, quality, targets, summaries, reports, factors, backtests, forecasts)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith(("_", "read_"))
@@ -82,11 +95,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
     if name == "out_dir":
         command.add_argument(flag, required=True, help="the folder that holds the stored tables")
     elif name == "as_of":
-        command.add_argument(flag, type=parse, default=date.today(), help="the day of the run; default: today")
+        command.add_argument(flag, type=parse, default=day_of_run(), help="the day of the run; default: %(default)s")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif get_origin(annotation) is Sequence:
-        command.add_argument(flag, type=parse, nargs="+", required=True)
+        command.add_argument(flag, type=parse, nargs="+", default=default)
     else:
         command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
@@ -114,6 +127,7 @@ def _run_stream(
     sheet = Inputs(spark, data_dir).stored_targets if data_dir else None
     rows = (arriving_sheet_files if table == "sheet_files" else arriving_entries)(spark, landing_dir)
     starters = {
+        "refresh": lambda: start_refresh(rows, sheet, warehouse, as_of, every),
         "sales": lambda: start_sales_load(rows, warehouse, every),
         "daily_summary": lambda: start_daily_summary(rows, current_targets(sheet, warehouse), warehouse, every),
         "weekly_summary": lambda: start_weekly_summary(rows, warehouse, every),

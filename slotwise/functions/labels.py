@@ -14,6 +14,12 @@ HOLIDAY_MARK = " ★"
 NO_VALUE = "—"
 UP, DOWN = "↑", "↓"
 
+# The captions of the dashboard's cards: daily average, days, target and peak slot.
+CUPS_PER_DAY_CAPTION = "均 %s 杯/日"
+DAYS_CAPTION = "%s 天"
+TARGET_CAPTION = "目標 %s"
+PEAK_CAPTION = "高峰時段：%s（%s 杯\u3000%s）"
+
 
 def sheet_date(day: Column) -> Column:
     """``2025/12/01``."""

@@ -120,6 +120,12 @@ def clean_sales(entries: DataFrame, truncate: bool = True) -> DataFrame:
     return typed_entries(entries, truncate).where(F.col("date").isNotNull()).drop("date_cell")
 
 
+def entry_date() -> Column:
+    """The day on which a sales row was typed. A job that needs it fails on a row that does not say."""
+    message = "this job needs entered_at on every hourly row; a CSV export without that column leaves it empty"
+    return F.coalesce(F.col("entered_at").cast("date"), F.raise_error(message))
+
+
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """The hourly rows that ``clean_sales`` leaves out, with every cell as typed and a ``reason``."""
     cell = F.col("date")
@@ -140,10 +146,13 @@ def revenue_at_stake(rejected: DataFrame) -> DataFrame:
     )
 
 
-def clean_targets(sheet: DataFrame) -> DataFrame:
-    """The typed target sheet. Blank targets are 0."""
+def clean_targets(sheet: DataFrame, keep_blanks: bool = False) -> DataFrame:
+    """The typed target sheet. Blank targets are 0, or null with ``keep_blanks``."""
     measures = ("target_cups", "target_rev")
     require_columns(sheet, ("row_id", "store_id", "date", "week_num", "time", *measures), "target sheet")
+    amounts = amount_columns(*measures)
+    if keep_blanks:
+        amounts = [F.when(~cells.is_blank(F.col(name)), typed).alias(name) for name, typed in zip(measures, amounts)]
     return dated_rows(sheet).select(
         "row_id",
         "store_id",
@@ -151,7 +160,7 @@ def clean_targets(sheet: DataFrame) -> DataFrame:
         "week_start",
         *label_columns("week_num"),
         slot_column(),
-        *amount_columns(*measures),
+        *amounts,
     )
 
 
@@ -172,10 +181,10 @@ def clean_daily_summaries(sheet: DataFrame) -> DataFrame:
 
 
 def clean_weekly_summaries(sheet: DataFrame) -> DataFrame:
-    """A typed weekly summary sheet. Blank measures are 0; other columns pass through."""
+    """The typed rows of a weekly summary sheet that have a label. Blank measures are 0; other columns pass through."""
     typed = ("week_num", "actual_cups", "actual_rev", "avg_cups_per_hour", "peak_hour")
     require_columns(sheet, typed, "weekly sheet")
-    return sheet.select(
+    return sheet.where(~cells.is_blank(F.col("week_num"))).select(
         *[name for name in sheet.columns if name not in typed],
         *label_columns("week_num"),
         *amount_columns("actual_cups", "actual_rev"),

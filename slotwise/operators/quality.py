@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import cells
 from slotwise.functions.calendar import STANDARD_SLOTS, week_label, week_start
-from slotwise.operators.cleaning import dated_rows, has_bad_date, standard_entries, typed_entries
+from slotwise.operators.cleaning import dated_rows, entry_date, has_bad_date, standard_entries, typed_entries
 from slotwise.operators.slot_grid import slot_cells, sum_by_slot
 from slotwise.operators.targets import DAY_KEY, SLOT_KEY
 
@@ -140,7 +140,7 @@ def coerced_cells(entries: DataFrame) -> DataFrame:
 
 def late_entry_impact(sales: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """The store-days that rows typed late changed afterwards, and by how much."""
-    delay = F.datediff(F.col("entered_at").cast("date"), "date")
+    delay = F.datediff(entry_date(), "date")
     is_late = delay >= late_after_days
     days = sales.groupBy(*DAY_KEY).agg(
         F.count_if(is_late).alias("late_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.calendar import STANDARD_SLOTS, next_week, week_label, week_start
 from slotwise.functions.rounding import rounded_mean
+from slotwise.operators.cleaning import entry_date
 from slotwise.operators.merge import upsert
 
 # How many days back a target looks, and how old a store's last sale may be for it to be planned ahead.
@@ -21,7 +22,8 @@ MAX_AGE_DAYS = 14
 STORE = ("store_id",)
 DAY_KEY = ["store_id", "date"]
 SLOT_KEY = ["store_id", "date", "time"]
-TARGET_COLUMNS = ["store_id", "date", "week_start", "week_num", "time", "target_cups", "target_rev"]
+TARGET_MEASURES = ("target_cups", "target_rev")
+TARGET_COLUMNS = ["store_id", "date", "week_start", "week_num", "time", *TARGET_MEASURES]
 
 
 def slot_totals(sales: DataFrame, *extra: Column, keys: Sequence[str] = STORE) -> DataFrame:
@@ -211,7 +213,7 @@ def target_table_profile(targets: DataFrame) -> DataFrame:
 
 def point_in_time_targets(sales: DataFrame, as_of: date) -> DataFrame:
     """Each revenue target as it was known when its week began, and how far late rows have moved it."""
-    by_arrival = sales.withColumn("entered_week", week_start(F.col("entered_at").cast("date")))
+    by_arrival = sales.withColumn("entered_week", week_start(entry_date()))
     was_known = F.col("entered_week") < week_start(F.col("date"))
     known_rows = past_total("entries", was_known)
     history = slot_history(

@@ -1,23 +1,15 @@
 """Keep targets current from run to run, recomputing only the store-dates that new rows affect."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.calendar import next_week
+from slotwise.functions.calendar import next_week, week_start
 from slotwise.operators.skew import join_lookup
-from slotwise.operators.targets import (
-    DAY_KEY,
-    LOOKBACK_DAYS,
-    SLOT_KEY,
-    TARGET_COLUMNS,
-    due_targets,
-    merge_targets,
-    slot_history,
-    slot_totals,
-)
+from slotwise.operators.targets import DAY_KEY, LOOKBACK_DAYS, SLOT_KEY, TARGET_COLUMNS, slot_targets
+from slotwise.sources.stored_table import WeeklyTable
 from slotwise.sources.warehouse import Warehouse
 
 # A row changes the targets that look back at it, and may make its own date a target date.
@@ -25,6 +17,20 @@ _AFFECTED_DAYS = (0, *LOOKBACK_DAYS)
 _NEEDED_DAYS = sorted({affected - lag for affected in _AFFECTED_DAYS for lag in _AFFECTED_DAYS})
 
 
+def catch_up(sales: DataFrame, warehouse: Warehouse, run_days: Sequence[date]) -> None:
+    """Make the runs of the given days in order: each takes the rows entered by its day, the last all the rest.
+
+    A run is never made again with a day that the table has moved past. Rows without ``entered_at`` wait
+    for the last run, which is made every time, since it changes nothing unless there are new rows.
+    """
+    done = warehouse.run_days.read().agg(F.max("as_of")).first()[0] or date.min
+    *earlier_days, last_day = sorted(run_days)
+    runs = [(day, sales.where(F.col("entered_at").cast("date") <= day)) for day in earlier_days if day > done]
+    for day, rows in [*runs, (max(last_day, done), sales)]:
+        run = refresh_increment(rows, warehouse, day)
+        warehouse.run_days.append(warehouse.spark.range(1, numPartitions=1).select(F.lit(day).alias("as_of")), run)
+
+
 def refresh_increment(sales: DataFrame, warehouse: Warehouse, as_of: date) -> int:
     """Add a delivery of sales to the stored history and upsert the targets it affects. Returns the run number.
 
@@ -32,9 +38,7 @@ def refresh_increment(sales: DataFrame, warehouse: Warehouse, as_of: date) -> in
     stored but did not get to apply are picked up by the next one.
     """
     history, targets = warehouse.sales_history, warehouse.targets
-    run = max(history.last_batch(), 0) + 1
-    known = history.read().where(F.col("entry_id") >= sales.agg(F.min("entry_id")).scalar())
-    history.append(sales.join(known, "entry_id", "left_anti"), run)
+    run = history.append_unseen(sales, "entry_id")
 
     # A later as_of moves next week, so the weeks that it looks back at count as changed in every run.
     pending = targets.last_batch() + 1
@@ -42,39 +46,27 @@ def refresh_increment(sales: DataFrame, warehouse: Warehouse, as_of: date) -> in
     changed = history.read(from_batch=pending).union(history.read(recent_weeks))
     changed_weeks = history.weeks(from_batch=pending) | recent_weeks
 
-    new, weeks = affected_targets(changed, changed_weeks, lambda needed: slot_totals(history.read(needed)), as_of)
-    targets.replace_weeks(weeks, _upsert_changes(targets.read(weeks), new, run), run)
-    return run
-
-
-def affected_targets(
-    changed: DataFrame,
-    changed_weeks: Collection[date],
-    read_totals: Callable[[set[date]], DataFrame],
-    as_of: date,
-) -> tuple[DataFrame, set[date]]:
-    """The current targets of the store-dates that ``changed`` rows affect, and the weeks they can lie in.
-
-    ``read_totals`` returns the ``slot_totals`` of the given weeks, the changed rows included.
-    """
     days = changed.select(*DAY_KEY).distinct()
-    totals = read_totals(_shift_weeks(changed_weeks, _NEEDED_DAYS))
-    totals = join_lookup(totals, _shift_days(days, _NEEDED_DAYS), DAY_KEY, "left_semi")
-    targets = due_targets(slot_history(totals), as_of).join(_shift_days(days, _AFFECTED_DAYS), DAY_KEY, "left_semi")
-    return targets.select(*TARGET_COLUMNS), _shift_weeks(changed_weeks, _AFFECTED_DAYS)
+    stored = targets.read(affected_days(days, changed_weeks)[1])
+    figures = [*SLOT_KEY, "target_cups", "target_rev"]
+    changes = affected_targets(days, changed_weeks, history, as_of).join(stored, figures, "left_anti")
+    targets.revise(changes.withColumn("changed_in_run", F.lit(run)), run)
+    return run
 
 
-def _shift_days(days: DataFrame, offsets: Iterable[int]) -> DataFrame:
-    shifted = F.explode(F.array(*[F.col("date") + offset for offset in offsets]))
-    return days.select("store_id", shifted.alias("date")).distinct()
+def affected_days(days: DataFrame, weeks: Collection[date]) -> tuple[DataFrame, set[date]]:
+    """The store-dates whose targets depend on sales of the given ones, and the weeks they can lie in."""
+    return _shifted(days, weeks, _AFFECTED_DAYS)
 
 
-def _shift_weeks(weeks: Collection[date], offsets: Iterable[int]) -> set[date]:
-    return {week + timedelta(offset) for offset in offsets for week in weeks}
+def affected_targets(days: DataFrame, weeks: Collection[date], sales: WeeklyTable, as_of: date) -> DataFrame:
+    """The current targets of the ``affected_days``, from only those stored sales that they depend on."""
+    needed_days, needed_weeks = _shifted(days, weeks, _NEEDED_DAYS)
+    targets = slot_targets(join_lookup(sales.read(needed_weeks), needed_days, DAY_KEY, "left_semi"), as_of)
+    return targets.join(affected_days(days, weeks)[0], DAY_KEY, "left_semi").select(*TARGET_COLUMNS)
 
 
-def _upsert_changes(stored: DataFrame, new: DataFrame, run: int) -> DataFrame:
-    """Upsert targets, stamping with this run only those that are new or differ from the stored ones."""
-    figures = [*SLOT_KEY, "target_cups", "target_rev"]
-    changes = new.join(stored, figures, "left_anti").withColumn("changed_in_run", F.lit(run))
-    return merge_targets(stored, changes)
+def _shifted(days: DataFrame, weeks: Collection[date], offsets: Iterable[int]) -> tuple[DataFrame, set[date]]:
+    shifted = F.explode(F.array(*[F.col("date") + offset for offset in offsets]))
+    days = days.select("store_id", shifted.alias("date")).distinct().withColumn("week_start", week_start(F.col("date")))
+    return days, {week + timedelta(offset) for offset in offsets for week in weeks}

@@ -11,7 +11,7 @@ from slotwise.operators.cleaning import clean_targets
 from slotwise.operators.merge import overlay
 from slotwise.operators.quality import MIN_HISTORY_DAYS
 from slotwise.operators.summaries import daily_summary, weekly_summary
-from slotwise.operators.targets import DAY_KEY, dense_dates, dense_targets, merge_targets, slot_targets
+from slotwise.operators.targets import DAY_KEY, TARGET_MEASURES, dense_dates, dense_targets, merge_targets, slot_targets
 from slotwise.plans.forecasts import publish_forecast_report, run_backtest
 from slotwise.plans.loading import load_sales, require_sales
 from slotwise.plans.steps import Step, record, run_together, step
@@ -65,6 +65,12 @@ def current_targets(target_sheet: DataFrame | None, warehouse: Warehouse) -> Dat
     return clean_targets(target_sheet)
 
 
+def import_target_sheet(target_sheet: DataFrame, warehouse: Warehouse) -> None:
+    """Start the target table from the sheet, with its blank cells as missing targets, unless the table exists."""
+    if not warehouse.targets.exists():
+        warehouse.targets.replace(clean_targets(target_sheet, keep_blanks=True))
+
+
 def refresh_targets(sales: DataFrame, target_sheet: DataFrame | None, warehouse: Warehouse, as_of: date) -> None:
     """Recompute the hourly targets and upsert them. No stored key is ever deleted."""
     warehouse.targets.replace(merge_targets(current_targets(target_sheet, warehouse), slot_targets(sales, as_of)))
@@ -81,14 +87,15 @@ def refresh_dense_targets(sales: DataFrame, target_sheet: DataFrame | None, ware
 
 
 def refresh_summaries(sales: DataFrame, targets: DataFrame, warehouse: Warehouse) -> list[Step]:
-    """Rebuild both summaries from sales and the given targets, which may be empty."""
-    require_sales(sales)
+    """Rebuild both summaries from sales and the given targets, which may be empty. Each is typed only once."""
     steps: list[Step] = []
-
-    def count_inputs() -> None:
-        record(steps, Step("read inputs", "ok", {"sales": sales.count(), "targets": targets.count()}))
-
-    run_together(warehouse.spark, count_inputs, *_summary_steps(steps, sales, targets, warehouse))
+    sales = sales.drop("order_counts", "entered_at")
+    days = targets.groupBy(*DAY_KEY).agg(F.count("*").alias("slots"), *[F.sum(n).alias(n) for n in TARGET_MEASURES])
+    with materialized(sales, "typed-sales") as sales, materialized(days, "day-targets") as days:
+        require_sales(sales)
+        counts = {"sales": sales.count(), "targets": days.agg(F.sum("slots")).first()[0] or 0}
+        record(steps, Step("read inputs", "ok", counts))
+        run_together(warehouse.spark, *_summary_steps(steps, sales, days, warehouse))
     return steps
 
 

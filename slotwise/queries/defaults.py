@@ -1,12 +1,28 @@
-"""Default dates of the entry points. Nothing here reads the clock, so a run can be repeated exactly."""
+"""The dates that entry points use when they are given none.
 
-from datetime import date
+A scheduler can fix them for all the jobs of a run through environment variables, which hold ISO dates
+separated by spaces. Otherwise they follow from today.
+"""
 
-# The Sunday on which the season's sheets were collected.
-AS_OF = date(2026, 1, 25)
+import os
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-# The Sundays on which targets were refreshed during the season.
-RUN_DAYS = (date(2026, 1, 11), AS_OF)
 
-# The two weeks around New Year.
-EXTRACT_WEEKS = (date(2025, 12, 22), date(2025, 12, 29))
+def day_of_run(as_of: date | None = None) -> date:
+    """The given day, else ``SLOTWISE_AS_OF``, else today."""
+    return as_of or max(_dates_in("SLOTWISE_AS_OF"), default=date.today())
+
+
+def days_to_catch_up(run_days: Sequence[date]) -> list[date]:
+    """In order: the given days, else ``SLOTWISE_RUN_DAYS``, else just the day of the run."""
+    return sorted(run_days or _dates_in("SLOTWISE_RUN_DAYS") or [day_of_run()])
+
+
+def weeks_to_extract(weeks: Sequence[date]) -> Sequence[date]:
+    """The given Mondays, else ``SLOTWISE_EXTRACT_WEEKS``, else that of the week before the run."""
+    return weeks or _dates_in("SLOTWISE_EXTRACT_WEEKS") or [day_of_run() - timedelta(day_of_run().weekday() + 7)]
+
+
+def _dates_in(variable: str) -> list[date]:
+    return [date.fromisoformat(day) for day in os.environ.get(variable, "").split()]

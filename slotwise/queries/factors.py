@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators import factors, joint_factors
-from slotwise.queries.defaults import AS_OF
+from slotwise.queries.defaults import day_of_run
 from slotwise.queries.loading import read_sales
 from slotwise.sources.inputs import Inputs
 
@@ -26,9 +26,9 @@ def joint_factor_fit(spark: SparkSession, data_dir: str, passes: int = joint_fac
     return joint_factors.joint_factor_fit(factors.condition_totals(*_sales_and_conditions(spark, data_dir)), passes)
 
 
-def adjusted_targets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def adjusted_targets(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Next week's hourly revenue targets, corrected for holidays and forecast weather."""
-    return factors.adjusted_targets(*_sales_and_conditions(spark, data_dir), as_of)
+    return factors.adjusted_targets(*_sales_and_conditions(spark, data_dir), day_of_run(as_of))
 
 
 def adjusted_target_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

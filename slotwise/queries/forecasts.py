@@ -8,7 +8,7 @@ from slotwise.forecasting import boosted, features, store_models, trend_season
 from slotwise.forecasting.holdout import Holdout
 from slotwise.plans import forecasts
 from slotwise.queries.backtests import read_calendar_features
-from slotwise.queries.defaults import AS_OF
+from slotwise.queries.defaults import day_of_run
 from slotwise.queries.loading import read_sales
 from slotwise.sources.inputs import Inputs
 from slotwise.sources.warehouse import Warehouse
@@ -57,19 +57,19 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_week_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Train and store all three models, then forecast every hour of next week with the stored ones."""
     warehouse, holidays = Warehouse(spark, out_dir), Inputs(spark, data_dir).holidays
     forecasts.train_models(read_sales(spark, data_dir), holidays, warehouse)
-    forecasts.publish_next_week_forecast(holidays, warehouse, as_of)
+    forecasts.publish_next_week_forecast(holidays, warehouse, day_of_run(as_of))
     return warehouse.next_week_forecast.read()
 
 
-def trend_season_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def trend_season_forecast(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Next week's hourly revenue from each store's trend, seasons and holiday effect, with 80% intervals."""
-    holidays = Inputs(spark, data_dir).holidays
-    return trend_season.trend_season_forecast(read_calendar_features(spark, data_dir), holidays, as_of)
+    rows, holidays = read_calendar_features(spark, data_dir), Inputs(spark, data_dir).holidays
+    return trend_season.trend_season_forecast(rows, holidays, day_of_run(as_of))
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> Holdout:

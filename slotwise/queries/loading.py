@@ -41,6 +41,11 @@ def clean_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_holiday_name(cleaning.clean_daily_summaries(inputs.daily_archive), inputs.holidays)
 
 
+def clean_weekly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived weekly summary sheets, typed. Blank or unreadable measures become 0."""
+    return cleaning.clean_weekly_summaries(Inputs(spark, data_dir).weekly_archive)
+
+
 def ingest_sheet_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the franchise stores' CSV files, each by its own header, into one typed sales table."""
     warehouse = Warehouse(spark, out_dir)

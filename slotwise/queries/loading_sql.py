@@ -33,3 +33,9 @@ SELECT row_id, store_id, day AS date, {monday("day")} AS week_start,
        {number_of("achieved_pct")} AS achieved_pct, {holiday_name("sheet.day")} AS holiday
 FROM (SELECT *, {date_of("date")} AS day FROM daily_archive) sheet WHERE day IS NOT NULL
 """
+
+CLEAN_WEEKLY_SUMMARIES_SQL = f"""
+SELECT row_id, store_id, week_num, {amount_of("actual_cups")} AS actual_cups, {amount_of("actual_rev")} AS actual_rev,
+       coalesce({number_of("avg_cups_per_hour")}, 0) AS avg_cups_per_hour, coalesce(peak_hour, '') AS peak_hour
+FROM weekly_archive WHERE {stripped("week_num")} <> ''
+"""

@@ -1,31 +1,49 @@
-"""What the refresh and export jobs leave behind, stated in DuckDB SQL for the default dates."""
+"""What the refresh and export jobs leave behind, stated in DuckDB SQL for runs on 2026-01-11 and 2026-01-25."""
 
-from slotwise.queries.expressions_sql import SLOTS_SQL, monday, week_label, whole
+from slotwise.queries.expressions_sql import SLOTS_SQL, monday, stripped, week_label, whole
 from slotwise.queries.loading_sql import CLEAN_SALES_SQL, CLEAN_TARGETS_SQL, SALES_SQL
 from slotwise.queries.summaries_sql import DAILY_SUMMARY_SQL, WEEKLY_SUMMARY_SQL, daily_summary_against
 from slotwise.queries.targets_sql import SLOT_TARGETS_SQL
 
-MERGED_TARGETS_SQL = f"""
-WITH computed AS ({SLOT_TARGETS_SQL})
-SELECT * FROM computed UNION ALL
-SELECT * EXCLUDE (row_id) FROM ({CLEAN_TARGETS_SQL}) ANTI JOIN computed USING (store_id, date, time)
-QUALIFY row_id = max(row_id) OVER (PARTITION BY store_id, date, time)
-"""
+
+def _upserted_into(stored: str) -> str:
+    return f"""
+    WITH computed AS ({SLOT_TARGETS_SQL})
+    SELECT * FROM computed UNION ALL
+    SELECT * EXCLUDE (row_id) FROM ({stored}) ANTI JOIN computed USING (store_id, date, time)
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY store_id, date, time)
+    """
+
+
+def _grid_over(stored: str) -> str:
+    return f"""
+    WITH sales AS ({SALES_SQL}),
+    days AS (
+        SELECT store_id, min(date) + 7 + unnest(range(max(date) - min(date)))::INT AS date FROM sales GROUP BY store_id
+    ),
+    grid AS (SELECT *, unnest((SELECT list(time) FROM ({SLOTS_SQL}))) AS time FROM days)
+    SELECT 0 AS row_id, g.store_id, g.date, {monday("g.date")} AS week_start, {week_label("g.date")} AS week_num,
+           g.time, {whole("avg(cups)")} AS target_cups, {whole("avg(revenue)")} AS target_rev
+    FROM grid g LEFT JOIN sales s ON s.store_id = g.store_id AND s.time = g.time AND g.date - s.date IN (7, 14)
+    GROUP BY g.store_id, g.date, g.time
+    UNION ALL SELECT * FROM ({stored}) ANTI JOIN days USING (store_id, date)
+    """
+
+
+def _sheet_of(targets: str) -> str:
+    return f"""
+    SELECT store_id, row_number() OVER (PARTITION BY store_id ORDER BY t.date, time) AS line_no,
+           strftime(t.date, '%Y/%m/%d') AS date, week_num, time, coalesce(target_cups::VARCHAR, '') AS target_cups,
+           coalesce(target_rev::VARCHAR, '') AS target_rev
+    FROM ({targets}) t
+    """
+
+
+MERGED_TARGETS_SQL = _upserted_into(CLEAN_TARGETS_SQL)
 
 REFRESHED_DAILY_SUMMARY_SQL = daily_summary_against(MERGED_TARGETS_SQL)
 
-DENSE_TARGET_TABLE_SQL = f"""
-WITH sales AS ({SALES_SQL}),
-days AS (
-    SELECT store_id, min(date) + 7 + unnest(range(max(date) - min(date)))::INT AS date FROM sales GROUP BY store_id
-),
-grid AS (SELECT *, unnest((SELECT list(time) FROM ({SLOTS_SQL}))) AS time FROM days)
-SELECT g.store_id, g.date, {monday("g.date")} AS week_start, {week_label("g.date")} AS week_num, g.time,
-       {whole("avg(cups)")} AS target_cups, {whole("avg(revenue)")} AS target_rev
-FROM grid g LEFT JOIN sales s ON s.store_id = g.store_id AND s.time = g.time AND g.date - s.date IN (7, 14)
-GROUP BY g.store_id, g.date, g.time
-UNION ALL SELECT * EXCLUDE (row_id) FROM ({CLEAN_TARGETS_SQL}) ANTI JOIN days USING (store_id, date)
-"""
+DENSE_TARGET_TABLE_SQL = f"SELECT * EXCLUDE (row_id) FROM ({_grid_over(CLEAN_TARGETS_SQL)})"
 
 STACKED_SUMMARIES_SQL = f"""
 SELECT store_id, 'day' AS grain, date AS period_start, week_num, target_cups, target_rev, actual_cups, actual_rev,
@@ -71,11 +89,16 @@ SELECT store_id, (row_number() OVER (PARTITION BY store_id ORDER BY week_start))
 FROM ({WEEKLY_SUMMARY_SQL})
 """
 
-TARGET_SHEET_SQL = f"""
-SELECT store_id, (row_number() OVER (PARTITION BY store_id ORDER BY t.date, time))::INT AS line_no,
-       strftime(t.date, '%Y/%m/%d') AS date, week_num, time, target_cups::VARCHAR AS target_cups,
-       target_rev::VARCHAR AS target_rev
-FROM ({SLOT_TARGETS_SQL}) t
+TARGET_SHEET_SQL = _sheet_of(MERGED_TARGETS_SQL)
+
+_TARGETS_WITH_BLANKS = f"""
+SELECT typed.* REPLACE (
+    CASE WHEN {stripped("sheet.target_cups")} <> '' THEN typed.target_cups END AS target_cups,
+    CASE WHEN {stripped("sheet.target_rev")} <> '' THEN typed.target_rev END AS target_rev
+)
+FROM ({CLEAN_TARGETS_SQL}) typed JOIN stored_targets sheet USING (row_id)
 """
 
+WRITTEN_BACK_TARGET_SHEET_SQL = _sheet_of(_upserted_into(_grid_over(_TARGETS_WITH_BLANKS)))
+
 SALES_EXTRACT_SQL = f"SELECT * FROM ({CLEAN_SALES_SQL}) WHERE date BETWEEN '2025-12-22' AND '2026-01-04'"

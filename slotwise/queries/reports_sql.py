@@ -19,7 +19,8 @@ from slotwise.queries.loading_sql import CLEAN_SUMMARIES_SQL, SALES_SQL
 from slotwise.queries.summaries_sql import DAILY_SUMMARY_SQL
 
 
-def _weeks_of(days: str) -> str:
+def weeks_of(days: str) -> str:
+    """The weekly overview of the daily summary that a statement selects."""
     return f"""
     SELECT *, {attainment("total_rev", "total_target")} AS achieved_pct,
            floor(total_cups / days)::BIGINT AS cups_per_day, floor(total_rev / days)::BIGINT AS rev_per_day,
@@ -34,24 +35,24 @@ def _weeks_of(days: str) -> str:
     """
 
 
-_PCT_LABEL = f"coalesce(printf('%.1f%%', {tenth('achieved_pct')}), '—')"
+PCT_LABEL = f"coalesce(printf('%.1f%%', {tenth('achieved_pct')}), '—')"
+WEEK_TITLE = "week_num || '\N{IDEOGRAPHIC SPACE}' || strftime(first_date, '%m/%d ～ ') || strftime(last_date, '%m/%d')"
+CHANGE_LABEL = f"""coalesce(printf(
+    '%s $%,d vs %s', CASE WHEN rev_change < 0 THEN '↓' ELSE '↑' END, abs(rev_change), {week_label("prev_week_start")}
+), '')"""
 
-WEEK_REPORT_SQL = _weeks_of(DAILY_SUMMARY_SQL)
+WEEK_REPORT_SQL = weeks_of(DAILY_SUMMARY_SQL)
 
 WEEK_KPI_CARDS_SQL = f"""
-SELECT store_id, week_start,
-       week_num || '\N{IDEOGRAPHIC SPACE}' || strftime(first_date, '%m/%d ～ ') || strftime(last_date, '%m/%d')
-           AS title,
+SELECT store_id, week_start, {WEEK_TITLE} AS title,
        printf('$%,d', total_rev) AS rev_label, printf('%,d', total_cups) AS cups_label,
-       printf('$%,d', rev_per_day) AS rev_per_day_label, {_PCT_LABEL} AS pct_label,
-       coalesce(printf('%s $%,d vs %s', CASE WHEN rev_change < 0 THEN '↓' ELSE '↑' END, abs(rev_change),
-                       {week_label("prev_week_start")}), '') AS change_label
-FROM ({_weeks_of(CLEAN_SUMMARIES_SQL)})
+       printf('$%,d', rev_per_day) AS rev_per_day_label, {PCT_LABEL} AS pct_label, {CHANGE_LABEL} AS change_label
+FROM ({weeks_of(CLEAN_SUMMARIES_SQL)})
 """
 
 WEEK_DAY_REPORT_SQL = f"""
 SELECT row_id, store_id, date, week_start, {day_label("d.date")} AS day_label, actual_rev,
-       nullif(target_rev, 0) AS target_rev, achieved_pct, {band("achieved_pct")} AS band, {_PCT_LABEL} AS pct_label
+       nullif(target_rev, 0) AS target_rev, achieved_pct, {band("achieved_pct")} AS band, {PCT_LABEL} AS pct_label
 FROM ({CLEAN_SUMMARIES_SQL}) d
 """
 

@@ -6,51 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.functions.calendar import next_week
 from slotwise.operators import planning, targets
-from slotwise.queries.defaults import AS_OF
+from slotwise.queries.defaults import day_of_run
 from slotwise.queries.loading import clean_targets, read_sales
 
 
-def slot_targets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def slot_targets(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every store's hourly targets for past dates and next week: the mean of one and two weeks earlier."""
-    return targets.slot_targets(read_sales(spark, data_dir), as_of)
+    return targets.slot_targets(read_sales(spark, data_dir), day_of_run(as_of))
 
 
-def target_date_spine(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def target_date_spine(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The dates that get targets: each store's observed dates, plus next week unless its data is stale."""
-    return targets.target_date_spine(read_sales(spark, data_dir), as_of)
+    return targets.target_date_spine(read_sales(spark, data_dir), day_of_run(as_of))
 
 
 def slot_targets_for_date(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, day: date | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, day: date | None = None
 ) -> DataFrame:
     """Every store's target sheet for next Monday or a chosen day: all standard slots, blank without history."""
-    return targets.slot_targets_for_date(read_sales(spark, data_dir), day or next_week(as_of)[0])
+    return targets.slot_targets_for_date(read_sales(spark, data_dir), day or next_week(day_of_run(as_of))[0])
 
 
-def target_upsert_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def target_upsert_changes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """A preview of a target refresh: which stored targets it would add, change, confirm or leave alone."""
-    return targets.target_changes(clean_targets(spark, data_dir), slot_targets(spark, data_dir, as_of))
+    return targets.target_changes(clean_targets(spark, data_dir), slot_targets(spark, data_dir, day_of_run(as_of)))
 
 
-def chain_slot_targets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def chain_slot_targets(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Hourly targets for the chain as one series, with all stores added together."""
-    return targets.chain_slot_targets(read_sales(spark, data_dir), as_of)
+    return targets.chain_slot_targets(read_sales(spark, data_dir), day_of_run(as_of))
 
 
-def point_in_time_targets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def point_in_time_targets(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Each revenue target as it was known when its week began, and how far late rows have moved it."""
-    return targets.point_in_time_targets(read_sales(spark, data_dir), as_of)
+    return targets.point_in_time_targets(read_sales(spark, data_dir), day_of_run(as_of))
 
 
 def multi_week_targets(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, weeks: int = planning.HORIZON_WEEKS
+    spark: SparkSession, data_dir: str, as_of: date | None = None, weeks: int = planning.HORIZON_WEEKS
 ) -> DataFrame:
     """Targets for several weeks ahead, each week's targets feeding the following ones."""
-    return planning.multi_week_targets(read_sales(spark, data_dir), as_of, weeks)
+    return planning.multi_week_targets(read_sales(spark, data_dir), day_of_run(as_of), weeks)
 
 
 def staffing_plan(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, capacity: int = planning.CUPS_PER_STAFF_HOUR
+    spark: SparkSession, data_dir: str, as_of: date | None = None, capacity: int = planning.CUPS_PER_STAFF_HOUR
 ) -> DataFrame:
     """The staff that each store needs per day to make next week's cup targets."""
-    return planning.staffing_plan(read_sales(spark, data_dir), as_of, capacity)
+    return planning.staffing_plan(read_sales(spark, data_dir), day_of_run(as_of), capacity)

@@ -4,7 +4,8 @@ ENTRIES = (
     "entry_id bigint, store_id bigint, date string, weekday string, week_num string, time string, "
     "order_counts string, cups string, revenues string, remark string, entered_at timestamp_ntz"
 )
-REJECTED_ENTRIES = f"{ENTRIES}, reason string"
+# is_streamed marks the rows that a stream delivered, which a later load of the sheet must not drop.
+REJECTED_ENTRIES = f"{ENTRIES}, reason string, is_streamed boolean"
 SHEET_FILES = "file_id bigint, store_id bigint, file_name string, uploaded_at timestamp_ntz, content string"
 _REPORT_CELLS = (
     "date string, week_num string, time string, actual string, baseline_pred string, lr_pred string, "
@@ -14,6 +15,7 @@ _DAILY_CELLS = (
     "date string, weekday string, week_num string, target_cups string, target_rev string, actual_cups string, "
     "actual_rev string, achieved_pct string"
 )
+_WEEKLY_CELLS = "week_num string, actual_cups string, actual_rev string, avg_cups_per_hour string, peak_hour string"
 _TARGET_CELLS = "date string, week_num string, time string, target_cups string, target_rev string"
 _FACTOR_CELLS = (
     "date string, weather string, nearby_event string, school_holiday string, special_day string, note string"
@@ -25,6 +27,7 @@ TEXT_SHEETS = {
     "slot_entries": ENTRIES,
     "stored_targets": f"row_id bigint, store_id bigint, {_TARGET_CELLS}",
     "daily_archive": f"row_id bigint, store_id bigint, {_DAILY_CELLS}",
+    "weekly_archive": f"row_id bigint, store_id bigint, {_WEEKLY_CELLS}",
     "forecast_archive": f"row_id bigint, store_id bigint, {_REPORT_CELLS}",
     "external_factors": f"row_id bigint, store_id bigint, {_FACTOR_CELLS}",
 }
@@ -35,6 +38,8 @@ _SALES_ROW = (
 )
 SALES_EXTRACT = f"entry_id bigint, store_id bigint, {_SALES_ROW}"
 SALES = f"{SALES_EXTRACT}, entered_at timestamp_ntz"
+STORED_SALES = f"{SALES}, is_streamed boolean"
+RUN_DAYS = "as_of date"
 
 FILE_SALES = f"file_id bigint, store_id bigint, {_SALES_ROW}"
 FILE_VERSIONS = "file_id bigint, store_id bigint, file_name string, uploaded_at timestamp_ntz, weeks array<date>"
@@ -49,9 +54,6 @@ _TARGET_ROW = (
 TARGETS = f"{_TARGET_ROW}, row_id bigint, changed_in_run int"
 DAY_TARGETS = "store_id bigint, date date, week_start date, target_cups bigint, target_rev bigint"
 
-SLOT_TOTALS = "store_id bigint, date date, week_start date, time string, entries bigint, cups bigint, revenue bigint"
-WEEKLY_SLOT_TOTALS = "store_id bigint, week_start date, time string, cups bigint, revenue bigint, active_rows bigint"
-
 DAILY_SUMMARY = (
     "store_id bigint, date date, week_start date, weekday string, week_num string, target_cups bigint, "
     "target_rev bigint, actual_cups bigint, actual_rev bigint, achieved_pct double"
@@ -61,10 +63,6 @@ WEEKLY_SUMMARY = (
     "avg_cups_per_hour double, peak_hour string"
 )
 
-TAKINGS = (
-    "entry_id bigint, store_id bigint, date date, week_start date, time string, revenue bigint, "
-    "entered_at timestamp_ntz"
-)
 TARGET_NOTICES = (
     "store_id bigint, date date, week_start date, target_rev bigint, entry_id bigint, time string, "
     "reached_at timestamp_ntz, running_rev bigint, entries bigint"
@@ -101,8 +99,5 @@ NEXT_WEEK_FORECAST = (
 )
 
 DAILY_SHEET = f"store_id bigint, line_no int, {_DAILY_CELLS}"
-WEEKLY_SHEET = (
-    "store_id bigint, line_no int, week_num string, actual_cups string, actual_rev string, "
-    "avg_cups_per_hour string, peak_hour string"
-)
-TARGET_SHEET = f"store_id bigint, line_no int, {_TARGET_CELLS}"
+WEEKLY_SHEET = f"store_id bigint, line_no int, {_WEEKLY_CELLS}"
+TARGET_SHEET = f"store_id bigint, line_no bigint, {_TARGET_CELLS}"

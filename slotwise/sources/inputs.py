@@ -35,6 +35,11 @@ class Inputs:
         """Daily summary sheets of earlier seasons."""
         return self._read("daily_archive")
 
+    @cached_property
+    def weekly_archive(self) -> DataFrame:
+        """Weekly summary sheets of earlier seasons."""
+        return self._read("weekly_archive")
+
     @cached_property
     def forecast_archive(self) -> DataFrame:
         """Tagged forecast reports of earlier seasons."""

@@ -3,11 +3,13 @@
 Spark's own overwrite deletes first and writes second, and cannot rewrite a folder that it is reading.
 Here every write goes to a new folder under ``data/`` and then adds a small manifest under
 ``manifests/`` that lists the folders now in force. Readers follow the newest manifest, so they see a
-write entirely or not at all. Nothing is ever deleted. A table takes one writer at a time.
+write entirely or not at all. Nothing is ever deleted. A table takes one writer at a time; of two that
+overlap, the later fails.
 """
 
 import json
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.sources.csv_files import read_typed_csv, write_csv
 from slotwise.sources.filesystem import Folder
 
 NO_BATCH = -1
 
+# A week that has collected more folders than this is rewritten as one, which bounds manifests and reads.
+MAX_PARTS_PER_WEEK = 24
+
 
 class _Part(NamedTuple):
     """A folder of data files, with the week that it holds, if any, and the batch that wrote it."""
@@ -28,6 +32,7 @@ class _Part(NamedTuple):
     path: str
     week: str | None
     batch: int
+    is_revision: bool = False
 
     def holds_any(self, weeks: Collection[date] | None) -> bool:
         return weeks is None or date.fromisoformat(self.week) in weeks
@@ -58,7 +63,10 @@ class StoredTable:
 
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._manifest().parts)
+        parts = self._manifest().parts
+        if any(part.is_revision for part in parts):
+            raise ValueError(f"the files of {self.name} hold superseded rows; compact() the table first")
+        return self._paths(parts)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded or failed writes, which a retention job may remove."""
@@ -71,13 +79,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit(self._manifest(), rows, kept=[], batch=NO_BATCH)
+        self._commit(self._manifest(), rows.to(self.schema), kept=[], batch=NO_BATCH)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch of rows. Batch numbers must rise; a batch that comes again is ignored."""
         manifest = self._manifest()
         if batch > manifest.last_batch:
-            self._commit(manifest, rows, manifest.parts, batch)
+            self._commit(manifest, rows.to(self.schema), manifest.parts, batch)
+
+    def append_unseen(self, rows: DataFrame, id_column: str) -> int:
+        """Add, once each, the rows whose id the table lacks, as its next batch. Returns the batch number.
+
+        Ids mostly rise, so file statistics let the search skip nearly all of the table.
+        """
+        manifest = self._manifest()
+        known = self._read(manifest.parts).where(F.col(id_column) >= F.lit(rows.agg(F.min(id_column)).first()[0]))
+        unseen = rows.join(known.select(id_column), id_column, "left_anti").to(self.schema).distinct()
+        self._commit(manifest, unseen, manifest.parts, batch := max(manifest.last_batch, 0) + 1)
+        return batch
 
     def _manifest(self) -> _Manifest:
         newest = self.folder.last_match("manifests/*.json")
@@ -86,15 +105,22 @@ class StoredTable:
         stored = json.loads(self.folder.read_text(f"manifests/{newest}"))
         return _Manifest(stored["version"], stored["last_batch"], [_Part(**part) for part in stored["parts"]])
 
-    def _commit(self, base: _Manifest, rows: DataFrame, kept: list[_Part], batch: int) -> None:
+    def _commit(
+        self, base: _Manifest, rows: DataFrame, kept: list[_Part], batch: int, is_revision: bool = False
+    ) -> None:
         version = base.version + 1
-        written = self._write(rows.to(self.schema), f"data/{version:08d}-{uuid4().hex[:8]}", batch)
+        written = self._write(rows, f"data/{version:08d}-{uuid4().hex[:8]}", batch)
+        parts = kept + [part._replace(is_revision=is_revision) for part in written]
         manifest = {
             "version": version,
             "last_batch": max(batch, base.last_batch),
-            "parts": [part._asdict() for part in kept + written],
+            "parts": [part._asdict() for part in parts],
         }
         self.folder.create_text(f"manifests/{version:08d}.json", json.dumps(manifest))
+        self._tidy(parts)
+
+    def _tidy(self, parts: list[_Part]) -> None:
+        """Called after each write, with the folders now in force."""
 
     def _paths(self, parts: list[_Part]) -> list[str]:
         return [f"{self.folder.path}/{part.path}" for part in parts]
@@ -115,28 +141,55 @@ class WeeklyTable(StoredTable):
         return {date.fromisoformat(part.week) for part in self._manifest().parts if part.batch >= from_batch}
 
     def read(self, weeks: Collection[date] | None = None, *, from_batch: int = NO_BATCH) -> DataFrame:
-        """The current rows, optionally only of some weeks or written from a batch on."""
+        """The current rows, optionally only of some weeks, or written or compacted from a batch on."""
         parts = self._manifest().parts
         return self._read([part for part in parts if part.holds_any(weeks) and part.batch >= from_batch])
 
-    def replace_weeks(self, weeks: Collection[date], rows: DataFrame, batch: int = NO_BATCH) -> None:
-        """Replace these weeks by rows that lie within them. Other weeks are neither read nor written."""
+    def compact(self, weeks: Collection[date] | None = None) -> None:
+        """Rewrite all weeks, or the given ones, as one folder each. Other weeks are neither read nor written."""
         manifest = self._manifest()
-        self._commit(manifest, rows, [part for part in manifest.parts if not part.holds_any(weeks)], batch)
+        rows = self._read([part for part in manifest.parts if part.holds_any(weeks)])
+        kept = [part for part in manifest.parts if not part.holds_any(weeks)]
+        self._commit(manifest, rows, kept, manifest.last_batch)
+
+    def _tidy(self, parts: list[_Part]) -> None:
+        counts = Counter(part.week for part in parts)
+        if crowded := {date.fromisoformat(week) for week, count in counts.items() if count > MAX_PARTS_PER_WEEK}:
+            self.compact(crowded)
 
     def _write(self, rows: DataFrame, name: str, batch: int) -> list[_Part]:
-        by_week = rows.withColumn("week", F.col("week_start")).write.partitionBy("week")
+        """Rebalancing gives a week as many files as its size calls for, instead of one from every task."""
+        by_week = rows.withColumn("week", F.col("week_start")).hint("rebalance", "week").write.partitionBy("week")
         by_week.parquet(f"{self.folder.path}/{name}")
         folders = [folder for folder in self.folder.names(name) if folder.startswith("week=")]
         return [_Part(f"{name}/{folder}", folder.removeprefix("week="), batch) for folder in folders]
 
 
-class CsvTable(StoredTable):
-    """A stored table whose files are spreadsheet-ready CSV."""
+class KeyedTable(WeeklyTable):
+    """A weekly table whose rows can be revised by key, at the cost of writing only the revised ones."""
 
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        return read_typed_csv(self.spark, self._paths(parts), self.schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = ["week_start", *keys]
 
-    def _write(self, rows: DataFrame, name: str, batch: int) -> list[_Part]:
-        write_csv(rows, f"{self.folder.path}/{name}")
-        return [_Part(name, None, batch)]
+    def revise(self, rows: DataFrame, batch: int = NO_BATCH, withdrawn: DataFrame | None = None) -> None:
+        """Put these rows in place of all stored ones with their keys. ``withdrawn`` keys lose theirs too."""
+        revision = rows.to(self.schema).withColumn("is_withdrawn", F.lit(False))
+        if withdrawn is not None:
+            markers = withdrawn.select(*self.keys, F.lit(True).alias("is_withdrawn"))
+            revision = revision.unionByName(markers, allowMissingColumns=True)
+        manifest = self._manifest()
+        self._commit(manifest, revision, manifest.parts, batch, is_revision=True)
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        rows = super()._read([part for part in parts if not part.is_revision])
+        paths = self._paths([part for part in parts if part.is_revision])
+        if not paths:
+            return rows
+        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/week=[^/]+/[^/]+$", 1).cast("int")
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("is_withdrawn", "boolean"))
+        revisions = reader.parquet(*paths).withColumn("version", version)
+        newest = revisions.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        revised = revisions.where("NOT is_withdrawn").join(newest, newest.columns, "left_semi")
+        unrevised = rows.join(newest, self.keys, "left_anti")
+        return unrevised.select(rows.columns).union(revised.select(rows.columns))

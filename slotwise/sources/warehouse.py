@@ -5,17 +5,18 @@ from typing import Generic, TypeVar
 from pyspark.sql import SparkSession
 
 from slotwise import schemas
+from slotwise.sources.csv_export import CsvExport
 from slotwise.sources.scratch import scratch_folder
-from slotwise.sources.stored_table import CsvTable, StoredTable, WeeklyTable
+from slotwise.sources.stored_table import KeyedTable, StoredTable, WeeklyTable
 
-Table = TypeVar("Table", bound=StoredTable)
+Table = TypeVar("Table", bound=StoredTable | CsvExport)
 
 
 class _Declared(Generic[Table]):
     """A table that lives in the subfolder named like the attribute."""
 
-    def __init__(self, kind: type[Table], schema: str):
-        self._kind, self._schema = kind, schema
+    def __init__(self, kind: type[Table], schema: str, **options: object):
+        self._kind, self._schema, self._options = kind, schema, options
 
     def __set_name__(self, owner: type, name: str) -> None:
         self._name = name
@@ -23,30 +24,27 @@ class _Declared(Generic[Table]):
     def __get__(self, warehouse: "Warehouse", owner: type | None = None) -> Table:
         if warehouse is None:
             return self
-        return self._kind(warehouse.spark, f"{warehouse.path}/{self._name}", self._schema)
+        return self._kind(warehouse.spark, f"{warehouse.path}/{self._name}", self._schema, **self._options)
 
 
 class Warehouse:
     """An output folder. Without a path it is a new scratch folder that lasts as long as the application."""
 
-    sales = _Declared(StoredTable, schemas.SALES)
+    sales = _Declared(WeeklyTable, schemas.STORED_SALES)
     rejected_entries = _Declared(StoredTable, schemas.REJECTED_ENTRIES)
     sales_history = _Declared(WeeklyTable, schemas.SALES)
+    run_days = _Declared(StoredTable, schemas.RUN_DAYS)
 
-    file_sales = _Declared(WeeklyTable, schemas.FILE_SALES)
+    file_sales = _Declared(KeyedTable, schemas.FILE_SALES, keys=["file_id"])
     file_versions = _Declared(StoredTable, schemas.FILE_VERSIONS)
     rejected_files = _Declared(StoredTable, schemas.REJECTED_FILES)
     rejected_records = _Declared(StoredTable, schemas.REJECTED_RECORDS)
 
-    targets = _Declared(WeeklyTable, schemas.TARGETS)
-    daily_summary = _Declared(WeeklyTable, schemas.DAILY_SUMMARY)
-    weekly_summary = _Declared(WeeklyTable, schemas.WEEKLY_SUMMARY)
-    target_notices = _Declared(WeeklyTable, schemas.TARGET_NOTICES)
-
+    targets = _Declared(KeyedTable, schemas.TARGETS, keys=["store_id", "date", "time"])
+    daily_summary = _Declared(KeyedTable, schemas.DAILY_SUMMARY, keys=["store_id", "date"])
+    weekly_summary = _Declared(KeyedTable, schemas.WEEKLY_SUMMARY, keys=["store_id"])
+    target_notices = _Declared(KeyedTable, schemas.TARGET_NOTICES, keys=["store_id", "date"])
     day_targets = _Declared(WeeklyTable, schemas.DAY_TARGETS)
-    slot_totals = _Declared(WeeklyTable, schemas.SLOT_TOTALS)
-    weekly_slot_totals = _Declared(WeeklyTable, schemas.WEEKLY_SLOT_TOTALS)
-    takings = _Declared(WeeklyTable, schemas.TAKINGS)
 
     backtest_predictions = _Declared(StoredTable, schemas.BACKTEST_PREDICTIONS)
     weekly_scores = _Declared(StoredTable, schemas.WEEKLY_SCORES)
@@ -63,10 +61,10 @@ class Warehouse:
     forest_model = _Declared(StoredTable, schemas.FOREST_MODEL)
     next_week_forecast = _Declared(StoredTable, schemas.NEXT_WEEK_FORECAST)
 
-    daily_sheet = _Declared(CsvTable, schemas.DAILY_SHEET)
-    weekly_sheet = _Declared(CsvTable, schemas.WEEKLY_SHEET)
-    target_sheet = _Declared(CsvTable, schemas.TARGET_SHEET)
-    sales_extract = _Declared(CsvTable, schemas.SALES_EXTRACT)
+    daily_sheet = _Declared(CsvExport, schemas.DAILY_SHEET)
+    weekly_sheet = _Declared(CsvExport, schemas.WEEKLY_SHEET)
+    target_sheet = _Declared(CsvExport, schemas.TARGET_SHEET)
+    sales_extract = _Declared(CsvExport, schemas.SALES_EXTRACT)
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.operators.cleaning import clean_sales
-from slotwise.operators.merge import overlay
 from slotwise.operators.skew import join_lookup, with_running_totals
 from slotwise.operators.targets import DAY_KEY
 from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
-from slotwise.streaming.runner import start_batches
+from slotwise.streaming.sales import Changes, start_updates
 from slotwise.streaming.targets import fix_day_targets
 
 
@@ -31,19 +29,15 @@ def start_target_notices(
 ) -> StreamingQuery:
     """Keep at most one row per store and date in ``target_notices``, against fixed hourly ``targets``.
 
-    A row that arrives out of order can move a notice or withdraw it. So every row's revenue is kept in
-    ``takings``, and the days that a batch touches are worked out again.
+    A row that arrives out of order can move a notice or withdraw it, so the days that a batch touches are
+    worked out again from the stored sales.
     """
-    day_targets, takings, notices = fix_day_targets(targets, warehouse), warehouse.takings, warehouse.target_notices
-
-    def update_notices(batch: DataFrame, batch_id: int) -> None:
-        takings.append(clean_sales(batch), batch_id)
-        weeks = takings.weeks(from_batch=batch_id)
-        if weeks:
-            changed = takings.read(from_batch=batch_id).select(*DAY_KEY).distinct()
-            positive = day_targets.read(weeks).select(*DAY_KEY, "target_rev").where(F.col("target_rev") > 0)
-            rows = join_lookup(takings.read(weeks), positive.join(changed, DAY_KEY, "left_semi"), DAY_KEY)
-            with materialized(rows, "changed-takings") as stored:
-                notices.replace_weeks(weeks, overlay(notices.read(weeks), target_notices(stored), changed), batch_id)
-
-    return start_batches(entries, update_notices, warehouse.progress_folder("target_notices"), every)
+    day_targets = fix_day_targets(targets, warehouse)
+
+    def update(changes: Changes) -> None:
+        positive = day_targets.read(changes.weeks).select(*DAY_KEY, "target_rev").where(F.col("target_rev") > 0)
+        takings = changes.sales(warehouse).select("entry_id", *DAY_KEY, "week_start", "time", "revenue", "entered_at")
+        with materialized(join_lookup(takings, positive, DAY_KEY), "changed-takings") as stored:
+            warehouse.target_notices.revise(target_notices(stored), withdrawn=changes.days)
+
+    return start_updates(entries, warehouse, "target_notices", update, every)

@@ -1,22 +1,60 @@
-"""Load hourly rows into the typed sales table, exactly once."""
+"""Load hourly rows into the typed sales table, exactly once.
+
+Streams work out every total from that table, which batch runs fill too. So a total always covers all rows,
+whichever way they came, and working it out again after a stop is harmless.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.operators.cleaning import clean_sales, rejected_entries
+from slotwise.operators.skew import join_lookup
+from slotwise.operators.targets import DAY_KEY
 from slotwise.plans.steps import run_together
+from slotwise.sources.scratch import materialized
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
 
 
+class Changes(NamedTuple):
+    """The distinct store-days that a batch touches, with their ``week_start``, and the weeks they lie in."""
+
+    days: DataFrame
+    weeks: set[date]
+
+    def sales(self, warehouse: Warehouse, key: Sequence[str] = DAY_KEY) -> DataFrame:
+        """All stored sales of the touched store-days, or of whatever else ``key`` identifies."""
+        return join_lookup(warehouse.sales.read(self.weeks), self.days.select(*key).distinct(), key, "left_semi")
+
+
 def start_sales_load(entries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each arriving row to either ``sales`` or ``rejected_entries``."""
+    """Add each arriving row to either ``sales`` or ``rejected_entries``, unless its ``entry_id`` is there."""
+    return start_batches(entries, lambda batch, _: _store(batch, warehouse), warehouse.progress_folder("sales"), every)
+
+
+def start_updates(
+    entries: DataFrame, warehouse: Warehouse, name: str, update: Callable[[Changes], None], every: str | None
+) -> StreamingQuery:
+    """Like ``start_sales_load``, and after each batch with sales call ``update``."""
+
+    def apply(batch: DataFrame, _: int) -> None:
+        _store(batch, warehouse)
+        with materialized(clean_sales(batch).select(*DAY_KEY, "week_start").distinct(), "changed-days") as days:
+            if weeks := days.agg(F.collect_set("week_start")).first()[0]:
+                update(Changes(days, set(weeks)))
+
+    return start_batches(entries, apply, warehouse.progress_folder(name), every)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            batch.sparkSession,
-            lambda: warehouse.sales.append(clean_sales(batch), batch_id),
-            lambda: warehouse.rejected_entries.append(rejected_entries(batch), batch_id),
-        )
 
-    return start_batches(entries, load, warehouse.progress_folder("sales"), every)
+def _store(batch: DataFrame, warehouse: Warehouse) -> None:
+    mark = {"is_streamed": F.lit(True)}
+    run_together(
+        batch.sparkSession,
+        lambda: warehouse.sales.append_unseen(clean_sales(batch).withColumns(mark), "entry_id"),
+        lambda: warehouse.rejected_entries.append_unseen(rejected_entries(batch).withColumns(mark), "entry_id"),
+    )

@@ -44,16 +44,15 @@ def daily_file_totals(sales: DataFrame) -> DataFrame:
 
 
 def _store_sales(files: DataFrame, sales: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
-    """Register the usable files, then rewrite the weeks that any version of their names has rows in."""
+    """Register the usable files, store the rows of the current ones, and withdraw the versions they supersede."""
     weeks_of_files = sales.groupBy("file_id").agg(F.collect_set("week_start").alias("weeks"))
     warehouse.file_versions.append(files.join(weeks_of_files, "file_id"), batch_id)
     arrived = warehouse.file_versions.read(from_batch=batch_id)
     names = arrived.select(*_NAME_KEY).distinct()
     versions = join_lookup(warehouse.file_versions.read(), names, _NAME_KEY, "left_semi")
-    weeks = versions.select(F.explode("weeks").alias("week")).agg(F.collect_set("week")).first()[0]
-    table = warehouse.file_sales
-    if weeks and batch_id > table.last_batch():
+    if batch_id > warehouse.file_sales.last_batch():
         current = last_per_key(versions, _NAME_KEY, ["uploaded_at", "file_id"])
-        superseded = versions.join(current, "file_id", "left_anti").select("file_id")
-        rows = table.read(weeks).unionByName(sales)
-        table.replace_weeks(weeks, join_lookup(rows, superseded, ["file_id"], "left_anti"), batch_id)
+        superseded = versions.join(current, "file_id", "left_anti")
+        rows = join_lookup(sales, superseded.select("file_id"), ["file_id"], "left_anti")
+        withdrawn = superseded.select("file_id", F.explode("weeks").alias("week_start"))
+        warehouse.file_sales.revise(rows, batch_id, withdrawn)

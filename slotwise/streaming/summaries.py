@@ -1,61 +1,44 @@
 """Keep the daily and weekly summaries current while hourly rows arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.operators.cleaning import clean_sales
-from slotwise.operators.merge import upsert
-from slotwise.operators.summaries import (
-    WEEK_KEY,
-    against_targets,
-    daily_actuals,
-    summarize_weeks,
-    weekly_slot_totals,
-)
+from slotwise.operators.summaries import WEEK_KEY, daily_summary, weekly_summary
 from slotwise.operators.targets import DAY_KEY
-from slotwise.sources.scratch import materialized
+from slotwise.plans.incremental import affected_days
+from slotwise.sources.stored_table import WeeklyTable
 from slotwise.sources.warehouse import Warehouse
-from slotwise.streaming.runner import start_batches
+from slotwise.streaming.sales import Changes, start_updates
 from slotwise.streaming.targets import fix_day_targets
 
 
 def start_daily_summary(
     entries: DataFrame, targets: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the changed days of ``daily_summary`` after each batch, against fixed hourly ``targets``.
+    """Revise the changed days of ``daily_summary`` after each batch.
 
-    Spark keeps each store-day's totals as state and emits them whole, so writing them twice is harmless.
+    Days are measured against the warehouse's own targets once it has any, and until then against ``targets``.
     """
-    day_targets, summary = fix_day_targets(targets, warehouse), warehouse.daily_summary
 
-    def upsert_days(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, "changed-days") as actuals:
-            weeks = actuals.agg(F.collect_set("week_start")).first()[0]
-            if weeks:
-                days = against_targets(actuals, day_targets.read(weeks))
-                summary.replace_weeks(weeks, upsert(summary.read(weeks), days, DAY_KEY), batch_id)
+    def update(changes: Changes) -> None:
+        in_force = warehouse.targets if warehouse.targets.exists() else fix_day_targets(targets, warehouse)
+        update_days(changes, in_force, warehouse)
 
-    changed_days = daily_actuals(clean_sales(entries))
-    return start_batches(changed_days, upsert_days, warehouse.progress_folder("daily_summary"), every)
+    return start_updates(entries, warehouse, "daily_summary", update, every)
 
 
 def start_weekly_summary(entries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert the changed weeks of ``weekly_summary`` after each batch.
+    """Revise the changed weeks of ``weekly_summary`` after each batch."""
+    return start_updates(entries, warehouse, "weekly_summary", lambda changes: update_weeks(changes, warehouse), every)
 
-    A refund can hand the peak to a slot that the batch did not touch. So each batch's slot totals are
-    appended to a table, and a changed store-week is summed again from all of its totals.
-    """
-    totals, summary = warehouse.weekly_slot_totals, warehouse.weekly_summary
-
-    def upsert_weeks(batch: DataFrame, batch_id: int) -> None:
-        totals.append(weekly_slot_totals(clean_sales(batch)), batch_id)
-        weeks = totals.weeks(from_batch=batch_id)
-        if weeks:
-            changed = totals.read(from_batch=batch_id).select(*WEEK_KEY).distinct()
-            parts = totals.read(weeks).join(changed, WEEK_KEY, "left_semi")
-            sums = [F.sum(name).alias(name) for name in ("cups", "revenue", "active_rows")]
-            rows = summarize_weeks(parts.groupBy(*WEEK_KEY, "time").agg(*sums))
-            summary.replace_weeks(weeks, upsert(summary.read(weeks), rows, WEEK_KEY), batch_id)
-
-    return start_batches(entries, upsert_weeks, warehouse.progress_folder("weekly_summary"), every)
+
+def update_days(changes: Changes, targets: WeeklyTable, warehouse: Warehouse) -> None:
+    """Sum the changed store-days again, and those whose targets look back at them, against hourly or daily targets."""
+    changes = Changes(*affected_days(*changes))
+    own_targets = targets.read(changes.weeks).join(changes.days, DAY_KEY, "left_semi")
+    warehouse.daily_summary.revise(daily_summary(changes.sales(warehouse), own_targets))
+
+
+def update_weeks(changes: Changes, warehouse: Warehouse) -> None:
+    """Sum the changed store-weeks again whole, since a refund can hand the peak to an untouched slot."""
+    warehouse.weekly_summary.revise(weekly_summary(changes.sales(warehouse, WEEK_KEY)))

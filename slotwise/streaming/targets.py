@@ -1,42 +1,41 @@
 """Keep the hourly targets current while sales rows arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.functions.calendar import week_start
-from slotwise.operators.cleaning import clean_sales, clean_targets
+from slotwise.operators.cleaning import clean_targets
 from slotwise.operators.merge import last_per_key
-from slotwise.operators.summaries import WEEK_KEY, daily_targets
-from slotwise.operators.targets import SLOT_KEY, merge_targets, slot_totals
+from slotwise.operators.summaries import daily_targets
+from slotwise.operators.targets import SLOT_KEY
 from slotwise.plans.incremental import affected_targets
 from slotwise.sources.stored_table import WeeklyTable
 from slotwise.sources.warehouse import Warehouse
-from slotwise.streaming.runner import start_batches
+from slotwise.streaming.sales import Changes, start_updates
 
 
 def start_target_upsert(
     entries: DataFrame, target_sheet: DataFrame | None, warehouse: Warehouse, as_of: date, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the ``targets`` that each batch affects. The table starts as the target sheet, if there is one.
-
-    Each batch's slot totals are appended to a table, so means always cover every row received and are
-    rounded only once.
-    """
-    totals, targets = warehouse.slot_totals, warehouse.targets
-    if target_sheet is not None and not targets.exists():
-        targets.replace(last_per_key(clean_targets(target_sheet), SLOT_KEY, ["row_id"]))
-
-    def upsert_targets(batch: DataFrame, batch_id: int) -> None:
-        totals.append(slot_totals(clean_sales(batch), keys=WEEK_KEY), batch_id)
-        changed_weeks = totals.weeks(from_batch=batch_id)
-        if changed_weeks:
-            new, weeks = affected_targets(totals.read(from_batch=batch_id), changed_weeks, totals.read, as_of)
-            targets.replace_weeks(weeks, merge_targets(targets.read(weeks), new))
-
-    return start_batches(entries, upsert_targets, warehouse.progress_folder("targets"), every)
+    """Upsert the ``targets`` that each batch affects. The table starts as the target sheet, if there is one."""
+    seed_targets(target_sheet, warehouse)
+    update = partial(update_targets, warehouse=warehouse, as_of=as_of)
+    return start_updates(entries, warehouse, "targets", update, every)
+
+
+def seed_targets(target_sheet: DataFrame | None, warehouse: Warehouse) -> None:
+    """Start the target table from the sheet's last row per slot, unless the table exists."""
+    if target_sheet is not None and not warehouse.targets.exists():
+        warehouse.targets.replace(last_per_key(clean_targets(target_sheet), SLOT_KEY, ["row_id"]))
+
+
+def update_targets(changes: Changes, warehouse: Warehouse, as_of: date) -> None:
+    """Work out the affected targets again from the stored sales, so that each mean is rounded only once."""
+    warehouse.targets.revise(affected_targets(*changes, warehouse.sales, as_of))
 
 
 def fix_day_targets(targets: DataFrame, warehouse: Warehouse) -> WeeklyTable:

@@ -11,6 +11,13 @@ from slotwise.session import create_session
 from slotwise.sources.warehouse import Warehouse
 from tests.messy_inputs import COLUMNS, write_empty_inputs, write_messy_inputs
 
+# The dates that the input tables and the SQL statements go by.
+os.environ.update(
+    SLOTWISE_AS_OF="2026-01-25",
+    SLOTWISE_RUN_DAYS="2026-01-11 2026-01-25",
+    SLOTWISE_EXTRACT_WEEKS="2025-12-22 2025-12-29",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -25,6 +25,7 @@ COLUMNS = {
     ),
     "external_factors": "row_id store_id date weather nearby_event school_holiday special_day note",
     "holidays": "date holiday",
+    "weekly_archive": "row_id store_id week_num actual_cups actual_rev avg_cups_per_hour peak_hour",
 }
 
 BLANKS = [None, "", " ", "\t", "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}\n"]
@@ -132,6 +133,16 @@ class _Sheets:
             ]
         )
 
+    def weekly_archive(self) -> list[tuple]:
+        return self._with_ids(
+            [
+                (store, label, *[self._number(top) for top in (900, 9000, 40)], self._maybe("12:00", ODD_SLOTS))
+                for store in (1, 2, 3)
+                for week in range(40)
+                for label in [self._maybe(self._labels(7 * week)[1], BLANKS)]
+            ]
+        )
+
     def forecast_archive(self) -> list[tuple]:
         tags = ["#MAPE_AVG", "#MAPE_VALUE", "#MAPE_WEEK", "#MAPE_WEEK", " #MAPE_WEEK", "#mape_value", "#NOTE"]
         rows = []

@@ -11,14 +11,15 @@ from slotwise.operators.cleaning import MissingColumnsError, clean_sales, clean_
 from slotwise.operators.summaries import WEEKLY_MEASURES, weekly_summary
 from slotwise.operators.targets import SLOT_KEY, slot_targets, target_table_profile
 from slotwise.plans import refresh
-from slotwise.plans.exports import export_weekly_sheet
+from slotwise.plans.exports import export_target_sheet, export_weekly_sheet
 from slotwise.plans.incremental import refresh_increment
 from slotwise.plans.loading import BadDatesError, EmptySalesError, load_sales
 from slotwise.plans.steps import JobFailedError
+from slotwise.queries import defaults, quality, targets
 from slotwise.queries import refresh as refresh_queries
 from slotwise.queries.loading import read_sales
 from slotwise.sources.csv_files import read_text_sheet
-from slotwise.sources.stored_table import WeeklyTable
+from slotwise.sources.stored_table import KeyedTable
 from slotwise.sources.warehouse import Warehouse
 from tests.one_shop import AS_OF, SHEET
 from tests.support import entries_of, frame_of, holidays_of, rows_of, sales_of
@@ -138,16 +139,39 @@ def test_incremental_runs_equal_full_upserts_despite_overlaps_and_a_stop(spark,
                 expected[row[:3]] = (*row, run)
         assert rows_of(warehouse.targets.read(), *columns, "changed_in_run") == sorted(expected.values())
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(WeeklyTable, "replace_weeks", fail)
+            patch.setattr(KeyedTable, "revise", fail)
             refresh_increment(stopped, warehouse, as_of)
     assert warehouse.sales_history.read().count() == sales.count()
 
 
+def test_catching_up_a_second_time_changes_nothing(spark, messy_dir, warehouse):
+    first, second = (rows_of(refresh_queries.refresh_incremental(spark, messy_dir, warehouse.path)) for _ in range(2))
+    assert first == second != []
+
+
+def test_an_exported_target_sheet_has_every_stored_key_and_blanks_after_a_dense_refresh(spark, warehouse, target_sheet):
+    refresh.refresh_dense_targets(sales_of(spark, SHEET), target_sheet, warehouse)
+    export_target_sheet(warehouse)
+    stored = rows_of(warehouse.targets.read(), "date", "time", "target_rev")
+    cells = sorted((day.replace("-", "/"), time, "" if target is None else str(target)) for day, time, target in stored)
+    assert rows_of(warehouse.target_sheet.read(), "date", "time", "target_rev") == cells
+    assert {"", "0"} < {cell for _, _, cell in cells}
+
+
+def test_dates_follow_from_today_unless_they_are_given(monkeypatch):
+    for name in ("AS_OF", "RUN_DAYS", "EXTRACT_WEEKS"):
+        monkeypatch.delenv(f"SLOTWISE_{name}")
+    assert defaults.days_to_catch_up(()) == [defaults.day_of_run()] == [date.today()]
+    monkeypatch.setenv("SLOTWISE_AS_OF", "2030-01-09")
+    assert (defaults.weeks_to_extract(()), defaults.day_of_run(AS_OF)) == ([date(2029, 12, 31)], AS_OF)
+
+
 def test_exporting_twice_leaves_one_copy_with_each_stores_lines_in_order(spark, mixed_dir, warehouse):
-    first, second = (refresh_queries.export_daily_sheet(spark, mixed_dir, warehouse.path) for _ in range(2))
-    assert rows_of(first) == rows_of(second)
+    first = rows_of(refresh_queries.export_daily_sheet(spark, mixed_dir, warehouse.path))
+    second = refresh_queries.export_daily_sheet(spark, mixed_dir, warehouse.path)
+    assert first == rows_of(second)
     lines = []
-    for file in Path(*warehouse.daily_sheet.data_folders()).glob("*.csv"):
+    for file in Path(warehouse.path, "daily_sheet").rglob("*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
             header, *records = csv.reader(text)
         assert header == second.columns
@@ -158,7 +182,7 @@ def test_exporting_twice_leaves_one_copy_with_each_stores_lines_in_order(spark,
 def test_an_exported_weekly_sheet_can_be_typed_again(spark, warehouse):
     weekly = weekly_summary(sales_of(spark, SHEET))
     export_weekly_sheet(weekly, warehouse)
-    sheet = read_text_sheet(spark, *warehouse.weekly_sheet.data_folders())
+    sheet = read_text_sheet(spark, warehouse.weekly_sheet.path)
     assert rows_of(clean_weekly_summaries(sheet), *WEEKLY_MEASURES) == rows_of(weekly, *WEEKLY_MEASURES)
     # A made-up spreadsheet error in place of one week's figures.
     broken = clean_weekly_summaries(sheet.replace(["1500", "15.0"], "#DIV/0!"))
@@ -184,6 +208,11 @@ def test_from_exported_tabs_to_a_report_on_the_command_line(spark, tmp_path, cap
     run("import_csv", tabs, data)
     run("refresh_targets", data, "--out-dir", out, "--as-of", AS_OF, "--save", saved)
     assert spark.read.parquet(str(saved)).count() == 11
+    caught_up = refresh_queries.refresh_incremental(spark, str(data), run_days=[date(2026, 2, 8), AS_OF])
+    assert rows_of(caught_up, *SLOT_KEY) == rows_of(targets.slot_targets(spark, str(data), AS_OF), *SLOT_KEY)
+    for needs_entry_times in (targets.point_in_time_targets, quality.late_entry_impact):
+        with pytest.raises(Exception, match="needs entered_at"):
+            needs_entry_times(spark, str(data)).collect()
     run("day_report", data, "--where", "peak_cups = 30")
     assert "Lantern Day" in capsys.readouterr().out
     run("stream", "daily_summary", data / "slot_entries.parquet", "--out-dir", out)

@@ -1,18 +1,22 @@
 """Hot keys are spread over tasks, and plans read and shuffle no more than they need."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slotwise.forecasting.features import forecast_features, model_rows
+from slotwise.forecasting import forest
+from slotwise.forecasting.backtest import walk_forward_predictions
+from slotwise.forecasting.features import calendar_features, forecast_features, model_rows
 from slotwise.forecasting.seasonal_mean import seasonal_mean_backtest
 from slotwise.operators.cleaning import clean_sales
 from slotwise.operators.skew import join_large_lookup, join_lookup, with_running_totals
-from slotwise.queries import backtests, quality, reports, summaries, targets
-from tests.support import entries_of, holidays_of, rows_of, settings
+from slotwise.queries import backtests, forecasts, quality, refresh, reports, summaries, targets
+from slotwise.queries.loading import read_sales
+from slotwise.sources.inputs import Inputs
+from tests.support import entries_of, holidays_of, rows_of, sales_of, settings
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -95,3 +99,31 @@ def test_selecting_a_store_reaches_the_scan_and_unused_cells_are_not_read(spark,
     assert "EqualTo(store_id,1001)" in plan
     assert "ReadSchema: struct<store_id:bigint,date:string,revenues:string>" in plan
     assert plan.count("regexp_extract(date_cell") == 1
+
+
+def test_stray_weeks_of_one_store_add_no_training_rows_to_any_other(spark, small_dir, monkeypatch):
+    sales, shipped, spread_groups = read_sales(spark, small_dir), [], forest.spread_groups
+    stray = sales_of(spark, [(date(2030, 1, 7) + timedelta(weeks=n), "12:00", 1, 5) for n in range(200)], store_id=-1)
+
+    def record(rows, keys):
+        shipped.append(dict(rows.groupBy("store_id").count().collect()))
+        return spread_groups(rows, keys)
+
+    monkeypatch.setattr(forest, "spread_groups", record)
+    for rows in (sales, sales.union(stray)):
+        walk_forward_predictions(calendar_features(rows, holidays_of(spark)), per_store=True)
+    assert shipped[1] == {**shipped[0], -1: 200}
+
+
+@pytest.mark.parametrize("query", [forecasts.holdout_comparison, forecasts.forest_forecast, refresh.refresh_summaries])
+def test_jobs_with_many_passes_read_the_hourly_sheet_once(spark, small_dir, monkeypatch, query):
+    entries, rows_read = Inputs(spark, small_dir).slot_entries, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Inputs, "slot_entries", entries.mapInArrow(counted, entries.schema))
+    query(spark, small_dir).collect()
+    assert rows_read.value == entries.count()

@@ -1,6 +1,7 @@
 """Stored tables, CSV files and scratch space."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -8,10 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from slotwise.sources import stored_table
+from slotwise.sources.csv_export import CsvExport
 from slotwise.sources.csv_files import read_text_sheet, read_typed_csv
 from slotwise.sources.scratch import materialized, shared_folder
-from slotwise.sources.stored_table import CsvTable, StoredTable, WeeklyTable
-from tests.support import frame_of, rows_of
+from slotwise.sources.stored_table import KeyedTable, StoredTable, WeeklyTable
+from tests.support import frame_of, rows_of, settings
 
 SCHEMA = "week_start date, amount bigint"
 WEEKS = [date(2026, 1, 5), date(2026, 1, 12), date(2026, 1, 19)]
@@ -25,11 +28,16 @@ def stored(frame):
     return [amount for _, amount in rows_of(frame)]
 
 
-@pytest.fixture(params=[StoredTable, WeeklyTable, CsvTable])
+TABLE_KINDS = [StoredTable, WeeklyTable, partial(KeyedTable, keys=[])]
+also_for_exports = pytest.mark.parametrize("table", [*TABLE_KINDS, CsvExport], indirect=True)
+
+
+@pytest.fixture(params=TABLE_KINDS)
 def table(request, spark, tmp_path):
     return request.param(spark, str(tmp_path / "a table"), SCHEMA)
 
 
+@also_for_exports
 def test_a_table_reads_as_empty_before_and_after_having_rows(spark, table):
     assert not table.exists() and table.read().dtypes == [("week_start", "date"), ("amount", "bigint")]
     table.replace(amounts(spark, 1, 2))
@@ -45,6 +53,7 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(s
     assert len(table.unused_folders()) == 1
 
 
+@also_for_exports
 def test_a_write_whose_task_fails_leaves_the_old_rows(spark, table):
     table.replace(amounts(spark, 1, 2))
     failing = F.when(F.col("id") == 99, F.raise_error("failed on purpose")).otherwise(F.col("id"))
@@ -61,13 +70,38 @@ def test_a_batch_that_comes_again_is_ignored(spark, table):
     assert (stored(table.read()), stored(table.read(from_batch=1))) == ([1, 2], [2])
 
 
-def test_replacing_weeks_leaves_the_files_of_other_weeks_alone(spark, tmp_path):
-    table = WeeklyTable(spark, str(tmp_path), SCHEMA)
+def test_revisions_replace_and_withdraw_keys_and_a_crowded_week_alone_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS_PER_WEEK", 3)
+    table = KeyedTable(spark, str(tmp_path / "a table"), SCHEMA, keys=[])
     table.replace(amounts(spark, 1, 2, 3))
-    untouched = table.data_folders()[2]
-    table.replace_weeks(WEEKS[:2], amounts(spark, 7))
-    assert stored(table.read()) == [7, 3] and stored(table.read(WEEKS[1:])) == [3]
-    assert untouched in table.data_folders()
+    files = table.read().inputFiles()
+    table.revise(amounts(spark, 7, 8))
+    table.revise(amounts(spark, 9), withdrawn=amounts(spark, 0, 0))
+    assert stored(table.read()) == [9, 3] and stored(table.read(WEEKS[1:])) == [3]
+    assert set(files) < set(table.read().inputFiles())
+    with pytest.raises(ValueError, match="compact"):
+        table.data_folders()
+
+    table.revise(amounts(spark, 5).union(amounts(spark, 6)))
+    assert stored(table.read()) == [5, 6, 3]
+    assert len(table.read(WEEKS[:1]).inputFiles()) == 1 and table.read(WEEKS[2:]).inputFiles()[0] in files
+    table.compact()
+    assert stored(spark.read.parquet(*table.data_folders())) == [5, 6, 3]
+
+
+def test_files_do_not_number_tasks_times_weeks(spark, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), SCHEMA)
+    rows = spark.range(320, numPartitions=32).select(F.explode(F.lit(WEEKS)), "id").toDF("week_start", "amount")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(rows)
+    assert len(table.read().inputFiles()) == len(WEEKS)
+
+
+def test_an_id_is_appended_only_once(spark, table):
+    table.replace(amounts(spark, 1))
+    for _ in range(2):
+        table.append_unseen(amounts(spark, 1, 2).union(amounts(spark, 1, 2)), "amount")
+    assert stored(table.read()) == [1, 2]
 
 
 def test_a_manifest_is_never_overwritten(spark, table):
@@ -83,16 +117,16 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     random = Random(2)
     texts = ["".join(random.choices(pieces, k=random.randint(0, 4))) for _ in range(4000)] + ["long" * 50_000]
     rows = [(text, number, texts[-number]) for number, text in enumerate(texts)]
-    table = CsvTable(spark, str(tmp_path), "first string, number int, last string")
+    table = CsvExport(spark, str(tmp_path / "export"), "first string, number int, last string")
     table.replace(frame_of(spark, rows, "first string, number int, last string"))
     assert rows_of(table.read()) == sorted(rows)
 
 
 def test_csv_files_are_spreadsheet_ready(spark, tmp_path):
     schema = "day date, label string, pct double"
-    table = CsvTable(spark, str(tmp_path), schema)
+    table = CsvExport(spark, str(tmp_path / "export"), schema)
     table.replace(frame_of(spark, [(WEEKS[0], '週一, "late"', None)], schema))
-    (file,) = Path(*table.data_folders()).glob("*.csv")
+    (file,) = Path(table.path).glob("*.csv")
     assert file.read_text(encoding="utf-8") == 'day,label,pct\n2026/01/05,"週一, ""late""",\n'
 
 
