@@ -6,13 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 # Working arrays take some tens of bytes per byte of text, so batches are handled in slices of this size.
 SLICE_BYTES = 4 << 20
 
-BLOCKS = "key long, block binary"
-
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs of at most ``max_bytes`` of text plus one row. No text is ever cut."""
@@ -74,32 +71,3 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
-
-
-def records_of(dtype: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
-    """A structured array from its columns. Any but the first may be a constant."""
-    records = np.empty(len(columns[0]), dtype)
-    for name, column in zip(dtype.names, columns, strict=True):
-        records[name] = column
-    return records
-
-
-def pack(records: np.ndarray, keys: np.ndarray) -> pa.Table:
-    """One compressed block of records per key, as rows of ``BLOCKS``.
-
-    A record per word of the corpus is too many for Spark rows. In a block, stored byte plane by byte plane,
-    a record costs little more than its random bits.
-    """
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    keys, cells = keys[order], records.take(order).view(np.uint8).reshape(-1, records.itemsize)
-    bounds = run_bounds(keys)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    blocks = [compress(cells[start:end].T.copy()) for start, end in pairwise(bounds.tolist())]
-    return pa.table({"key": keys[bounds[:-1]].astype(np.int64), "block": pa.array(blocks, pa.binary())})
-
-
-def unpack(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The records of all the given blocks."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(b), np.uint8).reshape(dtype.itemsize, -1) for b in blocks["block"].to_pylist()]
-    return np.concatenate(planes, axis=1).T.ravel().view(dtype) if planes else np.empty(0, dtype)

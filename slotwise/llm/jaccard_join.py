@@ -168,8 +168,8 @@ def _prefix_index(docs: DataFrame, similarity: Similarity) -> Iterator[_PrefixIn
     count = shard_count(text_bytes(docs), similarity.shard_bytes)
     shards = id_and_text(docs).withColumn("shard", shard_of("doc_id", count)).groupBy("shard")
     with ExitStack() as files:
-        with saved(shared_shingles(shards, similarity.width, count), "shared-shingles") as shared:
-            signed = signatures(shards, shared, similarity.width, similarity.ratio, similarity.orders)
+        with saved(shared_shingles(shards, count, similarity.width), "shared-shingles") as shared:
+            signed = signatures(shards, count, shared, similarity.width, similarity.ratio, similarity.orders)
             signed = files.enter_context(saved(signed, "signatures"))
         linkable = signed.where(F.col("digest").isNotNull())
         originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))

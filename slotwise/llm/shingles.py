@@ -13,43 +13,38 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 
-from slotwise.llm.arrays import (
-    BLOCKS,
-    first_occurrence,
-    lists_of,
-    offsets_of,
-    pack,
-    ranges,
-    records_of,
-    scramble,
-    unpack,
-)
+from slotwise.llm.arrays import first_occurrence, lists_of, offsets_of, ranges, scramble
+from slotwise.llm.blocks import BLOCKS, Grouping, records_of, unpack
 from slotwise.llm.words import Words
 
 _COUNT = np.dtype([("shingle", "<u8"), ("shard", "<u4"), ("documents", "<i8")])
 
 
-def shared_shingles(shards: GroupedData, width: int, buckets: int) -> DataFrame:
-    """Per shard, blocks with the corpus-wide frequency of those of its shingles that several documents have.
+def shared_shingles(shards: GroupedData, count: int, width: int) -> DataFrame:
+    """For each of ``count`` shards, the corpus-wide frequency of those of its shingles that several documents have.
 
     A shard reports a shingle once, however many of its documents hold it.
     """
+    by_shingle, by_shard = Grouping(_COUNT, lambda counts: counts["shingle"] % count, count), _by_shard(count)
 
-    def count(docs: pa.Table) -> pa.Table:
+    def report(docs: pa.Table) -> pa.Table:
         shingles, documents = np.unique(_shingle_sets(docs, width)[1], return_counts=True)
-        return pack(records_of(_COUNT, shingles, docs["shard"][0].as_py(), documents), shingles % buckets)
+        return by_shingle.post(records_of(_COUNT, shingles, docs["shard"][0].as_py(), documents))
 
-    return shards.applyInArrow(count, BLOCKS).groupBy("key").applyInArrow(_add_up, BLOCKS)
+    buckets = by_shingle.gather(shards.applyInArrow(report, BLOCKS))
+    return buckets.applyInArrow(lambda blocks: by_shard.post(_add_up(unpack(blocks, _COUNT))), BLOCKS)
 
 
-def signatures(shards: GroupedData, shared: DataFrame, width: int, threshold: Fraction, orders: int) -> DataFrame:
-    """A row per document: ``doc_id``, ``size``, ``digest``, ``shared`` and ``prefix_0`` onwards.
+def signatures(
+    shards: GroupedData, count: int, shared: DataFrame, width: int, threshold: Fraction, orders: int
+) -> DataFrame:
+    """A row per document: ``doc_id``, ``size``, ``n_shared``, ``digest``, ``shared`` and ``prefix_0`` onwards.
 
     ``shared`` holds the shingles that another document has too, and equal sets have an equal ``digest``.
     Where too few are shared for any link, the digest is null and the arrays are empty.
     """
     prefixes = ", ".join(f"prefix_{order} array<long>" for order in range(orders))
-    return shards.cogroup(shared.groupBy("key")).applyInArrow(
+    return shards.cogroup(_by_shard(count).gather(shared)).applyInArrow(
         lambda docs, blocks: _sign(docs, unpack(blocks, _COUNT), width, threshold, orders),
         f"doc_id long, size long, n_shared long, digest binary, shared array<long>, {prefixes}",
     )
@@ -64,13 +59,16 @@ def _shingle_sets(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[is_first], shingles[is_first]
 
 
-def _add_up(blocks: pa.Table) -> pa.Table:
-    counts = unpack(blocks, _COUNT)
+def _by_shard(count: int) -> Grouping:
+    return Grouping(_COUNT, lambda counts: counts["shard"], count)
+
+
+def _add_up(counts: np.ndarray) -> np.ndarray:
     first = first_occurrence(counts["shingle"])
     totals = np.bincount(first, counts["documents"])[first]
     counts, totals = counts[totals > 1], totals[totals > 1]
     counts["documents"] = totals
-    return pack(counts, counts["shard"])
+    return counts
 
 
 def _sign(docs: pa.Table, counts: np.ndarray, width: int, threshold: Fraction, orders: int) -> pa.Table:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from slotwise.llm.arrays import BLOCKS, first_occurrence, pack, records_of, scramble, sliced, unpack
+from slotwise.llm.arrays import first_occurrence, scramble, sliced
+from slotwise.llm.blocks import BLOCKS, Grouping, records_of, unpack
 from slotwise.llm.corpus import id_and_text, save, shard_count, shard_of, text_bytes
 from slotwise.llm.words import WORD_PATTERN, Words
 from slotwise.operators.skew import join_lookup
@@ -79,9 +80,14 @@ def _repeats(docs: DataFrame, window: int, buckets: int, shards: int) -> DataFra
     """
     # Sorting makes a retried task cut the same slices, and puts each slice's earliest holder first.
     ordered = docs.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id")
+    by_fingerprint = Grouping(_WINDOW, lambda records: records["fingerprint"] % buckets, buckets)
+
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            yield from by_fingerprint.post(_windows_to_post(batch, window)).to_batches()
+
     return (
-        ordered.mapInArrow(lambda batches: _post_windows(batches, window, buckets), BLOCKS)
-        .groupBy("key")
+        by_fingerprint.gather(ordered.mapInArrow(post, BLOCKS))
         .applyInArrow(_later_holders, "doc_id long, source_id long, position int, shift int")
         .groupBy("doc_id", "source_id", "shift", F.expr(f"int(position div {_TILE})").alias("tile"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, position % {_TILE})")).alias("mask"))
@@ -95,20 +101,18 @@ def _repeats(docs: DataFrame, window: int, buckets: int, shards: int) -> DataFra
     )
 
 
-def _post_windows(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send each window to the bucket of its fingerprint, without letting a common passage flood it.
+def _windows_to_post(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    """A slice's windows, in a form in which a common passage cannot flood the bucket of its fingerprint.
 
     Only a slice's first holder of a window goes there. Its other holders meet that first one under a
     fingerprint salted with its id: any earlier document will do as the source of a passage.
     """
-    for batch in sliced(batches):
-        records = _distinct_windows(batch, window)
-        first = first_occurrence(records["fingerprint"])
-        shared = np.bincount(first)[first] > 1
-        salted = records[shared]
-        salted["fingerprint"] ^= scramble(records["doc_id"][first[shared]])
-        posted = np.concatenate((records[first == np.arange(len(first))], salted))
-        yield from pack(posted, posted["fingerprint"] % buckets).to_batches()
+    records = _distinct_windows(batch, window)
+    first = first_occurrence(records["fingerprint"])
+    shared = np.bincount(first)[first] > 1
+    salted = records[shared]
+    salted["fingerprint"] ^= scramble(records["doc_id"][first[shared]])
+    return np.concatenate((records[first == np.arange(len(first))], salted))
 
 
 def _distinct_windows(batch: pa.RecordBatch, window: int) -> np.ndarray:

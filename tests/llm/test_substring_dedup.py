@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 
 from slotwise.llm import queries, substring_dedup
-from slotwise.llm.arrays import unpack
 from slotwise.llm.queries_sql import REPEATED_PASSAGES_SQL
 from slotwise.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
@@ -50,8 +49,8 @@ def test_white_space_survives_and_spans_name_the_words_removed(spark):
 
 def test_a_passage_in_every_document_does_not_gather_in_one_bucket():
     batches = [pa.record_batch({"doc_id": range(at, at + 50), "text": ["a b c"] * 50}) for at in range(0, 2000, 50)]
-    blocks = pa.Table.from_batches(substring_dedup._post_windows(batches, 3, 101))
-    assert max(Counter(unpack(blocks, substring_dedup._WINDOW)["fingerprint"].tolist()).values()) == 50
+    posted = Counter(mark for batch in batches for mark in substring_dedup._windows_to_post(batch, 3)["fingerprint"])
+    assert max(posted.values()) == 50
 
 
 def test_empty_table(spark):

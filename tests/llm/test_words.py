@@ -5,7 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotwise.llm.arrays import first_occurrence, pack, records_of, text_slices, unpack
+from slotwise.llm.arrays import first_occurrence, text_slices
+from slotwise.llm.blocks import Grouping, pack, records_of, unpack
 from slotwise.llm.words import Words, count_words
 from tests.llm import brute_force
 
@@ -38,3 +39,14 @@ def test_blocks_give_back_the_records_of_their_key(values):
     found = {key: unpack(blocks.slice(row, 1), dtype).tolist() for row, key in enumerate(blocks["key"].to_pylist())}
     assert found == {v // 7: [(other, other % 2) for other in values if other // 7 == v // 7] for v in values}
     assert first_occurrence(column).tolist() == [values.index(value) for value in values]
+
+
+def test_records_reach_their_key_over_several_shuffles(spark):
+    dtype = np.dtype([("value", "<u8")])
+    grouping = Grouping(dtype, lambda records: records["value"] % 50, keys=50, fan_out=4)
+    posted = grouping.post(records_of(dtype, np.arange(1000)))
+    assert len(posted) == 4
+    groups = grouping.gather(spark.createDataFrame(posted)).applyInArrow(
+        lambda blocks: pa.table({"values": [sorted(unpack(blocks, dtype)["value"].tolist())]}), "values array<long>"
+    )
+    assert sorted(row[0] for row in groups.collect()) == [list(range(key, 1000, 50)) for key in range(50)]
