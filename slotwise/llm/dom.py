@@ -44,18 +44,22 @@ class Element:
 
 
 def parse(html: str) -> list[Element]:
-    """The elements in page order, the body first. Character references are decoded and ``<br>`` is a space."""
-    tree, position = _TreeBuilder(), 0
+    """The elements in page order, the body first. Character references are decoded.
+
+    One ``<br>`` is a space, while two in a row part paragraphs.
+    """
+    tree, position, tag = _TreeBuilder(), 0, ""
     while markup := _MARKUP.search(html, position):
-        tree.add_text(html[position : markup.start()])
+        tree.add_text(text := html[position : markup.start()])
+        follows_break = tag == "br" and not text.strip()
         position, tag = markup.end(), (markup[2] or "").lower()
-        if tag == "br":
+        if tag == "br" and not follows_break:
             tree.add_text(" ")
         elif not tag or tag in _VOID or tag in _FRAME:
             continue
         elif markup[1]:
             tree.end(tag)
-        elif tag == "hr" or markup[3] == "/" or markup[3].endswith((" /", '"/', "'/")):
+        elif tag in ("br", "hr") or markup[3] == "/" or markup[3].endswith((" /", '"/', "'/")):
             tree.start(tag, markup[3])
             tree.end(tag)
         elif tag in _UNSEEN:

@@ -35,7 +35,8 @@ _LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)"""
 _STATE_LABEL = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 _HIDDEN_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""", re.IGNORECASE)
 
-# Density sums count this many times inside <main>, and again inside <article>.
+# Density sums count this many times inside <main>, again inside <article>, and in the choice of the
+# best subtree once more beside the headline.
 _LANDMARK_FACTOR = 4.0
 
 # A further region needs this share of the best density sum, so that a stray notice is not one.
@@ -108,6 +109,15 @@ class _Node:
     def score(self) -> float:
         return self.density_sum * _LANDMARK_FACTOR ** (self.in_main + bool(self.article))
 
+    @property
+    def is_titled(self) -> bool:
+        return self.parent is not None and any(child.tag == "h1" for child in self.children)
+
+    @property
+    def is_running_text(self) -> bool:
+        """Whether most text stands in paragraphs. That of comments and teasers stands in a box each."""
+        return 2 * sum(child.chars for child in self.children if child.tag not in _FLOW_TAGS) < self.chars
+
     @property
     def is_menu(self) -> bool:
         is_prose = self.tag in ("p", "body") or self.tag in INLINE or self.has_headline
@@ -138,7 +148,7 @@ class _Page:
 
     def regions(self) -> list[_Node]:
         """The disjoint subtrees that make up the article, in page order."""
-        best = max(self.body.subtree(), key=lambda node: node.score)
+        best = max(self.body.subtree(), key=lambda node: node.score * _LANDMARK_FACTOR**node.is_titled)
         if best.chars == best.link_chars:
             return []
         best = best.article or next(node for node in best.path_to_body() if node.tag not in _FLOW_TAGS)
@@ -146,11 +156,11 @@ class _Page:
         threshold, on_path = min(node.density for node in path), set(path)
         least_score = _MIN_REGION_SHARE * max(node.score for node in best.subtree())
 
-        chosen = {best}
+        chosen = {best, *_continuations(best)}
         for branch in (child for ancestor in path[1:] for child in ancestor.children if child not in on_path):
             if branch.density >= threshold:
                 region = max(branch.subtree(), key=lambda node: node.score)
-                if region.score >= least_score and bool(region.article) == bool(best.article):
+                if region.score >= least_score and region.is_running_text and bool(region.article) == bool(best.article):
                     chosen.add(region)
 
         regions, headline = [], []
@@ -196,6 +206,19 @@ class _Page:
             node.density_sum = own + sum(child.density for child in node.children)
 
 
+def _continuations(best: _Node) -> Iterator[_Node]:
+    """The siblings that carry on the same article, however short: like sections, and a lead beside the headline."""
+    if best.parent is None or best.article:
+        return
+    is_section = best.tag == "section" or bool(best.element.attributes.strip())
+    has_lead = best.parent.parent is not None and best.parent.has_headline and not best.has_headline
+    for sibling in best.parent.children:
+        is_alike = (sibling.tag, sibling.element.attributes) == (best.tag, best.element.attributes)
+        is_flow = sibling.tag in _FLOW_TAGS and sibling.tag not in INLINE
+        if not sibling.is_menu and ((is_section and is_alike) or (has_lead and is_flow)):
+            yield sibling
+
+
 def _is_furniture(element: Element, in_content: bool) -> bool:
     """Whether the markup declares so. The header of an article holds its title and is not furniture."""
     words = _label_words(element.attributes) if element.attributes else set()

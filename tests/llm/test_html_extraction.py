@@ -37,6 +37,10 @@ LAYOUTS = {
     "unclosed": f"<DIV>{LINKS}</div></span><ARTICLE>{HEADLINE}" + "".join(f"<P><b>{b}<br>" for b in BLOCKS[1:]),
     "hidden parts": f"<div>{HEADLINE}<p hidden>{NOTE}</p><p style='display: none'>{NOTE}</p>{BODY}<!-- <p>x --></div>",
     "unlabelled comments": f"<article>{HEADLINE}{BODY}</article><div>{COMMENTS}</div>",
+    "bare comments": f"<div>{LINKS}</div><div>{HEADLINE}{BODY}</div><div>{COMMENTS[: len(COMMENTS) // 3]}",
+    "lead apart": f"<div>{HEADLINE}{''.join(PARAGRAPHS[:2])}<div>{''.join(PARAGRAPHS[2:])}</div></div><p>{NOTE}",
+    "like sections": f"<main>{HEADLINE}<div>{''.join(f'<div class=part>{p}</div>' for p in PARAGRAPHS)}",
+    "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br> <BR/>'.join(BLOCKS[1:])}</div>",
 }
 
 
