@@ -15,7 +15,7 @@ COMMON_WORDS = {
 }
 _SYLLABLES = "ba che di fo gu han jel kir lom mun nä pé qui ros sta tul ver wo zi".split()
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "no\u00a0break\u3000here\x1c\x85", "😀 e\u0301 İ ẞ \x00 \u2028", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "no\u00a0gap\u3000here\x1c\x85", "😀 e\u0301 İ ẞ \x00\u2028", "x" * 70_000]
 
 # Names that the operators use for their own columns.
 _WORKING_NAMES = "row size count shard key target weight copies verdict root digest kept host ids score lot".split()

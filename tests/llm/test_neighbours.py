@@ -68,7 +68,7 @@ def test_odd_rows_and_ties(spark):
 def test_a_crowd_of_equal_vectors_yields_its_smallest_ids(spark):
     table = docs_of(spark, [(vec_id, [0.1, 0.7, 0.3]) for vec_id in range(900)], SCHEMA)
     found = ranked(nearest_neighbours(table, table.where("vec_id in (1, 500)"), 3, ForestSettings(shard_rows=200)))
-    assert {query_id: list(dict(neighbours)) for query_id, neighbours in found.items()} == {1: [0, 2, 3], 500: [0, 1, 2]}
+    assert {query_id: list(dict(best)) for query_id, best in found.items()} == {1: [0, 2, 3], 500: [0, 1, 2]}
 
 
 def test_empty_tables(spark):

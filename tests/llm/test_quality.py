@@ -70,7 +70,8 @@ def test_empty_table(spark):
 
 
 def test_query_agrees_with_labels_that_it_never_sees(spark, season_dir):
-    labelled = queries.quality_verdicts(spark, season_dir).join(queries.read_table(spark, season_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, season_dir, "labels")
+    labelled = queries.quality_verdicts(spark, season_dir).join(labels, "doc_id")
     outcomes = tally(labelled.where("n_words >= 50"), "quality", "kept")
     assert outcomes[1, False] == 0 < outcomes[1, True]
     assert outcomes[0, False] >= 9 * outcomes[0, True]
