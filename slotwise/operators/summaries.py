@@ -15,7 +15,7 @@ WEEKLY_MEASURES = ["actual_cups", "actual_rev", "avg_cups_per_hour", "peak_hour"
 
 
 def daily_actuals(sales: DataFrame, *extra: Column) -> DataFrame:
-    """Cups and revenue per store and date, with the labels of the day's first row. Works on a stream."""
+    """Cups and revenue per store and date, with the labels of the day's first row."""
     days = sales.groupBy(*DAY_KEY).agg(
         F.min_by(F.struct("weekday", "week_num"), "entry_id").alias("labels"),
         F.sum("cups").alias("actual_cups"),
@@ -63,15 +63,10 @@ def weekly_slot_totals(sales: DataFrame, *extra: Column, week: str = "week_start
     )
 
 
-def summarize_weeks(slots: DataFrame) -> DataFrame:
-    """The weekly summary of ``weekly_slot_totals`` rows."""
-    weeks = slots.groupBy(*WEEK_KEY).agg(*_weekly_measures())
-    return weeks.select(*WEEK_KEY, week_label(F.col("week_start")).alias("week_num"), *WEEKLY_MEASURES)
-
-
 def weekly_summary(sales: DataFrame) -> DataFrame:
     """Totals, cups per active hour and the peak hour, per store and calendar week."""
-    return summarize_weeks(weekly_slot_totals(sales))
+    weeks = weekly_slot_totals(sales).groupBy(*WEEK_KEY).agg(*_weekly_measures())
+    return weeks.select(*WEEK_KEY, week_label(F.col("week_start")).alias("week_num"), *WEEKLY_MEASURES)
 
 
 def weekly_summary_by_label(sales: DataFrame) -> DataFrame:
