@@ -8,13 +8,17 @@ fixed in words, as the targets are, so a source misses its target by at most hal
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.llm.corpus import save, saved, text_of
 from slotwise.llm.words import count_words
-from slotwise.operators.skew import join_lookup, with_position, with_running_totals
+from slotwise.operators.skew import join_lookup
+
+# Rankings are first counted in this many bins, so that only one bin of a source has to be sorted.
+_RANKING_BINS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,9 @@ def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
         F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("lot"),
     ).withColumn("importance", recipe.importance(F.col("size")))
     with saved(sized.drop("row"), "sizes") as sizes:
-        sources = save(_allocate(_weigh(sizes, recipe), recipe), "targets")
+        sources = _allocate(_weigh(sizes, recipe), recipe)
         sources = save(sources.join(_cutoffs(sizes, sources), "place", "left"), "cutoffs")
-    is_drawn = F.coalesce(_ranking() <= F.col("cutoff"), F.lit(False)) & _may_be_drawn()
+    is_drawn = _may_be_drawn() & F.coalesce(_ranking() < F.col("cutoff"), F.lit(True))
     return join_lookup(sized, sources, ["source"]).withColumn("copies", F.col("whole") + is_drawn.cast("int"))
 
 
@@ -75,14 +79,23 @@ def _weigh(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     # A decimal sum does not depend on the order of the rows.
     mass = F.sum((F.col("importance") * F.col("size")).cast("decimal(38, 9)")).cast("double")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), mass.alias("mass"))
-    sources = save(sources.withColumns({"corpus": F.lit(0), "is_null": F.col("source").isNull()}), "sources")
     if isinstance(recipe.weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in recipe.weights.items()]
         weight = F.coalesce(*named, F.lit(0.0))
     else:
-        weight = F.lit([float(w) for w in recipe.weights])[(F.col("place") - 1) % len(recipe.weights)]
-    placed = with_position(sources, ["corpus"], ["is_null", "source"], "place")
-    return save(placed.select("source", "place", "source_size", "mass", weight.alias("weight")), "weights")
+        weight = F.lit([float(w) for w in recipe.weights])[F.col("place") % len(recipe.weights)]
+    return _with_place(sources.orderBy(F.asc_nulls_last("source"))).withColumn("weight", weight)
+
+
+def _with_place(ordered: DataFrame) -> DataFrame:
+    """Number sorted rows from 0, each partition starting where the one before it ends."""
+    ordered = ordered.withColumns({"partition": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+    ordered = save(ordered, "sources")
+    partitions = sorted(ordered.groupBy("partition").agg(F.min("number"), F.count("*")).collect())
+    starts = accumulate((rows for _, _, rows in partitions), initial=0)
+    shifts = {partition: start - first for (partition, first, _), start in zip(partitions, starts)}
+    shift = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])[F.col("partition")]
+    return ordered.withColumn("place", F.col("number") + shift).drop("partition", "number")
 
 
 def _allocate(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -110,15 +123,36 @@ def _allocate(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _cutoffs(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the last ranking that brings the words drawn closer to ``to_draw``.
+    """Per source, the ranking of the first document that would lead the words drawn away from ``to_draw``.
 
-    The running totals are taken piece by piece, so that no task has to sort a whole source.
+    It lies in the bin that crosses the target or opens the next one. There is none if all documents are drawn.
     """
-    ranked = join_lookup(sizes, sources, ["source"]).where(_may_be_drawn())
-    with saved(ranked.select("place", "size", "to_draw", _ranking().alias("ranking")), "rankings") as ranked:
-        drawn = with_running_totals(ranked, ["place"], ["ranking"], words=F.col("size"))
-        drawn = drawn.where(F.col("words") - F.col("size") / 2 < F.col("to_draw"))
-        return save(drawn.groupBy("place").agg(F.max("ranking").alias("cutoff")), "drawn")
+    odds_ratio = F.col("ranking.odds_ratio")
+    ranked = (
+        join_lookup(sizes, sources, ["source"])
+        .where(_may_be_drawn())
+        .select("place", "size", "to_draw", _ranking().alias("ranking"))
+        .withColumn("bin", F.floor(odds_ratio / (1 + odds_ratio) * _RANKING_BINS))
+    )
+    by_bin = Window.partitionBy("place").orderBy("bin")
+    last_bins = (
+        ranked.groupBy("place", "to_draw", "bin")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("lacking", F.col("to_draw") - (F.sum("words").over(by_bin) - F.col("words")))
+        .where(F.col("words") >= F.col("lacking"))
+        .withColumn("nth", F.row_number().over(by_bin))
+        .where(F.col("nth") <= 2)
+    )
+    so_far = Window.partitionBy("place").orderBy("ranking")
+    return (
+        ranked.join(last_bins.select("place", "bin", "lacking"), ["place", "bin"])
+        .groupBy("place", "ranking", "lacking")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("overshoots", F.sum("words").over(so_far) - F.col("words") / 2 >= F.max("lacking").over(so_far))
+        .where("overshoots")
+        .groupBy("place")
+        .agg(F.min("ranking").alias("cutoff"))
+    )
 
 
 def _may_be_drawn() -> Column:
