@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import codes_of, ranges, sliced, text_slices
+from slotwise.llm.arrays import codes_of, ranges, run_bounds, sliced, text_slices
 from slotwise.llm.corpus import save, saved, text_of
 from slotwise.llm.words import Words
 
@@ -31,6 +31,9 @@ _WORD_EDGES = string.punctuation + "¡¿«»‘’‚“”„…"
 # Medians are exact over shares counted in steps of one in this many, which bounds their aggregation buffers.
 _SHARE_STEPS = 2000
 
+# References are medians over these counts, one for each of five panels of documents.
+_PANELS = [f"panel_{number}" for number in range(5)]
+
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
     "kept boolean, class_distance double, word_distance double"
@@ -87,13 +90,16 @@ def keep_good_documents(
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> References:
     """Learn each language's histograms from all its documents that pass the base rules.
 
-    A character class gets its median share over the documents, which a junk minority cannot move.
+    Documents are dealt into panels by a MinHash, and a reference takes the median over the panels. A group of
+    copies, however large, falls into one panel and so cannot pass for the language. Within a panel, a
+    character class gets its median share over the documents, which a junk minority cannot move.
     """
+    schema = "lang string, word string, class int, step int, " + ", ".join(f"{name} long" for name in _PANELS)
     counts = (
         docs.select(F.col("lang").cast("string"), text_of())
-        .mapInArrow(lambda batches: _tally(batches, rules), "lang string, word string, class int, step int, n long")
+        .mapInArrow(lambda batches: _tally(batches, rules), schema)
         .groupBy("lang", "word", "class", "step")
-        .agg(F.sum("n").alias("n"))
+        .agg(*[F.sum(name).alias(name) for name in _PANELS])
     )
     with saved(counts, "quality-counts") as counts:
         steps, words = counts.where(F.col("word").isNull()), counts.where(F.col("word").isNotNull())
@@ -114,9 +120,10 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 
 
 def _median_classes(steps: DataFrame, keys: list[str], rules: QualityRules) -> DataFrame:
+    share = _median([F.percentile("step", 0.5, F.col(name)) / _SHARE_STEPS for name in _PANELS])
     return (
         steps.groupBy(*keys, "class")
-        .agg((F.percentile("step", 0.5, F.col("n")) / _SHARE_STEPS).alias("share"), F.sum("n").alias("docs"))
+        .agg(share.alias("share"), F.sum(sum(map(F.col, _PANELS))).alias("docs"))
         .where(F.col("docs") >= rules.min_reference_docs)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("class", "share")))["share"].alias("classes"))
@@ -126,42 +133,58 @@ def _median_classes(steps: DataFrame, keys: list[str], rules: QualityRules) -> D
 
 def _commonest_words(words: DataFrame, rules: QualityRules) -> DataFrame:
     """Spark applies the rank limit before the shuffle too, so no task sees a language's whole vocabulary."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    totals = save(words.groupBy("lang").agg(F.struct(*[F.sum(n).alias(n) for n in _PANELS]).alias("all")), "totals")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
     return (
         words.where(F.col("word") != "")
+        .join(totals, "lang")
+        .select("lang", "word", _median([F.try_divide(name, f"all.{name}") for name in _PANELS]).alias("share"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= rules.common_words)
         .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
-        .join(words.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
-        .selectExpr("lang", "top.word AS words", "transform(top.n, n -> n / total) AS shares")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("top"))
+        .selectExpr("lang", "top.word AS words", "top.share AS shares")
     )
 
 
+def _median(values: list[Column]) -> Column:
+    """The median of those values that are not null."""
+    ordered = F.sort_array(F.array(*values), asc=False)
+    count = sum(value.isNotNull().cast("int") for value in values)
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+
+
 def _tally(batches: Iterable[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Per language, how often each word occurs, and how many documents have each share of each class."""
+    """Per language and panel, how often each word occurs, and how many documents have each share of each class."""
     for batch in sliced(batches):
         texts = _Texts(batch["text"], rules)
+        panels = texts.panels()
         for lang, rows in _rows_by_language(batch["lang"], ~texts.base_failed):
-            times = np.bincount(texts.terms_of(rows))
-            seen = np.flatnonzero(times)
-            yield _tally_rows(lang, times[seen], words=texts.terms.take(seen))
+            terms, times = _count_by_panel(texts.terms_of(rows), np.repeat(panels[rows], texts.words.counts[rows]))
+            yield _tally_rows(lang, times, words=texts.terms.take(terms))
 
-            counts = texts.class_counts[rows]
+            counts, classes = texts.class_counts[rows], len(CHARACTER_CLASSES)
             steps = np.rint(counts / counts.sum(axis=1, keepdims=True) * _SHARE_STEPS).astype(np.int32)
-            classes = np.arange(len(CHARACTER_CLASSES), dtype=np.int32)
-            cells, docs = np.unique(steps * len(classes) + classes, return_counts=True)
-            yield _tally_rows(lang, docs, classes=cells % len(classes), steps=cells // len(classes))
+            cells, docs = _count_by_panel(steps * classes + np.arange(classes), panels[rows, None])
+            yield _tally_rows(lang, docs, classes=cells % classes, steps=cells // classes)
 
 
-def _tally_rows(lang: str | None, n: np.ndarray, words=None, classes=None, steps=None) -> pa.RecordBatch:
+def _count_by_panel(items: np.ndarray, panels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct items, and a row of counts for each."""
+    cells = (items.astype(np.int64) * len(_PANELS) + panels).ravel()
+    counts = np.bincount(cells, minlength=(int(items.max()) + 1) * len(_PANELS)).reshape(-1, len(_PANELS))
+    seen = np.flatnonzero(counts.any(axis=1)).astype(np.int32)
+    return seen, counts[seen]
+
+
+def _tally_rows(lang: str | None, counts: np.ndarray, words=None, classes=None, steps=None) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "lang": pa.repeat(pa.scalar(lang, pa.string()), len(n)),
-            "word": pa.nulls(len(n), pa.string()) if words is None else words,
-            "class": pa.nulls(len(n), pa.int32()) if classes is None else classes,
-            "step": pa.nulls(len(n), pa.int32()) if steps is None else steps,
-            "n": n,
+            "lang": pa.repeat(pa.scalar(lang, pa.string()), len(counts)),
+            "word": pa.nulls(len(counts), pa.string()) if words is None else words,
+            "class": pa.nulls(len(counts), pa.int32()) if classes is None else classes,
+            "step": pa.nulls(len(counts), pa.int32()) if steps is None else steps,
+            **dict(zip(_PANELS, counts.T)),
         }
     )
 
@@ -243,6 +266,13 @@ class _Texts:
             "n_repeat_words": self._repeat_words,
         }
 
+    def panels(self) -> np.ndarray:
+        """Each text's panel, by its smallest three-word fingerprint, which near copies mostly share."""
+        rows, starts = self.words.windows(3, keep_short=True)
+        firsts, panels = run_bounds(rows)[:-1], np.zeros(len(self._texts), np.int64)
+        panels[rows[firsts]] = np.minimum.reduceat(self.words.fingerprints(rows, starts, 3), firsts) % len(_PANELS)
+        return panels
+
     def terms_of(self, rows: np.ndarray) -> np.ndarray:
         return self._term_of_word[self.words.codes[ranges(self.words.offsets[rows], self.words.counts[rows])]]
 

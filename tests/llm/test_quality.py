@@ -9,7 +9,7 @@ import pytest
 from slotwise.llm import queries
 from slotwise.llm.quality import fit_references, jensen_shannon, judge_quality, keep_good_documents
 from tests.llm import brute_force
-from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, docs_of, prose, tally
+from tests.llm.corpora import COMMON_WORDS, ODD_TEXTS, docs_of, edited, prose, tally
 
 SCHEMA = "doc_id long, text string, lang string"
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -55,6 +55,14 @@ def test_references_withstand_a_third_of_junk_and_judge_unseen_documents(spark):
     assert tally(judge_quality(unseen, references=references), "doc_id", "kept") == Counter([(1, True), (2, False)])
 
 
+def test_a_group_of_copies_that_outnumbers_its_language_does_not_become_the_reference(spark):
+    # A deliberately corrupted text, made up for the test.
+    spam = " ".join(f"OFFER{n % 40} CODE{n}" for n in range(100))
+    copies = [(100 + seed, edited(spam, seed, seed % 2), "de") for seed in range(200)]
+    kept = keep_good_documents(docs_of(spark, CLEAN + copies, SCHEMA))
+    assert tally(kept, "doc_id", "text", "lang") == Counter(CLEAN)
+
+
 def test_a_corpus_too_small_for_references_is_judged_by_the_base_rules(spark):
     verdicts = judge_quality(docs_of(spark, [CLEAN[0], (1, "short", "en")], SCHEMA))
     assert tally(verdicts, "doc_id", "kept", "class_distance") == Counter([(0, True, None), (1, False, None)])
