@@ -17,11 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Late rows may correct any day, so stream state is never dropped. Keep it on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression more than doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

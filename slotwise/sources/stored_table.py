@@ -94,8 +94,9 @@ class StoredTable:
         """
         manifest = self._manifest()
         known = self._read(manifest.parts).where(F.col(id_column) >= F.lit(rows.agg(F.min(id_column)).first()[0]))
-        unseen = rows.join(known.select(id_column), id_column, "left_anti").to(self.schema).distinct()
-        self._commit(manifest, unseen, manifest.parts, batch := max(manifest.last_batch, 0) + 1)
+        unseen = rows.join(known.select(id_column), id_column, "left_anti").dropDuplicates([id_column])
+        batch = max(manifest.last_batch, 0) + 1
+        self._commit(manifest, unseen.to(self.schema), manifest.parts, batch)
         return batch
 
     def _manifest(self) -> _Manifest:
