@@ -2,12 +2,12 @@
 
 Every element gets a density: its characters per tag, marked down for links. An element whose children's
 densities have the greatest sum holds the article. The lowest density on the path from there up to the body
-is the threshold that any further region of content must reach. Parts that the markup itself declares to be
-navigation, adverts or comments count for nothing, since a long comment is as dense as any article.
+is the threshold that any further region of content must reach. Parts that markup, caption or shape show
+to be navigation, adverts or comments count for nothing, since a long comment is as dense as any article.
 """
 
 import math
-import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,25 +16,11 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.corpus import text_of
 from slotwise.llm.dom import HEADINGS, INLINE, Element, parse
-
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
-)
+from slotwise.llm.furniture import ADVERT_CAPTION, AFTERWORD_HEADING, SIDEBAR_MARKS, furniture_marks
 
 # Parts of a flow of text. The element that holds an article is never one of these, but the one around them.
 _FLOW_TAGS = INLINE | HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
 
-_LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_STATE_LABEL = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
-_HIDDEN_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""", re.IGNORECASE)
-
 # Density sums count this many times inside <main>, again inside <article>, and in the choice of the
 # best subtree once more beside the headline.
 _LANDMARK_FACTOR = 4.0
@@ -48,6 +34,9 @@ _MENU_LINK_SHARE = 0.7
 # A site's name and motto take fewer characters than this.
 _MASTHEAD_CHARS = 200
 
+# A caption, or the name and date over a comment, takes at most this many characters.
+_CAPTION_CHARS = 60
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per input row: ``page_id``, ``url`` and the ``text`` of its article.
@@ -88,12 +77,16 @@ class _Node:
         self.in_main = self.tag == "main" or bool(parent and parent.in_main)
         self.is_link = self.tag == "a" and "href" in element.attributes.lower()
         self.in_link = self.is_link or bool(parent and parent.in_link)
-        self.is_furniture = _is_furniture(element, bool(self.article) or self.in_main)
+        self.in_code = bool(parent and (parent.in_code or parent.tag in ("code", "pre")))
+        self.marks = furniture_marks(element, bool(self.article) or self.in_main, self.in_code)
+        self.is_furniture = bool(self.marks)
         self.in_furniture = self.is_furniture or bool(parent and parent.in_furniture)
         self.own_chars = sum(len(part.strip()) for part in element.content if isinstance(part, str))
         self.chars, self.link_chars = self.own_chars, self.own_chars * self.in_link
         self.tags = self.links = 0
         self.has_headline, self.has_main = self.tag == "h1", self.tag == "main"
+        self.has_sidebar = False
+        self.opener: _Node | None = None
         self.density = self.density_sum = 0.0
 
     def add(self, child: "_Node") -> None:
@@ -121,7 +114,30 @@ class _Node:
     @property
     def is_menu(self) -> bool:
         is_prose = self.tag in ("p", "body") or self.tag in INLINE or self.has_headline
-        return not is_prose and self.links > 1 and self.link_chars > _MENU_LINK_SHARE * self.chars
+        return not is_prose and self.links >= (1 if self.tag == "div" else 2) and self.is_mostly_links
+
+    @property
+    def is_mostly_links(self) -> bool:
+        return self.link_chars > _MENU_LINK_SHARE * self.chars
+
+    @property
+    def caption(self) -> str:
+        """The short text, in an element of its own, with which a box opens before it goes on; else empty."""
+        opener = self.opener
+        if opener in (None, self) or opener.own_chars > min(_CAPTION_CHARS, self.chars - 1):
+            return ""
+        return " ".join(" ".join(part for part in opener.element.content if isinstance(part, str)).split())
+
+    @property
+    def is_post(self) -> bool:
+        """Whether this is a box with a byline over a block of text. A part of an article opens with a heading."""
+        is_box = self.tag in ("div", "li") and any(child.tag not in INLINE for child in self.children)
+        return is_box and bool(self.caption) and not {self.opener.tag, self.opener.parent.tag} & (HEADINGS | {"p"})
+
+    @property
+    def is_thread(self) -> bool:
+        parts = [child for child in self.children if child.chars and child.tag not in HEADINGS]
+        return len(parts) > 1 and not self.own_chars and all(part.is_post for part in parts)
 
     def subtree(self) -> Iterator["_Node"]:
         """This node and those below it, in page order."""
@@ -137,6 +153,46 @@ class _Node:
         return path
 
 
+class _Outline:
+    """Where a page's unmarked text lies, which settles the cases that an element's own markup does not."""
+
+    def __init__(self, nodes: list[_Node]):
+        self._chars_by_article: Counter[_Node | None] = Counter()
+        paragraph_chars: Counter[_Node] = Counter()
+        unmarked = [node for node in nodes if not node.in_furniture and not node.in_link]
+        for node in unmarked:
+            self._chars_by_article[node.article] += node.own_chars
+            if node.tag == "p":
+                paragraph_chars[node.parent] += node.own_chars
+        self._chars = self._chars_by_article.total()
+
+        # A story is a headline with running text beside it, and all that stands in the same element.
+        titled = (node.parent for node in unmarked if node.tag == "h1")
+        self._story = {node for node in titled if paragraph_chars[node] > _MASTHEAD_CHARS}
+        for node in nodes:
+            if node.parent in self._story:
+                self._story.add(node)
+
+    def is_wrapper(self, node: _Node) -> bool:
+        """Whether a marked element holds the whole article, like a layout that is named after its sidebar."""
+        outweighs_rest = node.chars - node.link_chars > max(self._chars, _MASTHEAD_CHARS)
+        is_layout = node.marks == {"sidebar"} and node.has_sidebar
+        return node.has_main or ((node.has_headline or is_layout) and outweighs_rest)
+
+    def is_addition(self, node: _Node) -> bool:
+        """Whether an unmarked element holds comments, teasers or an advert, going by its place, shape or caption."""
+        if node.has_headline or node.has_main or (node.tag in _FLOW_TAGS and node.tag not in ("ol", "ul")):
+            return False
+        outer = node.parent.article
+        if node.tag == "article" and outer and self._chars_by_article[outer] > _MASTHEAD_CHARS:
+            return True
+        if self._story and node not in self._story and node.is_thread:
+            return True
+        if AFTERWORD_HEADING.fullmatch(caption := node.caption):
+            return node.opener.tag in HEADINGS
+        return bool(ADVERT_CAPTION.fullmatch(caption)) and 2 * node.chars < self._chars
+
+
 class _Page:
     def __init__(self, elements: list[Element]):
         self.nodes: list[_Node] = []
@@ -158,7 +214,7 @@ class _Page:
 
         chosen = {best, *_continuations(best)}
         for branch in (child for ancestor in path[1:] for child in ancestor.children if child not in on_path):
-            if branch.density >= threshold:
+            if branch.density >= threshold and not (best.article and best.has_headline):
                 region = max(branch.subtree(), key=lambda node: node.score)
                 if region.score >= least_score and region.is_running_text and bool(region.article) == bool(best.article):
                     chosen.add(region)
@@ -168,7 +224,8 @@ class _Page:
             if node in chosen:
                 regions.append(node)
             elif node.tag == "h1" and not regions and node not in on_path and not node.link_chars:
-                headline = [node]
+                is_site_name = node.parent not in on_path and node.parent.is_mostly_links
+                headline = headline if is_site_name else [node]
         return regions if any(region.has_headline for region in regions) else headline + regions
 
     def blocks(self, region: _Node) -> Iterator[str]:
@@ -188,15 +245,20 @@ class _Page:
                 pending += inner if node.tag in INLINE or node.parent.tag == "p" else [None, *inner, None]
 
     def _count(self) -> None:
-        """Sum from the leaves up. A wrapper around the whole article is no furniture, whatever it is called."""
-        unmarked = sum(node.own_chars for node in self.nodes if not node.in_furniture and not node.in_link)
+        """Sum from the leaves up, leaving out furniture. A node's ``opener`` is the one that holds its first text."""
+        outline = _Outline(self.nodes)
         for node in reversed(self.nodes[1:]):
-            outweighs_rest = node.chars - node.link_chars > max(unmarked, _MASTHEAD_CHARS)
-            if node.has_main or (node.has_headline and outweighs_rest):
-                node.is_furniture = False
+            node.opener = next(filter(None, (self._opener(node, part) for part in node.element.content)), None)
+            node.is_furniture = not outline.is_wrapper(node) if node.marks else outline.is_addition(node)
+            node.parent.has_sidebar |= node.has_sidebar or bool(node.marks & SIDEBAR_MARKS)
             if not node.is_furniture:
                 node.parent.add(node)
 
+    def _opener(self, node: _Node, part: str | int) -> _Node | None:
+        if isinstance(part, str):
+            return node if part.strip() else None
+        return None if self.nodes[part].is_furniture else self.nodes[part].opener
+
     def _measure(self) -> None:
         """Text that stands directly in an element counts as one more child of it."""
         link_share = self.body.link_chars / max(self.body.chars, 1)
@@ -217,23 +279,3 @@ def _continuations(best: _Node) -> Iterator[_Node]:
         is_flow = sibling.tag in _FLOW_TAGS and sibling.tag not in INLINE
         if not sibling.is_menu and ((is_section and is_alike) or (has_lead and is_flow)):
             yield sibling
-
-
-def _is_furniture(element: Element, in_content: bool) -> bool:
-    """Whether the markup declares so. The header of an article holds its title and is not furniture."""
-    words = _label_words(element.attributes) if element.attributes else set()
-    marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-    if in_content or words & {"article", "entry", "post"}:
-        marks.discard("header")
-    return bool(marks) or (bool(element.attributes) and _is_hidden(element.attributes))
-
-
-def _label_words(attributes: str) -> set[str]:
-    labels = [label for value in _LABEL.findall(attributes) for label in value.strip("\"'").split()]
-    names = " ".join(label for label in labels if not _STATE_LABEL.match(label))
-    return {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", names)}
-
-
-def _is_hidden(attributes: str) -> bool:
-    names = re.sub(r"""=\s*(?:"[^"]*"|'[^']*'|\S*)""", " ", attributes).lower().split()
-    return "hidden" in names or bool(_HIDDEN_STYLE.search(attributes))

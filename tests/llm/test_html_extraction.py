@@ -20,6 +20,7 @@ BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(10 + n, 120)}</p></div>" for n in range(8))
 NOTE = prose(4, 20)
+REPLIES = "".join(f"<article><p>{prose(10 + n, 120)}</p></article>" for n in range(4))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}</header>{BODY}"
@@ -41,6 +42,17 @@ LAYOUTS = {
     "lead apart": f"<div>{HEADLINE}{''.join(PARAGRAPHS[:2])}<div>{''.join(PARAGRAPHS[2:])}</div></div><p>{NOTE}",
     "like sections": f"<main>{HEADLINE}<div>{''.join(f'<div class=part>{p}</div>' for p in PARAGRAPHS)}",
     "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br> <BR/>'.join(BLOCKS[1:])}</div>",
+    "long thread": f"<div>{LINKS}</div><div>{HEADLINE}{BODY}</div><div>{COMMENTS * 5}</div>",
+    "headed comments": f"<div>{HEADLINE}{BODY}</div><div><h3>99 Comments</h3>{f'<p>{NOTE}' * 99}</div>",
+    "headed comments inside": f"<article>{HEADLINE}{BODY}<section><h2>Comments (8)</h2>{COMMENTS}</section>",
+    "nested articles": f"<article>{HEADLINE}{BODY}<section>{REPLIES}</section></article>",
+    "body in a nested article": f"<article>{HEADLINE}<article>{BODY}</article></article>",
+    "further articles": f"<main><article>{HEADLINE}{BODY}</article><section>{REPLIES}</section></main>",
+    "captioned advert": f"<div>{HEADLINE}<div><span>Advertisement</span><p>{NOTE}</p></div>{BODY}</div>",
+    "linked advert": f"<div>{HEADLINE}<div><a href=/buy>{NOTE}</a></div>{BODY}</div>",
+    "layout with a sidebar": f"<div>{HEADLINE}</div><div class=content-sidebar-wrap><div>{BODY}</div><aside>{NOTE}",
+    "site name as h1": f"<div><h1>Site</h1>{LINKS}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div>",
+    "field without a form": f"<div>{HEADLINE}{BODY}<label>Mail <input></label></div>",
 }
 
 
@@ -50,6 +62,18 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("opening", ["<h2>Part</h2>", "<p>Short.</p>"])
+def test_boxed_parts_of_an_article_are_not_taken_for_comments(opening):
+    parts = "".join(f"<div class=part>{opening}<p>{prose(20 + n, 120)}</p></div>" for n in range(30))
+    blocks = main_text(f"<div>{HEADLINE}{PARAGRAPHS[0]}</div><div>{parts}</div>").split("\n\n")
+    assert all(prose(20 + n, 120) in blocks for n in range(30))
+
+
+@pytest.mark.parametrize("opening", ["<p>Advertisement</p>", "<a href=#end>3 comments</a>"])
+def test_an_article_is_kept_whatever_caption_stands_over_it(opening):
+    assert main_text(f"<div>{HEADLINE}</div><div>{opening}{BODY}</div>").split("\n\n")[-4:] == BLOCKS[1:]
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -57,6 +81,8 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p> in<b>line</b>\n <a href='a>b'>link</a><br>end <img alt='>'></p>", "inline link end"),
         ("<div>lead<ul><li>one<li>two</ul>tail<hr>rule</div>", "lead\n\none\n\ntwo\n\ntail\n\nrule"),
         ("<article><h1>a</h1><p><b>b<br></article>", "a\n\nb"),
+        ('<h2 id="social-history">Social history</h2><p>text', "Social history\n\ntext"),
+        ('<pre><code>x = 1 <span class="comment"># why</span></code></pre>', "x = 1 # why"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><footer>{NOTE}</footer>", ""),
         (LINKS, ""),
