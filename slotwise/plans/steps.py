@@ -47,12 +47,11 @@ def step(steps: list[Step], name: str, *written: StoredTable) -> Iterator[None]:
     record(steps, Step(name, "ok", {table.name: table.read().count() for table in written}))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that each uses the cores that the others leave idle.
 
-    All of them run to their end; the first failure is raised after that.
+    Returns their results in order. All of them run to their end; the first failure is raised after that.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

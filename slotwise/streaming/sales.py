@@ -5,6 +5,7 @@ whichever way they came, and working it out again after a stop is harmless.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
 from typing import NamedTuple
 
@@ -43,8 +44,11 @@ def start_updates(
     """Like ``start_sales_load``, and after each batch with sales call ``update``."""
 
     def apply(batch: DataFrame, _: int) -> None:
-        _store(batch, warehouse)
-        with materialized(clean_sales(batch).select(*DAY_KEY, "week_start").distinct(), "changed-days") as days:
+        changed = materialized(clean_sales(batch).select(*DAY_KEY, "week_start").distinct(), "changed-days")
+        with ExitStack() as files:
+            days, _ = run_together(
+                batch.sparkSession, lambda: files.enter_context(changed), lambda: _store(batch, warehouse)
+            )
             if weeks := days.agg(F.collect_set("week_start")).first()[0]:
                 update(Changes(days, set(weeks)))
 
