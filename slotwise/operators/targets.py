@@ -176,6 +176,17 @@ def merge_targets(stored: DataFrame, new: DataFrame) -> DataFrame:
     return upsert(stored, new, SLOT_KEY, order=["row_id"])
 
 
+def weeks_to_merge(stored: DataFrame, new: DataFrame) -> set[date]:
+    """The weeks that ``merge_targets`` would change: those with a new or different target, or a repeated key.
+
+    Readable dates span 200 years, which bounds their number.
+    """
+    different = new.join(stored, TARGET_COLUMNS, "left_anti")
+    repeated = stored.groupBy("week_start", *SLOT_KEY).count().where(F.col("count") > 1)
+    weeks = different.select("week_start").union(repeated.select("week_start")).distinct()
+    return {row.week_start for row in weeks.collect()}
+
+
 def target_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     """What ``merge_targets`` would do to each key: ``insert``, ``update``, ``same`` or ``keep``."""
     old = stored.select(*SLOT_KEY, "row_id", *_measures_as("old"))

@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.cleaning import clean_targets
+from slotwise.operators.cleaning import clean_targets, in_weeks
 from slotwise.operators.merge import overlay
 from slotwise.operators.quality import MIN_HISTORY_DAYS
 from slotwise.operators.summaries import daily_summary, weekly_summary
-from slotwise.operators.targets import DAY_KEY, TARGET_MEASURES, dense_dates, dense_targets, merge_targets, slot_targets
+from slotwise.operators.targets import (
+    DAY_KEY,
+    TARGET_MEASURES,
+    dense_dates,
+    dense_targets,
+    merge_targets,
+    slot_targets,
+    weeks_to_merge,
+)
 from slotwise.plans.forecasts import publish_forecast_report, run_backtest
 from slotwise.plans.loading import load_sales, require_sales
 from slotwise.plans.steps import Step, record, run_together, step
@@ -72,8 +80,17 @@ def import_target_sheet(target_sheet: DataFrame, warehouse: Warehouse) -> None:
 
 
 def refresh_targets(sales: DataFrame, target_sheet: DataFrame | None, warehouse: Warehouse, as_of: date) -> None:
-    """Recompute the hourly targets and upsert them. No stored key is ever deleted."""
-    warehouse.targets.replace(merge_targets(current_targets(target_sheet, warehouse), slot_targets(sales, as_of)))
+    """Recompute the hourly targets and upsert them. No stored key is ever deleted.
+
+    Only the weeks in which something changes are merged and written, so a repeated run writes nothing.
+    """
+    table, new = warehouse.targets, slot_targets(sales, as_of)
+    if not table.exists():
+        table.replace(merge_targets(current_targets(target_sheet, warehouse), new))
+        return
+    with materialized(new, "new-targets") as new:
+        if weeks := weeks_to_merge(table.read(), new):
+            table.replace_weeks(merge_targets(table.read(weeks), in_weeks(new, sorted(weeks))), weeks)
 
 
 def refresh_dense_targets(sales: DataFrame, target_sheet: DataFrame | None, warehouse: Warehouse) -> None:

@@ -25,6 +25,9 @@ NO_BATCH = -1
 # A week that has collected more folders than this is rewritten as one, which bounds manifests and reads.
 MAX_PARTS_PER_WEEK = 24
 
+# The same for a table without weeks.
+MAX_PARTS = 24
+
 
 class _Part(NamedTuple):
     """A folder of data files, with the week that it holds, if any, and the batch that wrote it."""
@@ -74,7 +77,7 @@ class StoredTable:
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in used]
 
     def read(self, *, from_batch: int = NO_BATCH) -> DataFrame:
-        """The current rows, or those written from a batch on. Later writes do not change the result."""
+        """The current rows, or those written or merged from a batch on. Later writes do not change the result."""
         return self._read([part for part in self._manifest().parts if part.batch >= from_batch])
 
     def replace(self, rows: DataFrame) -> None:
@@ -121,7 +124,10 @@ class StoredTable:
         self._tidy(parts)
 
     def _tidy(self, parts: list[_Part]) -> None:
-        """Called after each write, with the folders now in force."""
+        """Merge the folders in force if there are too many. The newest batch stays apart, to be read on its own."""
+        if len(parts) > MAX_PARTS:
+            *older, newest = sorted(parts, key=lambda part: part.batch)
+            self._commit(self._manifest(), self._read(older), [newest], older[-1].batch)
 
     def _paths(self, parts: list[_Part]) -> list[str]:
         return [f"{self.folder.path}/{part.path}" for part in parts]
@@ -146,6 +152,12 @@ class WeeklyTable(StoredTable):
         parts = self._manifest().parts
         return self._read([part for part in parts if part.holds_any(weeks) and part.batch >= from_batch])
 
+    def replace_weeks(self, rows: DataFrame, weeks: Collection[date]) -> None:
+        """Make these rows the whole of the given weeks. Rows of other weeks are ignored, and their files stay."""
+        manifest = self._manifest()
+        kept = [part for part in manifest.parts if not part.holds_any(weeks)]
+        self._commit(manifest, rows.where(F.col("week_start").isin(list(weeks))).to(self.schema), kept, NO_BATCH)
+
     def compact(self, weeks: Collection[date] | None = None) -> None:
         """Rewrite all weeks, or the given ones, as one folder each. Other weeks are neither read nor written."""
         manifest = self._manifest()

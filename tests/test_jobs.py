@@ -1,7 +1,7 @@
 """What the batch jobs do on a second run, on bad input and after a stop."""
 
 import csv
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -87,6 +87,28 @@ def test_an_upsert_keeps_history_and_lets_new_targets_win(spark, warehouse, targ
     ]
 
 
+def test_an_upsert_rewrites_only_the_weeks_that_it_changes(spark, warehouse):
+    rows = [(date(2026, 1, 5) + timedelta(weeks=n), "12:00", 1, 100) for n in range(6)]
+
+    def folders_after(rows):
+        refresh.refresh_targets(sales_of(spark, rows), None, warehouse, AS_OF)
+        return set(warehouse.targets.data_folders())
+
+    first = folders_after(rows)
+    assert folders_after(rows) == first
+    rows.append((date(2026, 1, 12), "12:00", 1, 700))
+    rewritten = {folder.rpartition("week=")[2] for folder in folders_after(rows) - first}
+    assert rewritten == {"2026-01-19", "2026-01-26"}
+    expected = slot_targets(sales_of(spark, rows), AS_OF)
+    assert rows_of(warehouse.targets.read(), *expected.columns) == rows_of(expected)
+
+
+def test_an_upsert_settles_repeated_keys_in_weeks_without_new_targets(spark, warehouse, target_sheet):
+    refresh.import_target_sheet(target_sheet, warehouse)
+    refresh.refresh_targets(sales_of(spark, []), None, warehouse, AS_OF)
+    assert rows_of(warehouse.targets.read(), "target_rev") == [(200,), (300,), (400,)]
+
+
 def test_a_dense_refresh_replaces_whole_dates_warns_and_can_be_repeated(spark, warehouse, target_sheet, caplog):
     for _ in range(2):
         refresh.refresh_dense_targets(sales_of(spark, SHEET), target_sheet, warehouse)

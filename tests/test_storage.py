@@ -53,6 +53,16 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(s
     assert len(table.unused_folders()) == 1
 
 
+def test_an_appended_table_keeps_few_folders_and_its_newest_batch_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    for batch in range(6):
+        table.append(amounts(spark, batch), batch)
+        assert len(table.data_folders()) <= 3
+    assert stored(table.read()) == list(range(6))
+    assert (table.last_batch(), stored(table.read(from_batch=5))) == (5, [5])
+
+
 @also_for_exports
 def test_a_write_whose_task_fails_leaves_the_old_rows(spark, table):
     table.replace(amounts(spark, 1, 2))
