@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 # Element names by how HTML treats them.
 INLINE = frozenset(
@@ -43,12 +44,16 @@ class Element:
         self.content: list[str | int] = []
 
 
-def parse(html: str) -> list[Element]:
-    """The elements in page order, the body first. Character references are decoded.
+class Document(NamedTuple):
+    """A page's first ``<title>``, empty if it has none, and its elements in page order, the body first."""
 
-    One ``<br>`` is a space, while two in a row part paragraphs.
-    """
-    tree, position, tag = _TreeBuilder(), 0, ""
+    title: str
+    elements: list[Element]
+
+
+def parse(html: str) -> Document:
+    """Read a page, decoding character references. One ``<br>`` is a space, while two in a row part paragraphs."""
+    tree, title, position, tag = _TreeBuilder(), "", 0, ""
     while markup := _MARKUP.search(html, position):
         tree.add_text(text := html[position : markup.start()])
         follows_break = tag == "br" and not text.strip()
@@ -64,10 +69,17 @@ def parse(html: str) -> list[Element]:
             tree.end(tag)
         elif tag in _UNSEEN:
             position = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(html, position).start()
+            if tag == "title" and not title:
+                title = " ".join(_decoded(html[markup.end() : position]).split())
         else:
             tree.start(tag, markup[3])
     tree.add_text(html[position:])
-    return tree.elements
+    return Document(title, tree.elements)
+
+
+def _decoded(text: str) -> str:
+    """Python refuses to convert thousands of digits, and no character has a number that long."""
+    return unescape(re.sub(r"&#[0-9]{99,};?", "\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:
@@ -79,9 +91,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if text:
-            # Python refuses to convert thousands of digits, and no character has a number that long.
-            text = unescape(re.sub(r"&#[0-9]{99,};?", "�", text)) if "&" in text else text
-            self.elements[self._open[-1]].content.append(text)
+            self.elements[self._open[-1]].content.append(_decoded(text))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "a":

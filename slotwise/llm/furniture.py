@@ -16,6 +16,7 @@ _WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 SIDEBAR_MARKS = frozenset({"aside", "complementary", "sidebar"})
+MENU_MARKS = frozenset({"menu", "nav", "navbar", "navigation"})
 
 # The headings of what follows an article, and the captions of adverts within it.
 AFTERWORD_HEADING = re.compile(
@@ -25,6 +26,11 @@ AFTERWORD_HEADING = re.compile(
 )
 ADVERT_CAPTION = re.compile(r"(?:advertisement|sponsored(?: content| links?)?):?", re.IGNORECASE)
 
+# The wording of copyright lines and cookie notices.
+NOTICE_WORDING = re.compile(
+    r"^(?:©|copyright (?:©|\d{4}))|all rights reserved|(?:we|site) uses? cookies", re.IGNORECASE
+)
+
 _LABEL = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _STATE_LABEL = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 _HIDDEN_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=["']?true""", re.IGNORECASE)

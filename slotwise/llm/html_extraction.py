@@ -9,14 +9,22 @@ to be navigation, adverts or comments count for nothing, since a long comment is
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.corpus import text_of
-from slotwise.llm.dom import HEADINGS, INLINE, Element, parse
-from slotwise.llm.furniture import ADVERT_CAPTION, AFTERWORD_HEADING, SIDEBAR_MARKS, furniture_marks
+from slotwise.llm.dom import HEADINGS, INLINE, Document, Element, parse
+from slotwise.llm.furniture import (
+    ADVERT_CAPTION,
+    AFTERWORD_HEADING,
+    MENU_MARKS,
+    NOTICE_WORDING,
+    SIDEBAR_MARKS,
+    furniture_marks,
+)
 
 # Parts of a flow of text. The element that holds an article is never one of these, but the one around them.
 _FLOW_TAGS = INLINE | HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre table tbody thead tr ul".split())
@@ -34,6 +42,9 @@ _MENU_LINK_SHARE = 0.7
 # A site's name and motto take fewer characters than this.
 _MASTHEAD_CHARS = 200
 
+# A copyright line, a cookie notice or the blurb of a sidebar takes at most this many characters.
+_NOTICE_CHARS = 400
+
 # A caption, or the name and date over a comment, takes at most this many characters.
 _CAPTION_CHARS = 60
 
@@ -70,7 +81,7 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
 class _Node:
     """An element's measures. Counts cover its subtree, without the parts that are furniture."""
 
-    def __init__(self, element: Element, parent: "_Node | None"):
+    def __init__(self, element: Element, parent: "_Node | None", title: str):
         self.element, self.tag, self.parent = element, element.tag, parent
         self.children: list[_Node] = []
         self.article = self if self.tag == "article" else parent and parent.article
@@ -84,8 +95,10 @@ class _Node:
         self.own_chars = sum(len(part.strip()) for part in element.content if isinstance(part, str))
         self.chars, self.link_chars = self.own_chars, self.own_chars * self.in_link
         self.tags = self.links = 0
-        self.has_headline, self.has_main = self.tag == "h1", self.tag == "main"
-        self.has_sidebar = False
+        self.repeats_title = self.tag in HEADINGS and 2 * self.own_chars > len(title) and self.own_text in title
+        self.is_headline = self.tag == "h1" or self.repeats_title
+        self.has_headline, self.has_main = self.is_headline, self.tag == "main"
+        self.has_sidebar = self.has_menu = False
         self.opener: _Node | None = None
         self.density = self.density_sum = 0.0
 
@@ -98,13 +111,17 @@ class _Node:
         self.has_headline |= child.has_headline
         self.has_main |= child.has_main
 
+    @property
+    def own_text(self) -> str:
+        return " ".join(" ".join(part for part in self.element.content if isinstance(part, str)).split())
+
     @property
     def score(self) -> float:
         return self.density_sum * _LANDMARK_FACTOR ** (self.in_main + bool(self.article))
 
     @property
     def is_titled(self) -> bool:
-        return self.parent is not None and any(child.tag == "h1" for child in self.children)
+        return self.parent is not None and any(child.is_headline for child in self.children)
 
     @property
     def is_running_text(self) -> bool:
@@ -116,6 +133,11 @@ class _Node:
         is_prose = self.tag in ("p", "body") or self.tag in INLINE or self.has_headline
         return not is_prose and self.links >= (1 if self.tag == "div" else 2) and self.is_mostly_links
 
+    @property
+    def is_side_box(self) -> bool:
+        """Whether this is a menu with a few words about the site."""
+        return self.has_menu and not self.has_headline and self.chars - self.link_chars <= _NOTICE_CHARS
+
     @property
     def is_mostly_links(self) -> bool:
         return self.link_chars > _MENU_LINK_SHARE * self.chars
@@ -126,7 +148,11 @@ class _Node:
         opener = self.opener
         if opener in (None, self) or opener.own_chars > min(_CAPTION_CHARS, self.chars - 1):
             return ""
-        return " ".join(" ".join(part for part in opener.element.content if isinstance(part, str)).split())
+        return opener.own_text
+
+    @property
+    def is_notice(self) -> bool:
+        return 0 < self.chars <= _NOTICE_CHARS and bool(NOTICE_WORDING.search(self.opener.own_text))
 
     @property
     def is_post(self) -> bool:
@@ -139,6 +165,13 @@ class _Node:
         parts = [child for child in self.children if child.chars and child.tag not in HEADINGS]
         return len(parts) > 1 and not self.own_chars and all(part.is_post for part in parts)
 
+    @property
+    def is_row_of_boxes(self) -> bool:
+        """Whether this holds several boxes and nothing else, none of them opening with a heading as a section would."""
+        parts = [child for child in self.children if child.chars]
+        are_boxes = (part.tag in ("article", "div") and part.opener.tag not in HEADINGS for part in parts)
+        return len(parts) > 2 and not self.own_chars and all(are_boxes)
+
     def subtree(self) -> Iterator["_Node"]:
         """This node and those below it, in page order."""
         pending = [self]
@@ -159,34 +192,47 @@ class _Outline:
     def __init__(self, nodes: list[_Node]):
         self._chars_by_article: Counter[_Node | None] = Counter()
         paragraph_chars: Counter[_Node] = Counter()
+        long_paragraphs: Counter[_Node] = Counter()
         unmarked = [node for node in nodes if not node.in_furniture and not node.in_link]
         for node in unmarked:
             self._chars_by_article[node.article] += node.own_chars
             if node.tag == "p":
                 paragraph_chars[node.parent] += node.own_chars
+                long_paragraphs[node.parent] += node.own_chars > _CAPTION_CHARS
         self._chars = self._chars_by_article.total()
 
         # A story is a headline with running text beside it, and all that stands in the same element.
-        titled = (node.parent for node in unmarked if node.tag == "h1")
-        self._story = {node for node in titled if paragraph_chars[node] > _MASTHEAD_CHARS}
+        # A headline that the page's title does not confirm may be the site's name, and needs more than a motto.
+        self._story = {
+            node.parent
+            for node in unmarked
+            if node.is_headline
+            and paragraph_chars[node.parent] > (_CAPTION_CHARS if node.repeats_title else _MASTHEAD_CHARS)
+        }
+        self._is_more_than_lead = any(long_paragraphs[node] > 1 for node in self._story)
         for node in nodes:
             if node.parent in self._story:
                 self._story.add(node)
 
     def is_wrapper(self, node: _Node) -> bool:
-        """Whether a marked element holds the whole article, like a layout that is named after its sidebar."""
-        outweighs_rest = node.chars - node.link_chars > max(self._chars, _MASTHEAD_CHARS)
-        is_layout = node.marks == {"sidebar"} and node.has_sidebar
-        return node.has_main or ((node.has_headline or is_layout) and outweighs_rest)
+        """Whether a marked element holds the whole article, like a page-wide form or a layout named after its sidebar.
+
+        It must outweigh the unmarked text and show two of three signs: a headline, a page's layout, and length.
+        """
+        prose = node.chars - node.link_chars
+        is_layout = (node.marks == {"sidebar"} and node.has_sidebar) or (node.marks == {"form"} and node.has_menu)
+        signs = node.has_headline + is_layout + (prose > _MASTHEAD_CHARS)
+        return node.has_main or (prose > self._chars and signs >= 2)
 
     def is_addition(self, node: _Node) -> bool:
-        """Whether an unmarked element holds comments, teasers or an advert, going by its place, shape or caption."""
+        """Whether an unmarked element holds comments, teasers, a notice or an advert, by place, shape or wording."""
         if node.has_headline or node.has_main or (node.tag in _FLOW_TAGS and node.tag not in ("ol", "ul")):
             return False
         outer = node.parent.article
         if node.tag == "article" and outer and self._chars_by_article[outer] > _MASTHEAD_CHARS:
             return True
-        if self._story and node not in self._story and node.is_thread:
+        is_apart = bool(self._story) and node not in self._story
+        if is_apart and (node.is_thread or node.is_notice or (self._is_more_than_lead and node.is_row_of_boxes)):
             return True
         if AFTERWORD_HEADING.fullmatch(caption := node.caption):
             return node.opener.tag in HEADINGS
@@ -194,16 +240,17 @@ class _Outline:
 
 
 class _Page:
-    def __init__(self, elements: list[Element]):
+    def __init__(self, document: Document):
         self.nodes: list[_Node] = []
-        for element in elements:
-            self.nodes.append(_Node(element, None if element.parent is None else self.nodes[element.parent]))
+        for element in document.elements:
+            parent = None if element.parent is None else self.nodes[element.parent]
+            self.nodes.append(_Node(element, parent, document.title))
         self.body = self.nodes[0]
         self._count()
         self._measure()
 
     def regions(self) -> list[_Node]:
-        """The disjoint subtrees that make up the article, in page order."""
+        """The disjoint subtrees that make up the article, in page order. What precedes its headline is left out."""
         best = max(self.body.subtree(), key=lambda node: node.score * _LANDMARK_FACTOR**node.is_titled)
         if best.chars == best.link_chars:
             return []
@@ -216,17 +263,19 @@ class _Page:
         for branch in (child for ancestor in path[1:] for child in ancestor.children if child not in on_path):
             if branch.density >= threshold and not (best.article and best.has_headline):
                 region = max(branch.subtree(), key=lambda node: node.score)
-                if region.score >= least_score and region.is_running_text and bool(region.article) == bool(best.article):
+                is_prose = region.is_running_text and not region.is_side_box
+                if region.score >= least_score and is_prose and bool(region.article) == bool(best.article):
                     chosen.add(region)
 
         regions, headline = [], []
         for node in self.body.subtree():
             if node in chosen:
                 regions.append(node)
-            elif node.tag == "h1" and not regions and node not in on_path and not node.link_chars:
+            elif node.is_headline and not regions and node not in on_path and not node.link_chars:
                 is_site_name = node.parent not in on_path and node.parent.is_mostly_links
                 headline = headline if is_site_name else [node]
-        return regions if any(region.has_headline for region in regions) else headline + regions
+        from_headline = list(dropwhile(lambda region: not region.has_headline and region is not best, regions))
+        return from_headline if any(region.has_headline for region in regions) else headline + regions
 
     def blocks(self, region: _Node) -> Iterator[str]:
         """The runs of text between block boundaries, with white space collapsed. None marks a boundary."""
@@ -251,6 +300,7 @@ class _Page:
             node.opener = next(filter(None, (self._opener(node, part) for part in node.element.content)), None)
             node.is_furniture = not outline.is_wrapper(node) if node.marks else outline.is_addition(node)
             node.parent.has_sidebar |= node.has_sidebar or bool(node.marks & SIDEBAR_MARKS)
+            node.parent.has_menu |= node.has_menu or bool(node.marks & MENU_MARKS) or (node.links > 2 and node.is_menu)
             if not node.is_furniture:
                 node.parent.add(node)
 

@@ -53,6 +53,8 @@ LAYOUTS = {
     "layout with a sidebar": f"<div>{HEADLINE}</div><div class=content-sidebar-wrap><div>{BODY}</div><aside>{NOTE}",
     "site name as h1": f"<div><h1>Site</h1>{LINKS}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div>",
     "field without a form": f"<div>{HEADLINE}{BODY}<label>Mail <input></label></div>",
+    "nameless comments": f"<div>{HEADLINE}{BODY}</div><div>{f'<div><p>{prose(9, 120)}</p></div>' * 40}</div>",
+    "page-wide form": f"<form>{LINKS}<div><h2>{BLOCKS[0]}</h2>{BODY}</div></form>",
 }
 
 
@@ -62,6 +64,30 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+BRIEF = "The bridge over the river opens again on Monday, after two months of repairs."
+BRIEF_LAYOUTS = {
+    "layout with a sidebar": f"<div class=content-sidebar-wrap><div>{HEADLINE}<p>{BRIEF}</div><aside>{NOTE}</aside>",
+    "page-wide form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}<p>{BRIEF}</div></form>",
+    "long thread": f"<div>{HEADLINE}<p>{BRIEF}</div><div>{COMMENTS}</div>",
+    "headline as h2": f"<div><h2>{BLOCKS[0]}</h2><p>{BRIEF}</div><div>{COMMENTS}</div>",
+    "unlabelled notices": f"<div><p>We use cookies. {NOTE}</div><div>{HEADLINE}<p>{BRIEF}</div><div>&copy; {NOTE}",
+    "banner and sidebar": f"<div><p>{NOTE}</div><div>{HEADLINE}<p>{BRIEF}</div><div><p>{NOTE}</p>{LINKS}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", BRIEF_LAYOUTS)
+def test_a_brief_article_is_found_by_the_title_of_its_page(layout):
+    assert main_text(f"<title>{BLOCKS[0]} | Site</title>{BRIEF_LAYOUTS[layout]}") == f"{BLOCKS[0]}\n\n{BRIEF}"
+
+
+def test_a_long_form_is_no_article():
+    assert main_text(f"{LINKS}<form><h2>Terms</h2>{BODY}<button>Agree</button></form>") == ""
+
+
+def test_an_article_may_speak_of_cookies():
+    assert "We use cookies." in main_text(f"<div>{HEADLINE}{BODY}<div>We use cookies.</div></div>")
+
+
 @pytest.mark.parametrize("opening", ["<h2>Part</h2>", "<p>Short.</p>"])
 def test_boxed_parts_of_an_article_are_not_taken_for_comments(opening):
     parts = "".join(f"<div class=part>{opening}<p>{prose(20 + n, 120)}</p></div>" for n in range(30))
