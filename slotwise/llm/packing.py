@@ -21,6 +21,9 @@ from slotwise.llm.encoding import Encoder, id_type
 # The usual BM25 constants: how fast repeats of a term saturate, and how much a document's length counts.
 _K1, _B = 1.2, 0.75
 
+# A term that one in this many documents holds has its postings laid out as a full row, which adds up faster.
+_DENSE_FROM = 16
+
 _PIECES = (
     "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -31,21 +34,20 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     window: int = 4096,
-    query_terms: int = 64,
     shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Cut the documents' ids, each followed by ``end_id``, into pieces of sequences of at most ``window`` ids.
 
     A piece has ``doc_id``, ``copy``, its ``start`` in the document, ``length``, ``doc_tokens``,
     ``sequence_id``, its ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit numbers. Every
-    id lies in exactly one piece, and reruns agree. A seed searches with its ``query_terms`` heaviest terms;
-    documents that have none of them come last, and ties go to the smaller id.
+    id lies in exactly one piece, and reruns agree. A seed searches with all its terms; documents that have
+    none of them come last, and ties go to the smaller id.
 
     Null text is empty and gives just ``end_id``. Rows that share an id, or have none, are each packed,
     numbered by ``copy`` from 0, and share a window only if nothing else is left. Other columns are ignored.
     """
-    if window < 1 or query_terms < 1:
-        raise ValueError("window and query_terms must be at least 1")
+    if window < 1:
+        raise ValueError("window must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     dtype = id_type(definition, end_id)
 
@@ -60,7 +62,7 @@ def pack_documents(
         .mapInArrow(encode, "doc_id long, ids binary")
         .withColumn("shard", shard_of("doc_id", shard_count(text_bytes(docs), shard_bytes)))
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, dtype, window, query_terms), _PIECES)
+        .applyInArrow(lambda shard: _pack_shard(shard, dtype, window), _PIECES)
     )
 
 
@@ -91,26 +93,33 @@ class Bm25Index:
         frequencies = np.concatenate(frequencies, dtype=np.float32)
         rarity = np.log1p((len(documents) - self._holders + 0.5) / (self._holders + 0.5)).astype(np.float32)
         damping = np.repeat((_K1 * (1 - _B + _B * lengths / lengths.mean())).astype(np.float32), distinct)
-        self._weights = rarity[self._terms] * frequencies * (_K1 + 1) / (frequencies + damping)
+        weights = rarity[self._terms] * frequencies * (_K1 + 1) / (frequencies + damping)
+        docs = np.repeat(np.arange(len(documents), dtype=np.int32), distinct)
+
+        self._is_dense = self._holders * _DENSE_FROM >= len(documents)
+        self._dense_row, in_dense = np.cumsum(self._is_dense) - 1, self._is_dense[self._terms]
+        self._dense = np.zeros((self._is_dense.sum(), len(documents)), np.float32)
+        self._dense[self._dense_row[self._terms[in_dense]], docs[in_dense]] = weights[in_dense]
 
-        by_term = np.argsort(self._terms, kind="stable")
-        self._posted_docs = np.repeat(np.arange(len(documents), dtype=np.int32), distinct)[by_term]
-        self._posted_weights, self._posting_offsets = self._weights[by_term], offsets_of(self._holders)
+        by_term = np.flatnonzero(~in_dense)[np.argsort(self._terms[~in_dense], kind="stable")]
+        self._posted_docs, self._posted_weights = docs[by_term], weights[by_term]
+        self._posting_offsets = offsets_of(self._holders * ~self._is_dense)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the heaviest terms of document ``seed``."""
-        own = slice(self._term_offsets[seed], self._term_offsets[seed + 1])
-        query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
-        postings = ranges(self._posting_offsets[query], self._holders[query])
-        return np.bincount(self._posted_docs[postings], self._posted_weights[postings], len(self._term_offsets) - 1)
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's score for the terms of document ``seed``."""
+        query = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
+        frequent, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
+        scores = self._dense[self._dense_row[frequent]].sum(axis=0)
+        postings = ranges(self._posting_offsets[rare], self._holders[rare])
+        return scores + np.bincount(self._posted_docs[postings], self._posted_weights[postings], len(scores))
 
 
-def _pack_shard(shard: pa.Table, dtype: np.dtype, window: int, query_terms: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, dtype: np.dtype, window: int) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     documents = [np.frombuffer(ids, dtype) for ids in shard["ids"].to_pylist()]
     bounds = run_bounds(pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy())
     copies = np.repeat(np.column_stack((bounds[:-1], bounds[1:])), np.diff(bounds), axis=0)
-    order = np.fromiter(_retrieval_order(documents, copies, window, query_terms), np.int64)
+    order = np.fromiter(_retrieval_order(documents, copies, window), np.int64)
 
     # Laid end to end, the documents fall into pieces at their own bounds and at those of the windows.
     stream = np.concatenate([documents[row] for row in order], dtype="<u4")
@@ -133,7 +142,7 @@ def _pack_shard(shard: pa.Table, dtype: np.dtype, window: int, query_terms: int)
     )
 
 
-def _retrieval_order(documents: list[np.ndarray], copies: np.ndarray, window: int, query_terms: int) -> Iterator[int]:
+def _retrieval_order(documents: list[np.ndarray], copies: np.ndarray, window: int) -> Iterator[int]:
     """The rows as they fill window after window. ``copies`` gives each row the range of rows with its id."""
     index = Bm25Index(documents)
     is_used, scores, filled = np.zeros(len(documents), bool), np.zeros(len(documents)), 0
@@ -142,7 +151,7 @@ def _retrieval_order(documents: list[np.ndarray], copies: np.ndarray, window: in
         yield row
         is_used[row], scores[row] = True, -np.inf
         if filled == 0 or filled + len(documents[row]) > window:
-            scores = np.where(is_used, -np.inf, index.scores(row, query_terms))
+            scores = np.where(is_used, -np.inf, index.scores(row))
         own = slice(*copies[row])
         scores[own] = np.minimum(scores[own], -1)
         filled = (filled + len(documents[row])) % window

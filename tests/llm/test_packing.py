@@ -49,9 +49,10 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
         assert [np.frombuffer(ids, np.uint16).tolist() for ids in encoded] == ids_of(path, some)
 
 
-def test_index_scores_follow_the_bm25_formula():
+@pytest.mark.parametrize("count, terms, longest", [(25, 40, 30), (60, 2000, 300), (60, 40_000, 5), (4, 1, 1)])
+def test_index_scores_follow_the_bm25_formula(count, terms, longest):
     draw = random.Random(1)
-    documents = [draw.choices(range(40), k=draw.randint(1, 30)) for _ in range(25)]
+    documents = [draw.choices(range(terms), k=draw.randint(1, longest)) for _ in range(count)]
     mean_length = sum(map(len, documents)) / len(documents)
 
     def weight(term, document):
@@ -60,7 +61,7 @@ def test_index_scores_follow_the_bm25_formula():
         return rarity * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(document) / mean_length))
 
     expected = [sum(weight(term, document) for term in set(documents[3])) for document in documents]
-    assert Bm25Index(list(map(np.array, documents))).scores(3, 100) == pytest.approx(expected, rel=1e-5)
+    assert Bm25Index(list(map(np.array, documents))).scores(3) == pytest.approx(expected, rel=1e-5)
 
 
 def test_every_id_of_odd_rows_lies_in_one_piece_and_only_last_windows_are_short(spark, word_bpe):
