@@ -7,7 +7,7 @@ only the nodes that it adds, and a known one is a walk to the count at its termi
 
 import math
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from slotwise.llm.arrays import null_if_empty, sliced
+from slotwise.llm.arrays import null_if_empty, offsets_of, ranges, sliced
 from slotwise.llm.corpus import id_and_text
 
 WORD_START = "▁"
@@ -78,16 +78,24 @@ class PrefixTrie:
 
     def insert(self, pretoken: str) -> tuple[int, float]:
         """Add a pre-token if it is new, and return its token count and log probability."""
-        if len(self._scores) > self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, [0]
-        for char in pretoken:
-            edge = node << 21 | ord(char)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pretoken, path)
-            path.append(node)
-        return self._counts[node], self._scores[node]
+        return next(self.insert_all([pretoken]))
+
+    def insert_all(self, pretokens: Sequence[str]) -> Iterator[tuple[int, float]]:
+        """``insert`` for each in turn. A walk resumes where it parts from the last, so sorted input is fastest."""
+        path = [0]
+        for pretoken, shared in zip(pretokens, _shared_with_previous(pretokens)):
+            if len(self._scores) > self._max_nodes:
+                self._clear()
+                shared = 0
+            del path[shared + 1 :]
+            children, node = self._children, path[-1]
+            for char in pretoken[shared:]:
+                edge = ord(char) << 40 | node
+                node = children.get(edge)
+                if node is None:
+                    node = children[edge] = self._add_node(pretoken, path)
+                path.append(node)
+            yield self._counts[node], self._scores[node]
 
     def _clear(self) -> None:
         self._children: dict[int, int] = {}
@@ -111,12 +119,23 @@ class PrefixTrie:
         return len(scores) - 1
 
 
+def _shared_with_previous(words: Sequence[str]) -> list[int]:
+    """How many leading characters each word has in common with the one before it."""
+    points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    starts, shorter = offsets_of(lengths)[:-1], np.minimum(lengths[:-1], lengths[1:])
+    differs = points[ranges(starts[:-1], shorter)] != points[ranges(starts[1:], shorter)]
+    differences, firsts = np.flatnonzero(np.append(differs, True)), offsets_of(shorter)[:-1]
+    return [0, *np.minimum(differences[np.searchsorted(differences, firsts)] - firsts, shorter).tolist()]
+
+
 def _count(batches: Iterable[pa.RecordBatch], trie: PrefixTrie) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         split = pc.split_pattern(null_if_empty(batch["text"]), " ")
         pretokens = split.flatten().dictionary_encode()
-        distinct = pretokens.dictionary.to_numpy(zero_copy_only=False)
-        counts, scores = np.array([trie.insert(WORD_START + word) for word in distinct]).reshape(-1, 2).T
+        order = pc.sort_indices(pretokens.dictionary).to_numpy()
+        distinct = [WORD_START + word for word in pretokens.dictionary.take(order).to_numpy(zero_copy_only=False)]
+        counts, scores = np.fromiter(trie.insert_all(distinct), (float, 2))[np.argsort(order)].T
         per_text, codes = np.diff(split.offsets.to_numpy()).astype(np.int64), pretokens.indices.to_numpy()
         rows = np.repeat(np.arange(len(batch)), per_text)
         yield pa.record_batch(

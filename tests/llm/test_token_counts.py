@@ -38,6 +38,14 @@ def test_the_trie_finds_the_best_segmentation_whatever_it_already_holds(pretoken
         assert trie.insert(pretoken) == (count, score)
 
 
+@given(st.lists(st.text("ab😀\0", max_size=6)), st.sampled_from([3, 1000]), st.sampled_from([list, sorted]))
+@settings(deadline=None)
+def test_resumed_walks_find_the_best_segmentations_in_any_order(pretokens, max_nodes, arrange):
+    pretokens = arrange(pretokens)
+    expected = [(count, score) for score, _, count in (max(segmentations(pretoken)) for pretoken in pretokens)]
+    assert list(PrefixTrie(MODEL, max_nodes).insert_all(pretokens)) == expected
+
+
 def test_a_shared_prefix_is_scored_once():
     trie = PrefixTrie(MODEL, 1000)
     for pretoken in ("abab", "abba", "ab", "abab"):
