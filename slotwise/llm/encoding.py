@@ -41,6 +41,7 @@ _LOWER_LATIN = "^[a-zß-öø-ÿ]+$"
 
 # Byte-level vocabularies spell the bytes that do not print with the code points from 256 on.
 _UNPRINTED_BYTES = {byte: 256 + index for index, byte in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_SPELLINGS = [_UNPRINTED_BYTES.get(byte, byte) for byte in range(256)]
 
 _MAX_REMEMBERED_PARTS = 400_000
 
@@ -59,7 +60,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
         steps = json.loads(definition)
         added = [token["content"] for token in steps["added_tokens"]]
         self._is_word_level = all(steps[name] == step for name, step in _WORD_LEVEL_STEPS.items()) and all(
@@ -74,23 +75,30 @@ class Encoder:
         parts = Words(pc.if_else(pc.match_substring_regex(words.vocabulary, _LATIN_WORD), folded, words.vocabulary))
         return _joined(_joined(self._encode_parts(parts.vocabulary), parts), words)
 
+    def _forget(self) -> None:
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
     def _encode_parts(self, parts: pa.Array) -> pa.BinaryArray:
-        if len(self._remembered) > _MAX_REMEMBERED_PARTS:
-            self._remembered.clear()
-        spellings = parts.to_numpy(zero_copy_only=False).tolist()
-        are_letters = pc.match_substring_regex(parts, _LOWER_LATIN).to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, spellings))
-        for index in [index for index, ids in enumerate(encoded) if ids is None]:
-            encode = self._encode_letters if are_letters[index] else self._encode_text
-            encoded[index] = self._remembered[spellings[index]] = encode(spellings[index])
-        return pa.array(encoded, pa.binary())
+        """Numbered together with the remembered parts, the new ones come last, and only they are encoded."""
+        if len(self._parts) > _MAX_REMEMBERED_PARTS:
+            self._forget()
+        known = len(self._parts)
+        numbered = pa.concat_arrays([self._parts, parts.cast(pa.string())]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        are_letters = pc.match_substring_regex(new, _LOWER_LATIN).to_numpy(zero_copy_only=False).tolist()
+        encoded = [
+            self._encode_letters(part) if is_letters else self._encode_text(part)
+            for part, is_letters in zip(new.to_numpy(zero_copy_only=False), are_letters)
+        ]
+        self._parts, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, pa.array(encoded, pa.binary())])
+        return self._ids.take(numbered.indices[known:])
 
     def _encode_text(self, text: str) -> bytes:
         return array(self._type_code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _encode_letters(self, letters: str) -> bytes:
         """Lower-case Latin letters are a normalised pre-token already, and go straight to the merges."""
-        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_UNPRINTED_BYTES)
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
         return array(self._type_code, [token.id for token in self._merge(spelled)]).tobytes()
 
 

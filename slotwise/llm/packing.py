@@ -109,7 +109,9 @@ class Bm25Index:
         """Every document's score for the terms of document ``seed``."""
         query = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
         frequent, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
-        scores = self._dense[self._dense_row[frequent]].sum(axis=0)
+        scores = np.zeros(self._dense.shape[1], np.float32)
+        for row in self._dense_row[frequent].tolist():
+            scores += self._dense[row]
         postings = ranges(self._posting_offsets[rare], self._holders[rare])
         return scores + np.bincount(self._posted_docs[postings], self._posted_weights[postings], len(scores))
 
