@@ -1,29 +1,40 @@
 """Pack documents into training sequences so that related ones share a window, by BM25 retrieval.
 
-Documents are dealt into shards of fixed size, each with an inverted index of its own over token ids. The
-document that opens a window is its seed, and the unused documents that score best for it fill the window.
-The one that overflows is cut, and its rest seeds the next window. So only a shard's last window has padding.
+The document that opens a window is its seed, and the unused documents of the whole corpus that score best for it
+fill the window. The one that overflows is cut, and its rest seeds the next window. Towards the end, rests also
+fill each other's windows, so only the very last window has padding.
+
+Documents are stored in shards of fixed size. A batch of seeds searches every shard, with the term statistics of
+the whole corpus, and the merged rankings are served in turn. A seed whose ranking is used up searches again.
+So the work grows with windows times documents, and the layout keeps a few numbers per document in one process.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import offsets_of, ranges, run_bounds, sliced
-from slotwise.llm.corpus import id_and_text, shard_count, shard_of, text_bytes
+from slotwise.llm.arrays import lists_of, offsets_of, ranges, run_bounds, sliced
+from slotwise.llm.blocks import BLOCKS, pack, unpack
+from slotwise.llm.bm25 import Bags, Bm25Index, Statistics, bags_of
+from slotwise.llm.corpus import id_and_text, save, saved, shard_count, shard_of, text_bytes
 from slotwise.llm.encoding import Encoder, id_type
+from slotwise.llm.windows import PIECE, Layout
 
-# The usual BM25 constants: how fast repeats of a term saturate, and how much a document's length counts.
-_K1, _B = 1.2, 0.75
+# One pass over the shards returns about this many hits, at first so many for each seed. Neither limits the search.
+_HITS_PER_PASS, _HITS_PER_SEED = 1 << 24, 1 << 13
 
-# A term that one in this many documents holds has its postings laid out as a full row, which adds up faster.
-_DENSE_FROM = 16
+# Seeds are scored, and their hits merged, in groups of this size.
+_SEEDS_PER_GROUP = 128
 
+_BAGS = "lengths binary, distinct binary, terms binary, frequencies binary"
+_SHARDS = f"shard long, doc_ids array<long>, ids binary, {_BAGS}"
 _PIECES = (
     "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -40,8 +51,8 @@ def pack_documents(
 
     A piece has ``doc_id``, ``copy``, its ``start`` in the document, ``length``, ``doc_tokens``,
     ``sequence_id``, its ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit numbers. Every
-    id lies in exactly one piece, and reruns agree. A seed searches with all its terms; documents that have
-    none of them come last, and ties go to the smaller id.
+    id lies in exactly one piece, and reruns agree. A seed searches all shards with all its terms; documents
+    that have none of them come last, and ties go to the smaller id.
 
     Null text is empty and gives just ``end_id``. Rows that share an id, or have none, are each packed,
     numbered by ``copy`` from 0, and share a window only if nothing else is left. Other columns are ignored.
@@ -57,12 +68,27 @@ def pack_documents(
             ids = pc.binary_join_element_wise(encoder.encode(batch["text"]), end, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return (
+    count = shard_count(text_bytes(docs), shard_bytes)
+    shards = save(
         id_and_text(docs)
         .mapInArrow(encode, "doc_id long, ids binary")
-        .withColumn("shard", shard_of("doc_id", shard_count(text_bytes(docs), shard_bytes)))
+        .withColumn("shard", shard_of("doc_id", count))
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, dtype, window), _PIECES)
+        .applyInArrow(lambda shard: _shard_row(shard, dtype), _SHARDS),
+        "packing-shards",
+    )
+    if shards.isEmpty():
+        return docs.sparkSession.createDataFrame([], _PIECES)
+
+    corpus = _Corpus(shards, dtype)
+    pieces = _lay_out(corpus, window, int(corpus.lengths.sum()) // count)
+    homes, pieces["doc"] = corpus.shard_of[pieces["doc"]], corpus.row_of[pieces["doc"]]
+    plans = docs.sparkSession.createDataFrame(pack(pieces, homes), BLOCKS)
+    return (
+        shards.select("shard", "doc_ids", "ids", "lengths")
+        .groupBy("shard")
+        .cogroup(plans.groupBy("key"))
+        .applyInArrow(lambda shard, plan: _cut_shard(shard, unpack(plan, PIECE), dtype), _PIECES)
     )
 
 
@@ -81,79 +107,165 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-class Bm25Index:
-    """An inverted index over documents given as non-empty arrays of term ids."""
+class _Corpus:
+    """Saved shards, a row each, whose documents are numbered together in the order of their ids."""
+
+    def __init__(self, shards: DataFrame, dtype: np.dtype):
+        self._bags, self._dtype = shards.select("shard", *Bags._fields), dtype
+        listing = shards.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
+        sizes = pc.list_value_length(listing["doc_ids"]).to_numpy()
+        origins = pc.rank(pc.list_flatten(listing["doc_ids"]), tiebreaker="dense").to_numpy()
+        order = np.argsort(origins, kind="stable")
+        self.origins, self.lengths = origins[order], _values(listing["lengths"], np.int32)[order]
+        self.shard_of = np.repeat(listing["shard"].to_numpy(), sizes)[order]
+        self.row_of = ranges(np.zeros_like(sizes), sizes)[order]
+
+        counted = shards.select("terms").mapInArrow(partial(_count_holders, dtype), "term long, holders long")
+        totals = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+        holders = np.bincount(totals["term"].to_numpy(), totals["holders"].to_numpy())
+        self.statistics = Statistics(len(order), self.lengths.mean(), holders)
+
+    def bags(self, docs: np.ndarray) -> Bags:
+        """The terms of the given documents, in the order given."""
+        fetch = partial(_fetch, self._dtype, self._by_shard(docs, np.arange(len(docs))))
+        found = self._bags.mapInArrow(fetch, f"places binary, {_BAGS}").toArrow()
+        return _bags_in(found, self._dtype).take(np.argsort(_values(found["places"], np.uint32)))
+
+    def rankings(self, seeds: np.ndarray, docs: np.ndarray, hits: int) -> Iterator[np.ndarray]:
+        """For each seed, the top of its ranking of all ``docs``: about ``hits`` long, and without a gap."""
+        queries, wanted = self.bags(seeds), self._by_shard(docs, docs)
+        places = np.split(np.arange(len(seeds)), range(_SEEDS_PER_GROUP, len(seeds), _SEEDS_PER_GROUP))
+        request = self._bags.sparkSession.sparkContext.broadcast(
+            ([queries.take(some) for some in places], wanted, self.statistics)
+        )
+        search = partial(_search, self._dtype, request, hits / len(docs))
+        merged = (
+            self._bags.mapInArrow(search, "first long, hits binary, floors binary")
+            .groupBy("first")
+            .applyInArrow(_merge, "place long, ranking binary")
+        )
+        try:
+            with saved(merged, "packing-rankings") as stored:
+                found = stored.toArrow()
+        finally:
+            request.destroy()
+        for row in np.argsort(found["place"].to_numpy()).tolist():
+            yield np.frombuffer(found["ranking"][row].as_py(), np.uint32)
+
+    def _by_shard(self, docs: np.ndarray, labels: np.ndarray) -> dict[int, np.ndarray]:
+        """For each shard that holds any of the documents, their rows there and their labels."""
+        order = np.argsort(self.shard_of[docs], kind="stable")
+        homes, entries = self.shard_of[docs[order]], np.array((self.row_of[docs], labels), np.uint32)[:, order]
+        bounds = run_bounds(homes)
+        return dict(zip(homes[bounds[:-1]].tolist(), np.split(entries, bounds[1:-1], axis=1)))
+
+
+def _lay_out(corpus: _Corpus, window: int, shard_tokens: int) -> np.ndarray:
+    """Fill windows in batches, and one by one as soon as all that is left fits a single index."""
+    layout, hits = Layout(corpus.lengths, corpus.origins, window), _HITS_PER_SEED
+    while (left := layout.total_left) > shard_tokens:
+        # Opening at most half of the remaining windows leaves enough free documents to fill them.
+        seeds = layout.seeds(max(1, min(_HITS_PER_PASS // hits, left // window // 2)))
+        for seed, ranking in zip(seeds.tolist(), corpus.rankings(seeds, np.flatnonzero(layout.left), hits)):
+            layout.fill(seed, ranking)
+        if layout.total_left == left:
+            hits *= 2
+
+    if layout.total_left:
+        docs = np.flatnonzero(layout.left)
+        index = Bm25Index(corpus.bags(docs), corpus.statistics)
+        while layout.total_left:
+            seed = int(layout.seeds(1)[0])
+            layout.fill(seed, _best_first(_hits(index.scores(np.searchsorted(docs, seed)), docs)))
+    return layout.pieces()
+
+
+def _hits(scores: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Score and document as one number, the greater the better. Non-negative floats sort like their bits."""
+    hits = np.empty((*scores.shape, 2), "<u4")
+    hits[..., 0], hits[..., 1] = ~docs.astype(np.uint32), scores.view(np.uint32)
+    return hits.view("<u8")[..., 0]
 
-    def __init__(self, documents: list[np.ndarray]):
-        terms, frequencies = zip(*(np.unique(document, return_counts=True) for document in documents))
-        distinct, lengths = np.array([len(own) for own in terms]), np.array([len(own) for own in documents])
-        self._terms, self._term_offsets = np.concatenate(terms), offsets_of(distinct)
-        self._holders = np.bincount(self._terms)
 
-        frequencies = np.concatenate(frequencies, dtype=np.float32)
-        rarity = np.log1p((len(documents) - self._holders + 0.5) / (self._holders + 0.5)).astype(np.float32)
-        damping = np.repeat((_K1 * (1 - _B + _B * lengths / lengths.mean())).astype(np.float32), distinct)
-        weights = rarity[self._terms] * frequencies * (_K1 + 1) / (frequencies + damping)
-        docs = np.repeat(np.arange(len(documents), dtype=np.int32), distinct)
+def _best_first(hits: np.ndarray) -> np.ndarray:
+    return ~np.sort(hits)[::-1].astype(np.uint32)
 
-        self._is_dense = self._holders * _DENSE_FROM >= len(documents)
-        self._dense_row, in_dense = np.cumsum(self._is_dense) - 1, self._is_dense[self._terms]
-        self._dense = np.zeros((self._is_dense.sum(), len(documents)), np.float32)
-        self._dense[self._dense_row[self._terms[in_dense]], docs[in_dense]] = weights[in_dense]
 
-        by_term = np.flatnonzero(~in_dense)[np.argsort(self._terms[~in_dense], kind="stable")]
-        self._posted_docs, self._posted_weights = docs[by_term], weights[by_term]
-        self._posting_offsets = offsets_of(self._holders * ~self._is_dense)
+def _values(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for the terms of document ``seed``."""
-        query = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
-        frequent, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
-        scores = np.zeros(self._dense.shape[1], np.float32)
-        for row in self._dense_row[frequent].tolist():
-            scores += self._dense[row]
-        postings = ranges(self._posting_offsets[rare], self._holders[rare])
-        return scores + np.bincount(self._posted_docs[postings], self._posted_weights[postings], len(scores))
 
+def _cells(**arrays: np.ndarray) -> dict[str, list[bytes]]:
+    return {name: [values.tobytes()] for name, values in arrays.items()}
 
-def _pack_shard(shard: pa.Table, dtype: np.dtype, window: int) -> pa.Table:
+
+def _bags_in(rows: pa.Table | pa.RecordBatch, dtype: np.dtype) -> Bags:
+    return Bags(*(_values(rows[name], dtype if name == "terms" else np.int32) for name in Bags._fields))
+
+
+def _shard_row(shard: pa.Table, dtype: np.dtype) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     documents = [np.frombuffer(ids, dtype) for ids in shard["ids"].to_pylist()]
-    bounds = run_bounds(pc.rank(shard["doc_id"], tiebreaker="dense").to_numpy())
-    copies = np.repeat(np.column_stack((bounds[:-1], bounds[1:])), np.diff(bounds), axis=0)
-    order = np.fromiter(_retrieval_order(documents, copies, window), np.int64)
-
-    # Laid end to end, the documents fall into pieces at their own bounds and at those of the windows.
-    stream = np.concatenate([documents[row] for row in order], dtype="<u4")
-    doc_offsets = offsets_of([len(documents[row]) for row in order])
-    cuts = np.union1d(doc_offsets, np.arange(0, len(stream), window))
-    places = np.searchsorted(doc_offsets, cuts[:-1], side="right") - 1
-    rows = order[places]
-    buffers = [None, pa.array(cuts * stream.itemsize, pa.int32()).buffers()[1], pa.py_buffer(stream)]
+    doc_ids = lists_of(shard["doc_id"].combine_chunks(), [len(documents)])
+    cells = _cells(ids=np.concatenate(documents), **bags_of(documents)._asdict())
+    return pa.table({"shard": shard["shard"][:1], "doc_ids": doc_ids, **cells})
+
+
+def _count_holders(dtype: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        holders = np.bincount(_values(batch["terms"], dtype))
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+
+def _wanted_bags(dtype: np.dtype, wanted: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Bags, np.ndarray]]:
+    for batch in batches:
+        for place, shard in enumerate(batch["shard"].to_pylist()):
+            if shard in wanted:
+                rows, labels = wanted[shard]
+                yield _bags_in(batch.slice(place, 1), dtype).take(rows), labels
+
+
+def _fetch(dtype: np.dtype, wanted: dict, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bags, places in _wanted_bags(dtype, wanted, batches):
+        yield pa.record_batch(_cells(places=places, **bags._asdict()))
+
+
+def _search(
+    dtype: np.dtype, request: Broadcast, share: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each shard's best ``share`` of documents for every seed. The floor is the best hit that it holds back."""
+    groups, wanted, statistics = request.value
+    for bags, docs in _wanted_bags(dtype, wanted, batches):
+        index, held_back = Bm25Index(bags, statistics), max(0, len(docs) - int(share * len(docs)) - 1)
+        for group, queries in enumerate(groups):
+            hits, floors = _hits(index.search(queries), docs), np.zeros(len(queries.lengths), "<u8")
+            if held_back:
+                hits.partition(held_back - 1)
+                hits, floors = hits[:, held_back:], hits[:, held_back - 1]
+            yield pa.record_batch({"first": [group * _SEEDS_PER_GROUP], **_cells(hits=hits, floors=floors)})
+
+
+def _merge(found: pa.Table) -> pa.Table:
+    """A ranking ends where a hit that some shard held back would come next."""
+    floors = _values(found["floors"], "<u8").reshape(len(found), -1).max(axis=0)
+    hits = np.hstack([np.frombuffer(own, "<u8").reshape(len(floors), -1) for own in found["hits"].to_pylist()])
+    rankings = [_best_first(own[own > floor]).tobytes() for own, floor in zip(hits, floors)]
+    return pa.table({"place": found["first"][0].as_py() + np.arange(len(floors)), "ranking": rankings})
+
+
+def _cut_shard(shard: pa.Table, pieces: np.ndarray, dtype: np.dtype) -> pa.Table:
+    doc_ids, lengths, rows = pc.list_flatten(shard["doc_ids"]), _values(shard["lengths"], np.int32), pieces["doc"]
+    repeats = np.diff(run_bounds(pc.rank(doc_ids, tiebreaker="dense").to_numpy()))
+    ids, starts = _values(shard["ids"], dtype).astype("<u4"), offsets_of(lengths)[rows] + pieces["start"]
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(rows),
-            "copy": rows - copies[rows, 0],
-            "start": cuts[:-1] - doc_offsets[places],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(doc_offsets)[places],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
-            "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+            "doc_id": doc_ids.take(rows),
+            "copy": ranges(np.zeros_like(repeats), repeats)[rows],
+            "start": pieces["start"],
+            "length": pieces["length"],
+            "doc_tokens": lengths[rows].astype(np.int64),
+            "sequence_id": pieces["sequence_id"],
+            "offset": pieces["offset"],
+            "ids": [ids[start:end].tobytes() for start, end in zip(starts, starts + pieces["length"])],
         }
     )
-
-
-def _retrieval_order(documents: list[np.ndarray], copies: np.ndarray, window: int) -> Iterator[int]:
-    """The rows as they fill window after window. ``copies`` gives each row the range of rows with its id."""
-    index = Bm25Index(documents)
-    is_used, scores, filled = np.zeros(len(documents), bool), np.zeros(len(documents)), 0
-    for _ in documents:
-        row = int(scores.argmax())
-        yield row
-        is_used[row], scores[row] = True, -np.inf
-        if filled == 0 or filled + len(documents[row]) > window:
-            scores = np.where(is_used, -np.inf, index.scores(row))
-        own = slice(*copies[row])
-        scores[own] = np.minimum(scores[own], -1)
-        filled = (filled + len(documents[row])) % window

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from slotwise.llm import queries
+from slotwise.llm import packing, queries
 from slotwise.llm.encoding import Encoder
 from slotwise.llm.packing import Bm25Index, assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_TEXTS, docs_of, prose, tally
@@ -96,6 +96,38 @@ def test_windows_hold_documents_of_one_topic_but_not_two_copies_of_a_document(sp
     assert sum(len(set(row.doc_ids)) == 4 for row in sequences) >= 23
 
 
+def test_related_documents_share_a_window_whichever_shards_hold_them(spark, word_bpe):
+    words = "cat dog horse sheep goat red green blue pink brown piano flute drum harp horn rain".split()
+    rows = [(doc_id, " ".join([words[doc_id % 16]] * 15)) for doc_id in range(32)]
+    packed = pack_documents(docs_of(spark, rows), word_bpe, END, window=32, shard_bytes=600)
+    pairs = sorted(sorted(row.doc_ids) for row in assemble_sequences(packed).collect())
+    assert pairs == [[doc_id, doc_id + 16] for doc_id in range(16)]
+
+
+def test_windows_get_the_best_free_documents_of_the_corpus_however_short_the_rankings(spark, word_bpe, monkeypatch):
+    texts = [prose(seed, 10 + seed % 17) for seed in range(40)]
+    index = Bm25Index([np.array([*ids, END]) for ids in ids_of(word_bpe, texts)])
+    place, placed = packing.Layout._place, set()
+
+    def checked(layout, members, is_last):
+        scores, free = index.scores(members[0]), np.setdiff1d(np.flatnonzero(layout._is_free), members[:1])
+        assert scores[members[1:]] == pytest.approx(np.sort(scores[free])[::-1][: len(members) - 1], rel=1e-5)
+        placed.update(members)
+        place(layout, members, is_last)
+
+    monkeypatch.setattr(packing.Layout, "_place", checked)
+    monkeypatch.setattr(packing, "_HITS_PER_SEED", 3)
+    pack_documents(docs_of(spark, enumerate(texts)), word_bpe, END, window=256, shard_bytes=2000)
+    assert placed == set(range(40))
+
+
+def test_more_copies_than_a_ranking_holds_still_fill_their_windows(spark, word_bpe, monkeypatch):
+    monkeypatch.setattr(packing, "_HITS_PER_SEED", 8)
+    pieces = pack_documents(docs_of(spark, [(None, "cat dog")] * 20), word_bpe, END, window=8, shard_bytes=70).collect()
+    assert sorted(sequence_lengths(pieces).values()) == [4] + [8] * 7
+    assert {piece["copy"] for piece in pieces} == set(range(20))
+
+
 def test_empty_table(spark, word_bpe):
     assert pack_documents(docs_of(spark, []), word_bpe, END).collect() == []
 
