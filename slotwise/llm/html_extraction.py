@@ -9,7 +9,7 @@ to be navigation, adverts or comments count for nothing, since a long comment is
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import dropwhile
+from itertools import dropwhile, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,9 +33,6 @@ _FLOW_TAGS = INLINE | HEADINGS | frozenset("blockquote dd dl dt figure li ol p p
 # best subtree once more beside the headline.
 _LANDMARK_FACTOR = 4.0
 
-# A further region needs this share of the best density sum, so that a stray notice is not one.
-_MIN_REGION_SHARE = 0.5
-
 # A list or box with this share of its text in links is a menu, wherever it stands.
 _MENU_LINK_SHARE = 0.7
 
@@ -94,7 +91,7 @@ class _Node:
         self.in_furniture = self.is_furniture or bool(parent and parent.in_furniture)
         self.own_chars = sum(len(part.strip()) for part in element.content if isinstance(part, str))
         self.chars, self.link_chars = self.own_chars, self.own_chars * self.in_link
-        self.tags = self.links = 0
+        self.tags = self.links = self.paragraphs = 0
         self.repeats_title = self.tag in HEADINGS and 2 * self.own_chars > len(title) and self.own_text in title
         self.is_headline = self.tag == "h1" or self.repeats_title
         self.has_headline, self.has_main = self.is_headline, self.tag == "main"
@@ -108,6 +105,7 @@ class _Node:
         self.link_chars += child.link_chars
         self.tags += child.tags + 1
         self.links += child.links + child.is_link
+        self.paragraphs += child.tag == "p"
         self.has_headline |= child.has_headline
         self.has_main |= child.has_main
 
@@ -154,6 +152,15 @@ class _Node:
     def is_notice(self) -> bool:
         return 0 < self.chars <= _NOTICE_CHARS and bool(NOTICE_WORDING.search(self.opener.own_text))
 
+    @property
+    def is_one_line(self) -> bool:
+        return all(node.tag in INLINE for child in self.children for node in child.subtree())
+
+    @property
+    def is_loose_line(self) -> bool:
+        """Whether this is one line of a notice's length: bare text, or a paragraph with no other beside it."""
+        return self.is_one_line and self.chars <= _NOTICE_CHARS and self.parent.paragraphs <= (self.tag == "p")
+
     @property
     def is_post(self) -> bool:
         """Whether this is a box with a byline over a block of text. A part of an article opens with a heading."""
@@ -257,23 +264,26 @@ class _Page:
         best = best.article or next(node for node in best.path_to_body() if node.tag not in _FLOW_TAGS)
         path = best.path_to_body()
         threshold, on_path = min(node.density for node in path), set(path)
-        least_score = _MIN_REGION_SHARE * max(node.score for node in best.subtree())
+        paragraph_chars = sum(node.chars for node in best.subtree() if node.tag == "p")
 
         chosen = {best, *_continuations(best)}
         for branch in (child for ancestor in path[1:] for child in ancestor.children if child not in on_path):
             if branch.density >= threshold and not (best.article and best.has_headline):
-                region = max(branch.subtree(), key=lambda node: node.score)
-                is_prose = region.is_running_text and not region.is_side_box
-                if region.score >= least_score and is_prose and bool(region.article) == bool(best.article):
-                    chosen.add(region)
+                for region in _running_text(branch, threshold):
+                    is_stray_notice = region.is_loose_line and region.chars < paragraph_chars
+                    if not is_stray_notice and bool(region.article) == bool(best.article):
+                        chosen.add(region)
+        chosen |= _subheadings(chosen - {best})
 
-        regions, headline = [], []
+        regions, headline, has_begun = [], [], False
         for node in self.body.subtree():
             if node in chosen:
                 regions.append(node)
-            elif node.is_headline and not regions and node not in on_path and not node.link_chars:
+                has_begun |= bool(headline) or node.has_headline or node is best
+            elif node.is_headline and not has_begun and node not in on_path and not node.link_chars:
                 is_site_name = node.parent not in on_path and node.parent.is_mostly_links
-                headline = headline if is_site_name else [node]
+                if not is_site_name:
+                    regions, headline = [], [node]
         from_headline = list(dropwhile(lambda region: not region.has_headline and region is not best, regions))
         return from_headline if any(region.has_headline for region in regions) else headline + regions
 
@@ -318,6 +328,29 @@ class _Page:
             node.density_sum = own + sum(child.density for child in node.children)
 
 
+def _running_text(branch: _Node, threshold: float) -> Iterator[_Node]:
+    """Every outermost region of running text in a branch that reaches the threshold, however short."""
+    pending = [branch]
+    while pending:
+        node = pending.pop()
+        if node.is_headline or node.is_side_box or node.is_thread or node.is_notice:
+            continue
+        if node.is_running_text and node.density >= threshold:
+            yield node
+        else:
+            pending += [child for child in node.children if child.tag not in INLINE]
+
+
+def _subheadings(regions: set[_Node]) -> set[_Node]:
+    """The headings that stand directly over the regions. A node lists its children from last to first."""
+    return {
+        earlier
+        for parent in {region.parent for region in regions}
+        for later, earlier in pairwise(parent.children)
+        if later in regions and earlier.tag in HEADINGS and not earlier.is_headline and earlier.is_one_line
+    }
+
+
 def _continuations(best: _Node) -> Iterator[_Node]:
     """The siblings that carry on the same article, however short: like sections, and a lead beside the headline."""
     if best.parent is None or best.article:

@@ -80,6 +80,28 @@ def test_a_brief_article_is_found_by_the_title_of_its_page(layout):
     assert main_text(f"<title>{BLOCKS[0]} | Site</title>{BRIEF_LAYOUTS[layout]}") == f"{BLOCKS[0]}\n\n{BRIEF}"
 
 
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "<div><p>{}</div>",
+        "<div><p>{}<p>{}<p>{}<p>{}<p>{}</div>",
+        "<div class=more><p>{}<p>{}</div><div class=last><p>{}</div>",
+        "<div><div><p>{}<p>{}<p>{}</div><div><p>{}</div></div>",
+        "<p>{}<p>{}</p>",
+        "<h2>{}</h2><div><p>{}</div>",
+    ],
+)
+def test_a_split_article_keeps_parts_far_shorter_than_its_first(ending):
+    first, rest = [prose(20 + n, 40) for n in range(20)], [prose(50 + n, 40) for n in range(ending.count("{}"))]
+    html = f"<div>{HEADLINE}<p>{'<p>'.join(first)}</div><div>{LINKS}</div>{ending.format(*rest)}"
+    assert main_text(f"{html}<div><p>&copy; {NOTE}</div>").split("\n\n") == [BLOCKS[0], *first, *rest]
+
+
+def test_a_banner_does_not_displace_a_headline_that_stands_apart():
+    html = f"<div><p>{prose(5, 40)}</div><div>{LINKS}</div><div>{HEADLINE}</div><div>{BODY}</div>"
+    assert main_text(html).split("\n\n") == BLOCKS
+
+
 def test_a_long_form_is_no_article():
     assert main_text(f"{LINKS}<form><h2>Terms</h2>{BODY}<button>Agree</button></form>") == ""
 
