@@ -35,7 +35,6 @@ class _Part(NamedTuple):
     path: str
     week: str | None
     batch: int
-    is_revision: bool = False
 
     def holds_any(self, weeks: Collection[date] | None) -> bool:
         return weeks is None or date.fromisoformat(self.week) in weeks
@@ -66,10 +65,7 @@ class StoredTable:
 
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        parts = self._manifest().parts
-        if any(part.is_revision for part in parts):
-            raise ValueError(f"the files of {self.name} hold superseded rows; compact() the table first")
-        return self._paths(parts)
+        return self._paths(self._manifest().parts)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded or failed writes, which a retention job may remove."""
@@ -107,14 +103,13 @@ class StoredTable:
         if newest is None:
             return _Manifest(0, NO_BATCH, [])
         stored = json.loads(self.folder.read_text(f"manifests/{newest}"))
+        if any(part.pop("is_revision", False) for part in stored["parts"]):
+            raise ValueError(f"{self.name} has unnumbered revisions; compact() it with the release that wrote them")
         return _Manifest(stored["version"], stored["last_batch"], [_Part(**part) for part in stored["parts"]])
 
-    def _commit(
-        self, base: _Manifest, rows: DataFrame, kept: list[_Part], batch: int, is_revision: bool = False
-    ) -> None:
+    def _commit(self, base: _Manifest, rows: DataFrame, kept: list[_Part], batch: int) -> None:
         version = base.version + 1
-        written = self._write(rows, f"data/{version:08d}-{uuid4().hex[:8]}", batch)
-        parts = kept + [part._replace(is_revision=is_revision) for part in written]
+        parts = kept + self._write(rows, f"data/{version:08d}-{uuid4().hex[:8]}", batch)
         manifest = {
             "version": version,
             "last_batch": max(batch, base.last_batch),
@@ -179,12 +174,21 @@ class WeeklyTable(StoredTable):
 
 
 class KeyedTable(WeeklyTable):
-    """A weekly table whose rows can be revised by key, at the cost of writing only the revised ones."""
+    """A weekly table whose rows can be revised by key, at the cost of writing only the revised ones.
+
+    Revised rows are appended with a rising ``write_batch`` column, and a read takes each key's latest batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = ["week_start", *keys]
 
+    def data_folders(self) -> list[str]:
+        parts = self._manifest().parts
+        if _share_a_week(parts) or not self._scan(parts).where("is_withdrawn").isEmpty():
+            raise ValueError(f"the files of {self.name} may hold superseded rows; compact() the table first")
+        return self._paths(parts)
+
     def revise(self, rows: DataFrame, batch: int = NO_BATCH, withdrawn: DataFrame | None = None) -> None:
         """Put these rows in place of all stored ones with their keys. ``withdrawn`` keys lose theirs too."""
         revision = rows.to(self.schema).withColumn("is_withdrawn", F.lit(False))
@@ -192,17 +196,21 @@ class KeyedTable(WeeklyTable):
             markers = withdrawn.select(*self.keys, F.lit(True).alias("is_withdrawn"))
             revision = revision.unionByName(markers, allowMissingColumns=True)
         manifest = self._manifest()
-        self._commit(manifest, revision, manifest.parts, batch, is_revision=True)
+        self._commit(manifest, revision.withColumn("write_batch", F.lit(manifest.version + 1)), manifest.parts, batch)
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        """All stored rows. Those that no revision wrote have null in its two columns."""
+        schema = StructType(list(self.schema)).add("is_withdrawn", "boolean").add("write_batch", "integer")
+        return self.spark.read.schema(schema).parquet(*self._paths(parts))
 
     def _read(self, parts: list[_Part]) -> DataFrame:
-        rows = super()._read([part for part in parts if not part.is_revision])
-        paths = self._paths([part for part in parts if part.is_revision])
-        if not paths:
-            return rows
-        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/week=[^/]+/[^/]+$", 1).cast("int")
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("is_withdrawn", "boolean"))
-        revisions = reader.parquet(*paths).withColumn("version", version)
-        newest = revisions.groupBy(*self.keys).agg(F.max("version").alias("version"))
-        revised = revisions.where("NOT is_withdrawn").join(newest, newest.columns, "left_semi")
-        unrevised = rows.join(newest, self.keys, "left_anti")
-        return unrevised.select(rows.columns).union(revised.select(rows.columns))
+        rows = self._scan(parts)
+        if _share_a_week(parts):
+            revised = self._scan(parts).where("write_batch IS NOT NULL")
+            latest = revised.groupBy(*self.keys).agg(F.max("write_batch").alias("latest_batch"))
+            rows = rows.join(latest, self.keys, "left").where("write_batch <=> latest_batch")
+        return rows.where("is_withdrawn IS NOT TRUE").select(self.schema.names)
+
+
+def _share_a_week(parts: list[_Part]) -> bool:
+    return len({part.week for part in parts}) < len(parts)

@@ -99,6 +99,17 @@ def test_revisions_replace_and_withdraw_keys_and_a_crowded_week_alone_is_compact
     assert stored(spark.read.parquet(*table.data_folders())) == [5, 6, 3]
 
 
+def test_plain_sql_finds_the_latest_rows_in_the_files_of_a_revised_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, keys=[])
+    table.revise(amounts(spark, 1, 2, 3))
+    table.revise(amounts(spark, 7), withdrawn=amounts(spark, 0, 0))
+    files = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "data"))
+    latest = files.groupBy("week_start").agg(F.max("write_batch").alias("write_batch"))
+    current = files.join(latest, latest.columns).where("NOT is_withdrawn").select("week_start", "amount")
+    assert stored(current) == stored(table.read()) == [7, 3]
+    assert "revision" not in table.folder.read_text("manifests/00000002.json")
+
+
 def test_files_do_not_number_tasks_times_weeks(spark, tmp_path):
     table = WeeklyTable(spark, str(tmp_path), SCHEMA)
     rows = spark.range(320, numPartitions=32).select(F.explode(F.lit(WEEKS)), "id").toDF("week_start", "amount")
