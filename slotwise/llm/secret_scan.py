@@ -72,14 +72,16 @@ class EntropyRules:
     allow_list: tuple[str, ...] = ALLOW_LIST
 
 
-def find_secrets(docs: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: EntropyRules = EntropyRules(), whole_matches: bool = False) -> DataFrame:
     """Per input row, ``doc_id`` and its ``secrets``: an array of ``(kind, start, end)``.
 
     Offsets count code points from 0, the end is exclusive, and spans are ordered by start, then by kind as
     in ``KNOWN_SHAPES`` with ``entropy`` last. Spans of different kinds may overlap, and the allow-list never
     hides a known shape. Null text has no secrets. Ids, repeated rows and other columns play no part.
+
+    An assignment's span is its value, or with ``whole_matches`` runs from the name to the end of the value.
     """
-    return docs.select("doc_id", _let(text_of(), lambda text: _secrets(text, rules)).alias("secrets"))
+    return docs.select("doc_id", _let(text_of(), lambda text: _secrets(text, rules, whole_matches)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, rules: EntropyRules = EntropyRules(), marker: str = "[REDACTED]") -> DataFrame:
@@ -133,9 +135,9 @@ def _window_state(counts: Column, weight: Column, lightest: Column) -> Column:
     return F.struct(counts.alias("counts"), weight.alias("weight"), lightest.alias("lightest"))
 
 
-def _secrets(text: Column, rules: EntropyRules) -> Column:
+def _secrets(text: Column, rules: EntropyRules, whole: bool = False) -> Column:
     def known(shape: KnownShape) -> Column:
-        return _spans(text, shape.pattern, shape.group, lambda value: F.length(value) >= shape.min_length)
+        return _spans(text, shape.pattern, shape.group, lambda value: F.length(value) >= shape.min_length, whole)
 
     candidate = _run_pattern("".join(own.alphabet for own in rules.classes), rules.window) + "={0,2}"
     by_kind = [*map(known, KNOWN_SHAPES.values()), _spans(text, candidate, 0, lambda value: _is_random(value, rules))]
@@ -166,14 +168,17 @@ def _run_pattern(alphabet: str, min_length: int) -> str:
     return f"[{members}]{{{min_length},}}"
 
 
-def _spans(text: Column, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
-    """The ``(start, end)`` of a group that ends its match, in those matches where ``accept`` holds for it.
+def _spans(text: Column, pattern: str, group: int, accept: Callable[[Column], Column], whole: bool = False) -> Column:
+    """The ``(start, end)`` of a group that ends its match, or of the ``whole`` match, if ``accept`` takes the group.
 
     Spark reports no match offsets, so they are summed from the lengths of the matches and the gaps between.
     """
 
     def judge(match: Column) -> Column:
-        accepted = _let(F.regexp_extract(match, pattern, group), lambda value: F.when(accept(value), F.length(value)))
+        accepted = _let(
+            F.regexp_extract(match, pattern, group),
+            lambda value: F.when(accept(value), F.length(match if whole else value)),
+        )
         return F.struct(F.length(match).alias("whole"), accepted.alias("accepted"))
 
     def locate(matches: Column) -> Column:

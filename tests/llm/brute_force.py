@@ -69,7 +69,7 @@ def base_counts(text):
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeats), failed
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     """The (kind, start, end) of secrets of a known shape, in order."""
     shapes = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -77,7 +77,7 @@ def known_secrets(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, min_length in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length

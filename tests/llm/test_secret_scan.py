@@ -91,9 +91,17 @@ def test_query_needs_no_python_or_shuffle_and_digests_the_known_shapes(spark, se
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Exchange"))
     texts = dict(queries.read_table(spark, season_dir, "documents").select("doc_id", "text").collect())
     for row in result.collect():
-        spans = brute_force.known_secrets(texts.pop(row.doc_id))
+        spans = brute_force.known_secrets(texts.pop(row.doc_id), whole_matches=True)
         listed, kinds = [f"{kind}:{start}:{end}" for kind, start, end in spans], Counter(span[0] for span in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert not texts
+
+
+def test_query_reports_an_assignment_from_its_name_on_and_judges_it_by_its_value(spark, tmp_path):
+    text = f'😀 Token = "{"0f" * 16}" password=short'
+    docs_of(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.secret_spans(spark, str(tmp_path)).first()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:43,hex:11:43")
+    assert row.base_sha256 == sha256(b"assign:2:43,hex:11:43").hexdigest()
