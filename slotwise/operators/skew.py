@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from slotwise.sources.filesystem import input_bytes
+
+# Sheets compress so well that this much Parquet takes up to 200 MB in a task's hash tables and sorts.
+_INPUT_BYTES_PER_TASK = 3 << 20
+
 # Several pieces per shuffle partition let uneven pieces average out. The ceiling bounds both broadcasts.
 _PIECES_PER_PARTITION = 16
 _MAX_CUTS = 100_000
@@ -30,6 +35,17 @@ def join_large_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     return join_lookup(rows, lookup.hint("merge"), keys)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys so that a larger input gives more tasks, not larger ones.
+
+    Spark sizes partitions by their compressed bytes, which would hand a task millions of rows. An input
+    that the cores can share in one go is left to Spark.
+    """
+    tasks = _tasks_for(rows)
+    is_small = tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows))
+    return rows.repartition(*keys) if is_small else rows.repartition(tasks, *keys)
+
+
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows that are few in bytes but costly to process, without Spark merging their partitions."""
     return (rows.repartition(_shuffle_partitions(rows), *keys) if keys else rows).groupBy(*keys)
@@ -67,6 +83,10 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return with_running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return input_bytes(rows) // _INPUT_BYTES_PER_TASK + 1
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

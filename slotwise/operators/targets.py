@@ -14,6 +14,7 @@ from slotwise.functions.calendar import STANDARD_SLOTS, next_week, week_label, w
 from slotwise.functions.rounding import rounded_mean
 from slotwise.operators.cleaning import entry_date
 from slotwise.operators.merge import upsert
+from slotwise.operators.skew import spread
 
 # How many days back a target looks, and how old a store's last sale may be for it to be planned ahead.
 LOOKBACK_DAYS = (7, 14)
@@ -57,7 +58,7 @@ def slot_history(
     """
     history_rows = past_total("entries")
     return (
-        totals.repartition(*(keys or ["time"]))
+        spread(totals, *(keys or ["time"]))
         .withColumn("lag", F.explode(F.lit([0, *lags])))
         .withColumn("date", F.col("date") + F.col("lag"))
         .groupBy(*keys, "date", "time")
@@ -191,7 +192,7 @@ def target_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     """What ``merge_targets`` would do to each key: ``insert``, ``update``, ``same`` or ``keep``."""
     old = stored.select(*SLOT_KEY, "row_id", *_measures_as("old"))
     slots = (
-        old.unionByName(new.select(*SLOT_KEY, *_measures_as("new")), allowMissingColumns=True)
+        spread(old.unionByName(new.select(*SLOT_KEY, *_measures_as("new")), allowMissingColumns=True), *DAY_KEY)
         .groupBy(*SLOT_KEY)
         .agg(
             F.count("row_id").alias("old_rows"),

@@ -1,9 +1,20 @@
 """Small file operations on any file system that Spark can write to."""
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FILES_MEASURED = 64
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are computed from. Of many files, it is estimated from evenly spaced ones."""
+    files = sorted(rows.inputFiles())
+    measured = [unquote(uri).rpartition("/") for uri in files[:: len(files) // _FILES_MEASURED + 1]]
+    folders = {path: Folder(rows.sparkSession, path) for path in {path for path, _, _ in measured}}
+    return sum(folders[path].size(name) for path, _, name in measured) * len(files) // max(len(measured), 1)
 
 
 class Folder:
@@ -30,6 +41,10 @@ class Folder:
         matches = self._fs.globStatus(self._path_class(f"{literal_path}/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         """The whole text of a small file."""
         stream = self._fs.open(self._child(name))
