@@ -182,10 +182,11 @@ def weeks_to_merge(stored: DataFrame, new: DataFrame) -> set[date]:
 
     Readable dates span 200 years, which bounds their number.
     """
-    different = new.join(stored, TARGET_COLUMNS, "left_anti")
-    repeated = stored.groupBy("week_start", *SLOT_KEY).count().where(F.col("count") > 1)
-    weeks = different.select("week_start").union(repeated.select("week_start")).distinct()
-    return {row.week_start for row in weeks.collect()}
+    both = stored.select(*TARGET_COLUMNS, F.lit(1).alias("copies")).union(new.select(*TARGET_COLUMNS, F.lit(0)))
+    versions = spread(both, *DAY_KEY).groupBy(*TARGET_COLUMNS).agg(F.sum("copies").alias("copies"))
+    changes = (F.min("copies") == 0) | (F.sum("copies") > 1)
+    slots = versions.groupBy("week_start", *SLOT_KEY).agg(changes.alias("changes"))
+    return {row.week_start for row in slots.where("changes").select("week_start").distinct().collect()}
 
 
 def target_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -213,11 +214,13 @@ def target_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def target_table_profile(targets: DataFrame) -> DataFrame:
     """Rows, distinct slots, totals and date range of each store in a target table."""
-    return targets.groupBy("store_id").agg(
-        F.count("*").alias("target_rows"),
-        F.count_distinct("date", "time").alias("target_keys"),
-        F.sum("target_cups").alias("target_cups"),
-        F.sum("target_rev").alias("target_rev"),
+    totals = [F.sum(name).alias(name) for name in TARGET_MEASURES]
+    slots = F.size(F.collect_set(F.when(F.isnotnull("date"), F.col("time"))))
+    days = targets.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"), slots.alias("slots"), *totals)
+    return days.groupBy("store_id").agg(
+        F.sum("rows").alias("target_rows"),
+        F.sum("slots").alias("target_keys"),
+        *totals,
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )

@@ -57,3 +57,25 @@ def test_slot_history_gets_tasks_by_input_size_and_gives_the_same_rows(spark, sm
     result = query(spark, small_dir)
     assert "store_id, 23" in shuffles(result, capsys)
     assert_same_rows(result.collect(), expected)
+
+
+def test_weeks_to_merge_are_found_in_one_pass_over_the_stored_targets(spark):
+    weeks = [date(2026, 3, day) for day in (2, 9, 16, 23, 30)]
+    schema = "store_id long, date date, week_start date, week_num string, time string, target_cups int, target_rev int"
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def table(*revenues):
+        return frame_of(spark, [(1, weeks[n], weeks[n], "W", "10:00", 1, value) for n, value in revenues], schema)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    stored = table((0, 5), (1, 5), (2, None), (3, 5), (3, 6)).mapInArrow(counted, schema)
+    assert weeks_to_merge(stored, table((0, 5), (2, 0), (4, 5))) == set(weeks[2:])
+    assert rows_read.value == 5
+
+
+def test_a_table_profile_shuffles_days_instead_of_slots(spark, small_dir, capsys):
+    assert not any("time" in keys for keys in shuffles(target_table_profile(clean_targets(spark, small_dir)), capsys))
