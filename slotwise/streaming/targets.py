@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from slotwise.functions.calendar import week_start
 from slotwise.operators.cleaning import clean_targets
 from slotwise.operators.merge import last_per_key
+from slotwise.operators.skew import spread
 from slotwise.operators.summaries import daily_targets
-from slotwise.operators.targets import SLOT_KEY
+from slotwise.operators.targets import DAY_KEY, SLOT_KEY
 from slotwise.plans.incremental import affected_targets
 from slotwise.sources.stored_table import WeeklyTable
 from slotwise.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def start_target_upsert(
 def seed_targets(target_sheet: DataFrame | None, warehouse: Warehouse) -> None:
     """Start the target table from the sheet's last row per slot, unless the table exists."""
     if target_sheet is not None and not warehouse.targets.exists():
-        warehouse.targets.replace(last_per_key(clean_targets(target_sheet), SLOT_KEY, ["row_id"]))
+        warehouse.targets.replace(last_per_key(spread(clean_targets(target_sheet), *DAY_KEY), SLOT_KEY, ["row_id"]))
 
 
 def update_targets(changes: Changes, warehouse: Warehouse, as_of: date) -> None:

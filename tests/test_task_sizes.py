@@ -79,3 +79,11 @@ def test_weeks_to_merge_are_found_in_one_pass_over_the_stored_targets(spark):
 
 def test_a_table_profile_shuffles_days_instead_of_slots(spark, small_dir, capsys):
     assert not any("time" in keys for keys in shuffles(target_table_profile(clean_targets(spark, small_dir)), capsys))
+
+
+def test_a_streams_first_targets_get_tasks_by_input_size(spark, small_dir, warehouse, capsys, grow_input, monkeypatch):
+    grow_input()
+    written = []
+    monkeypatch.setattr(type(warehouse.targets), "replace", lambda _, rows: written.append(rows))
+    seed_targets(Inputs(spark, small_dir).stored_targets, warehouse)
+    assert shuffles(*written, capsys) == ["store_id, date, 23"]
