@@ -87,3 +87,12 @@ def test_a_streams_first_targets_get_tasks_by_input_size(spark, small_dir, wareh
     monkeypatch.setattr(type(warehouse.targets), "replace", lambda _, rows: written.append(rows))
     seed_targets(Inputs(spark, small_dir).stored_targets, warehouse)
     assert shuffles(*written, capsys) == ["store_id, date, 23"]
+
+
+def test_an_export_gets_tasks_by_input_size(spark, small_dir, warehouse, capsys, grow_input, monkeypatch):
+    warehouse.targets.replace(clean_targets(spark, small_dir))
+    grow_input()
+    written = []
+    monkeypatch.setattr(type(warehouse.target_sheet), "replace", lambda _, rows: written.append(rows))
+    exports.export_target_sheet(warehouse)
+    assert shuffles(*written, capsys) == ["store_id, 23"]
