@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.operators.skew import spread
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, whole, the row of each key that comes last in ``order``.
@@ -16,15 +18,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(*rows.columns)
 
 
-def upsert(old: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] = (), spread_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per key found on either side. A new row wins; among old ones, the last in ``order``.
 
-    Columns that only one side has are null on the other. Each side is read once.
+    Columns that only one side has are null on the other. Each side is read once. Where keys seldom repeat,
+    name some of them in ``spread_by``: rows are then sorted once, in small partitions, not in whole input splits too.
     """
     both = old.withColumn("_is_new", F.lit(False)).unionByName(
         new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
     )
-    return last_per_key(both, keys, ["_is_new", *order]).drop("_is_new")
+    return last_per_key(spread(both, *spread_by) if spread_by else both, keys, ["_is_new", *order]).drop("_is_new")
 
 
 def overlay(old: DataFrame, new: DataFrame, covered: DataFrame) -> DataFrame:

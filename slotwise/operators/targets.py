@@ -174,7 +174,7 @@ def dense_targets(sales: DataFrame, days: DataFrame, slots: Sequence[str] = STAN
 
 def merge_targets(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Upsert new targets. No key is lost, and of repeated stored rows the last in the sheet stays."""
-    return upsert(stored, new, SLOT_KEY, order=["row_id"])
+    return upsert(stored, new, SLOT_KEY, order=["row_id"], spread_by=DAY_KEY)
 
 
 def weeks_to_merge(stored: DataFrame, new: DataFrame) -> set[date]:

@@ -9,8 +9,10 @@ overlap, the later fails.
 
 import json
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -28,6 +30,15 @@ MAX_PARTS_PER_WEEK = 24
 # The same for a table without weeks.
 MAX_PARTS = 24
 
+# A task sorts the rows that it writes by week, and they take 16 times the space that they took in the shuffle.
+_SHUFFLED_BYTES_PER_WRITER = 16 << 20
+
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Per session, the number of running writes and the partition size that it had before the first.
+_running_writes: dict[int, tuple[int, str | None]] = {}
+_running_writes_lock = Lock()
+
 
 class _Part(NamedTuple):
     """A folder of data files, with the week that it holds, if any, and the batch that wrote it."""
@@ -168,7 +179,8 @@ class WeeklyTable(StoredTable):
     def _write(self, rows: DataFrame, name: str, batch: int) -> list[_Part]:
         """Rebalancing gives a week as many files as its size calls for, instead of one from every task."""
         by_week = rows.withColumn("week", F.col("week_start")).hint("rebalance", "week").write.partitionBy("week")
-        by_week.parquet(f"{self.folder.path}/{name}")
+        with _small_partitions(rows.sparkSession):
+            by_week.parquet(f"{self.folder.path}/{name}")
         folders = [folder for folder in self.folder.names(name) if folder.startswith("week=")]
         return [_Part(f"{name}/{folder}", folder.removeprefix("week="), batch) for folder in folders]
 
@@ -214,3 +226,24 @@ class KeyedTable(WeeklyTable):
 
 def _share_a_week(parts: list[_Part]) -> bool:
     return len({part.week for part in parts}) < len(parts)
+
+
+@contextmanager
+def _small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Lower the size up to which Spark merges partitions, until the last of the session's writes has ended."""
+    session, to_bytes = spark._jsparkSession.hashCode(), spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    with _running_writes_lock:
+        writes, before = _running_writes.get(session) or (0, spark.conf.get(_PARTITION_SIZE, None))
+        spark.conf.set(_PARTITION_SIZE, min(to_bytes(spark.conf.get(_PARTITION_SIZE)), _SHUFFLED_BYTES_PER_WRITER))
+        _running_writes[session] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _running_writes_lock:
+            writes, before = _running_writes.pop(session)
+            if writes > 1:
+                _running_writes[session] = writes - 1, before
+            elif before is None:
+                spark.conf.unset(_PARTITION_SIZE)
+            else:
+                spark.conf.set(_PARTITION_SIZE, before)

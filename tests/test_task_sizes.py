@@ -89,6 +89,22 @@ def test_a_streams_first_targets_get_tasks_by_input_size(spark, small_dir, wareh
     assert shuffles(*written, capsys) == ["store_id, date, 23"]
 
 
+def test_a_weekly_write_keeps_its_partitions_small_and_restores_the_setting(spark, small_dir, warehouse, monkeypatch):
+    write, sizes = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        sizes.append(spark.conf.get(PARTITION_SIZE))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    warehouse.targets.replace(clean_targets(spark, small_dir))
+    assert spark.conf.get(PARTITION_SIZE, None) is None
+    with settings(spark, {PARTITION_SIZE: "1m"}):
+        warehouse.targets.compact()
+        assert spark.conf.get(PARTITION_SIZE) == "1m"
+    assert sizes == [str(16 << 20), str(1 << 20)]
+
+
 def test_an_export_gets_tasks_by_input_size(spark, small_dir, warehouse, capsys, grow_input, monkeypatch):
     warehouse.targets.replace(clean_targets(spark, small_dir))
     grow_input()
@@ -96,3 +112,12 @@ def test_an_export_gets_tasks_by_input_size(spark, small_dir, warehouse, capsys,
     monkeypatch.setattr(type(warehouse.target_sheet), "replace", lambda _, rows: written.append(rows))
     exports.export_target_sheet(warehouse)
     assert shuffles(*written, capsys) == ["store_id, 23"]
+
+
+def test_merged_targets_get_tasks_by_input_size_and_are_the_same(spark, small_dir, capsys, grow_input):
+    stored, new = clean_targets(spark, small_dir), targets.slot_targets(spark, small_dir)
+    expected = merge_targets(stored, new).collect()
+    grow_input()
+    merged = merge_targets(stored, new)
+    assert shuffles(merged, capsys)[0] == "store_id, date, 23"
+    assert_same_rows(merged.collect(), expected)
