@@ -121,3 +121,8 @@ def test_merged_targets_get_tasks_by_input_size_and_are_the_same(spark, small_di
     merged = merge_targets(stored, new)
     assert shuffles(merged, capsys)[0] == "store_id, date, 23"
     assert_same_rows(merged.collect(), expected)
+
+
+def test_seasonal_means_get_tasks_by_input_size(spark, small_dir, capsys, grow_input):
+    grow_input()
+    assert "store_id, 23" in shuffles(backtests.seasonal_mean_backtest(spark, small_dir), capsys)
