@@ -126,3 +126,10 @@ def test_merged_targets_get_tasks_by_input_size_and_are_the_same(spark, small_di
 def test_seasonal_means_get_tasks_by_input_size(spark, small_dir, capsys, grow_input):
     grow_input()
     assert "store_id, 23" in shuffles(backtests.seasonal_mean_backtest(spark, small_dir), capsys)
+
+
+def test_boosting_inputs_get_tasks_by_input_size(spark, small_dir, capsys, grow_input, monkeypatch):
+    grow_input()
+    monkeypatch.setattr(boosted, "materialize", lambda rows, _: rows)
+    features, sheet = backtests.read_calendar_features(spark, small_dir), Inputs(spark, small_dir).external_factors
+    assert "store_id, 23" in shuffles(boosted._hourly_inputs(features, sheet), capsys)
