@@ -63,7 +63,11 @@ def affected_targets(days: DataFrame, weeks: Collection[date], sales: WeeklyTabl
     """The current targets of the ``affected_days``, from only those stored sales that they depend on."""
     needed_days, needed_weeks = _shifted(days, weeks, _NEEDED_DAYS)
     targets = slot_targets(join_lookup(sales.read(needed_weeks), needed_days, DAY_KEY, "left_semi"), as_of)
-    return targets.join(affected_days(days, weeks)[0], DAY_KEY, "left_semi").select(*TARGET_COLUMNS)
+    # Targets are partitioned by store, so with a row of dates per store they need no further shuffle.
+    stores = affected_days(days, weeks)[0].groupBy(F.col("store_id").alias("store"))
+    is_affected = (F.col("store_id") == F.col("store")) & F.array_contains("dates", F.col("date"))
+    affected = targets.join(stores.agg(F.collect_list("date").alias("dates")), is_affected, "left_semi")
+    return affected.select(*TARGET_COLUMNS)
 
 
 def _shifted(days: DataFrame, weeks: Collection[date], offsets: Iterable[int]) -> tuple[DataFrame, set[date]]:

@@ -133,3 +133,11 @@ def test_boosting_inputs_get_tasks_by_input_size(spark, small_dir, capsys, grow_
     monkeypatch.setattr(boosted, "materialize", lambda rows, _: rows)
     features, sheet = backtests.read_calendar_features(spark, small_dir), Inputs(spark, small_dir).external_factors
     assert "store_id, 23" in shuffles(boosted._hourly_inputs(features, sheet), capsys)
+
+
+def test_affected_targets_are_picked_where_they_were_computed(spark, small_dir, warehouse, capsys):
+    warehouse.sales_history.replace(read_sales(spark, small_dir))
+    monday = date(2026, 1, 5)
+    days = frame_of(spark, [(1001, monday)], "store_id long, date date")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles(affected_targets(days, {monday}, warehouse.sales_history, monday), capsys)[0] == "store_id, 8"
