@@ -48,7 +48,8 @@ def holdout_comparison(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def store_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's latest week as forecast by a random forest of its own."""
-    return store_models.store_forest_forecast(forecast_features(spark, data_dir))
+    sales = features.parsed_once(read_sales(spark, data_dir))
+    return store_models.store_forest_forecast(features.forecast_features(sales, Inputs(spark, data_dir).holidays))
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,15 @@ def test_stray_weeks_of_one_store_add_no_training_rows_to_any_other(spark, small
     assert shipped[1] == {**shipped[0], -1: 200}
 
 
-@pytest.mark.parametrize("query", [forecasts.holdout_comparison, forecasts.forest_forecast, refresh.refresh_summaries])
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasts.holdout_comparison,
+        forecasts.forest_forecast,
+        forecasts.store_forest_forecast,
+        refresh.refresh_summaries,
+    ],
+)
 def test_jobs_with_many_passes_read_the_hourly_sheet_once(spark, small_dir, monkeypatch, query):
     entries, rows_read = Inputs(spark, small_dir).slot_entries, spark.sparkContext.accumulator(0)
 
