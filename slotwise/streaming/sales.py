@@ -56,9 +56,9 @@ def start_updates(
 
 
 def _store(batch: DataFrame, warehouse: Warehouse) -> None:
-    mark = {"is_streamed": F.lit(True)}
+    mark, lowest = {"is_streamed": F.lit(True)}, batch.agg(F.min("entry_id")).first()[0]
     run_together(
         batch.sparkSession,
-        lambda: warehouse.sales.append_unseen(clean_sales(batch).withColumns(mark), "entry_id"),
-        lambda: warehouse.rejected_entries.append_unseen(rejected_entries(batch).withColumns(mark), "entry_id"),
+        lambda: warehouse.sales.append_unseen(clean_sales(batch).withColumns(mark), "entry_id", lowest),
+        lambda: warehouse.rejected_entries.append_unseen(rejected_entries(batch).withColumns(mark), "entry_id", lowest),
     )

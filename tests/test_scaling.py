@@ -122,6 +122,7 @@ def test_stray_weeks_of_one_store_add_no_training_rows_to_any_other(spark, small
         forecasts.forest_forecast,
         forecasts.store_forest_forecast,
         refresh.refresh_summaries,
+        backtests.backtest_report_export,
     ],
 )
 def test_jobs_with_many_passes_read_the_hourly_sheet_once(spark, small_dir, monkeypatch, query):

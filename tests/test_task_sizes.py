@@ -141,3 +141,19 @@ def test_affected_targets_are_picked_where_they_were_computed(spark, small_dir,
     days = frame_of(spark, [(1001, monday)], "store_id long, date date")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles(affected_targets(days, {monday}, warehouse.sales_history, monday), capsys)[0] == "store_id, 8"
+
+
+@pytest.mark.parametrize("name", ["targets", "run_days"])
+def test_any_table_is_written_from_small_splits_and_the_setting_is_restored(spark, warehouse, monkeypatch, name):
+    split_size, write, sizes = "spark.sql.files.maxPartitionBytes", DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        sizes.extend([spark.conf.get(split_size), spark.conf.get(PARTITION_SIZE)])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    table = getattr(warehouse, name)
+    with settings(spark, {split_size: "128m"}):
+        table.replace(table.read())
+        assert spark.conf.get(split_size) == "128m"
+    assert sizes == [str(16 << 20)] * 2
