@@ -103,17 +103,21 @@ class StoredTable:
         if batch > manifest.last_batch:
             self._commit(manifest, rows.to(self.schema), manifest.parts, batch)
 
-    def append_unseen(self, rows: DataFrame, id_column: str, from_id: int | None = None) -> int:
+    def append_unseen(
+        self, rows: DataFrame, id_column: str, from_id: int | None = None, may_repeat: bool = True
+    ) -> int:
         """Add, once each, the rows whose id the table lacks, as its next batch. Returns the batch number.
 
         Ids mostly rise, so file statistics let the search skip nearly all of the table. A caller who knows that
-        no id lies below ``from_id`` saves a pass over the rows.
+        no id lies below ``from_id`` saves a pass over the rows, and one who knows that none repeats saves a shuffle.
         """
         manifest = self._manifest()
         if from_id is None:
             from_id = rows.agg(F.min(id_column)).first()[0]
         known = self._read(manifest.parts).where(F.col(id_column) >= F.lit(from_id))
-        unseen = rows.join(known.select(id_column), id_column, "left_anti").dropDuplicates([id_column])
+        unseen = rows if known.isEmpty() else rows.join(known.select(id_column), id_column, "left_anti")
+        if may_repeat:
+            unseen = unseen.dropDuplicates([id_column])
         batch = max(manifest.last_batch, 0) + 1
         self._commit(manifest, unseen.to(self.schema), manifest.parts, batch)
         return batch

@@ -18,6 +18,7 @@ from slotwise.operators.skew import join_lookup
 from slotwise.operators.targets import DAY_KEY
 from slotwise.plans.steps import run_together
 from slotwise.sources.scratch import materialized
+from slotwise.sources.stored_table import StoredTable
 from slotwise.sources.warehouse import Warehouse
 from slotwise.streaming.runner import start_batches
 
@@ -56,9 +57,13 @@ def start_updates(
 
 
 def _store(batch: DataFrame, warehouse: Warehouse) -> None:
-    mark, lowest = {"is_streamed": F.lit(True)}, batch.agg(F.min("entry_id")).first()[0]
+    lowest, ids, rows = batch.agg(F.min("entry_id"), F.count_distinct("entry_id"), F.count("*")).first()
+
+    def append(table: StoredTable, entries: DataFrame) -> None:
+        table.append_unseen(entries.withColumn("is_streamed", F.lit(True)), "entry_id", lowest, may_repeat=ids < rows)
+
     run_together(
         batch.sparkSession,
-        lambda: warehouse.sales.append_unseen(clean_sales(batch).withColumns(mark), "entry_id", lowest),
-        lambda: warehouse.rejected_entries.append_unseen(rejected_entries(batch).withColumns(mark), "entry_id", lowest),
+        lambda: append(warehouse.sales, clean_sales(batch)),
+        lambda: append(warehouse.rejected_entries, rejected_entries(batch)),
     )
