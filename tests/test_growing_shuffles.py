@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from slotwise.operators import skew
+from slotwise.operators import reports, skew
 from slotwise.queries import summaries
+from slotwise.queries.loading import read_sales
 from slotwise.sources import partitions
-from tests.support import rows_of, settings
+from slotwise.sources.scratch import materialize
+from tests.support import holidays_of, rows_of, settings
 
 PARTITION_COUNT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -82,3 +84,13 @@ def test_a_larger_input_is_numbered_in_more_pieces(spark, grow_input, monkeypatc
     numbered = skew.with_position(spark.range(3000).withColumn("store_id", F.lit(1)), ["store_id"], ["id"], "line")
     assert len(cuts[0].first()["_cuts"]) == 800
     assert rows_of(numbered, "id", "line") == [(number, number + 1) for number in range(3000)]
+
+
+def test_the_daily_page_joins_its_peaks_in_tasks_that_follow_its_input(spark, messy_dir, grow_input, shuffles):
+    days = materialize(summaries.daily_summary(spark, messy_dir), "days")
+    sales = read_sales(spark, messy_dir)
+    expected = rows_of(reports.day_view(days, sales, holidays_of(spark)))
+    grow_input()
+    page = reports.day_view(days, sales.withColumn("entry_id", F.xxhash64("entry_id")), holidays_of(spark))
+    assert counts_by_store(shuffles(page)) == {23}
+    assert rows_of(page) == expected
