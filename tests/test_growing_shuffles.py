@@ -94,3 +94,13 @@ def test_the_daily_page_joins_its_peaks_in_tasks_that_follow_its_input(spark, me
     page = reports.day_view(days, sales.withColumn("entry_id", F.xxhash64("entry_id")), holidays_of(spark))
     assert counts_by_store(shuffles(page)) == {23}
     assert rows_of(page) == expected
+
+
+def test_the_weekly_page_is_built_in_tasks_that_follow_its_input(spark, messy_dir, grow_input, shuffles):
+    days = materialize(summaries.daily_summary(spark, messy_dir), "days")
+    weeks = materialize(summaries.weekly_summary(spark, messy_dir), "weeks")
+    expected = rows_of(reports.week_view(days, weeks))
+    grow_input()
+    page = reports.week_view(days, weeks)
+    assert counts_by_store(shuffles(page)) == {23}
+    assert rows_of(page) == expected
