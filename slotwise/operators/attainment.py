@@ -17,7 +17,7 @@ def daily_attainment(sales: DataFrame) -> DataFrame:
     """Actuals, targets, attainment and its band, per store and date with sales."""
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in DAILY_MEASURES]
     return (
-        slot_history(slot_totals(sales))
+        slot_history(slot_totals(sales, in_parts=True))
         .groupBy(*DAY_KEY)
         .agg(F.sum("entries").alias("entries"), *totals)
         .where(F.col("entries") > 0)
@@ -29,7 +29,7 @@ def daily_attainment(sales: DataFrame) -> DataFrame:
 
 def slot_attainment(sales: DataFrame) -> DataFrame:
     """The gap to target of every slot that has sales or a target, on the dates with sales."""
-    slots = with_observed_flag(slot_history(slot_totals(sales))).where("is_observed")
+    slots = with_observed_flag(slot_history(slot_totals(sales, in_parts=True))).where("is_observed")
     return slots.select(
         *SLOT_KEY,
         "entries",

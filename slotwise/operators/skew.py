@@ -46,17 +46,20 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(*keys) if tasks <= _tasks_at_once(rows) else rows.repartition(tasks, *keys)
 
 
-def store_totals(rows: DataFrame, keys: Sequence[str], *sums: Column) -> DataFrame:
+def store_totals(rows: DataFrame, keys: Sequence[str], *sums: Column, in_parts: bool = False) -> DataFrame:
     """Sums and counts per key, for keys that include ``store_id`` and are nearly as many as the rows.
 
     A plain aggregate would hash a whole input split. A large input is summed in small tasks instead, which share
-    the rows of a hot key, and its totals come out as ``spread`` by store would leave them.
+    the rows of a hot key, and its totals come out as ``spread`` by store would leave them. A caller who adds them
+    up anyway can take them ``in_parts``, a row per key and share, which spares its tasks two hash tables.
     """
     tasks, at_once = _tasks_for(rows), _tasks_at_once(rows)
     if tasks <= at_once:
         return rows.groupBy(*keys).agg(*sums)
     salt = F.pmod(F.xxhash64(*(["entry_id"] if "entry_id" in rows.columns else rows.columns)), F.lit(at_once))
     parts = rows.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").groupBy(*keys, "_salt").agg(*sums)
+    if in_parts:
+        return parts.drop("_salt")
     totals = [F.sum(name).alias(name) for name in parts.columns[len(keys) + 1 :]]
     return parts.repartition(tasks, "store_id").groupBy(*keys).agg(*totals)
 

@@ -27,14 +27,16 @@ TARGET_MEASURES = ("target_cups", "target_rev")
 TARGET_COLUMNS = ["store_id", "date", "week_start", "week_num", "time", *TARGET_MEASURES]
 
 
-def slot_totals(sales: DataFrame, *extra: Column, keys: Sequence[str] = STORE) -> DataFrame:
+def slot_totals(sales: DataFrame, *extra: Column, keys: Sequence[str] = STORE, in_parts: bool = False) -> DataFrame:
     """Rows (``entries``), cups and revenue per date and slot, plus any ``extra`` sums or counts.
 
-    However many rows a store types, this leaves it one per slot.
+    However many rows a store types, this leaves it one per slot, or a few if they may come ``in_parts``.
     """
     slot = [*keys, "date", "time"]
     sums = [F.count("*").alias("entries"), F.sum("cups").alias("cups"), F.sum("revenue").alias("revenue"), *extra]
-    return store_totals(sales, slot, *sums) if "store_id" in keys else sales.groupBy(*slot).agg(*sums)
+    if "store_id" in keys:
+        return store_totals(sales, slot, *sums, in_parts=in_parts)
+    return sales.groupBy(*slot).agg(*sums)
 
 
 def own_total(measure: str) -> Column:
@@ -77,7 +79,7 @@ def slot_history(
 def sold_slots(sales: DataFrame) -> DataFrame:
     """The ``slot_history`` of slots with rows of positive revenue, counted in ``sold_rows`` and ``sold_rev``."""
     sold = {"sold_rows": F.count_if(F.col("revenue") > 0), "sold_rev": F.sum(F.greatest("revenue", F.lit(0)))}
-    totals = slot_totals(sales, *[total.alias(name) for name, total in sold.items()])
+    totals = slot_totals(sales, *[total.alias(name) for name, total in sold.items()], in_parts=True)
     return slot_history(totals, *[own_total(name).alias(name) for name in sold]).where(F.col("sold_rows") > 0)
 
 
@@ -97,7 +99,7 @@ def due_targets(history: DataFrame, as_of: date, keys: Sequence[str] = STORE) ->
 
 def slot_targets(sales: DataFrame, as_of: date) -> DataFrame:
     """Targets for each store's dates with sales and for next week. Slots without history get no row."""
-    return due_targets(slot_history(slot_totals(sales)), as_of).select(*TARGET_COLUMNS)
+    return due_targets(slot_history(slot_totals(sales, in_parts=True)), as_of).select(*TARGET_COLUMNS)
 
 
 def targets_between(sales: DataFrame, first: date, last: date) -> DataFrame:
@@ -168,7 +170,7 @@ def dense_dates(sales: DataFrame, first: date | None = None, last: date | None =
 
 def dense_targets(sales: DataFrame, days: DataFrame, slots: Sequence[str] = STANDARD_SLOTS) -> DataFrame:
     """A target row for every slot of the given store-dates, null where history is lacking."""
-    history = slot_history(slot_totals(sales)).where(F.col("time").isin(list(slots)))
+    history = slot_history(slot_totals(sales, in_parts=True)).where(F.col("time").isin(list(slots)))
     # A day's slots travel as one row, and the grid is unfolded only after the join.
     by_slot = [
         F.array(*[F.max(F.when(F.col("time") == slot, F.col(name))) for slot in slots]).cast("array<long>").alias(name)

@@ -104,3 +104,9 @@ def test_the_weekly_page_is_built_in_tasks_that_follow_its_input(spark, messy_di
     page = reports.week_view(days, weeks)
     assert counts_by_store(shuffles(page)) == {23}
     assert rows_of(page) == expected
+
+
+def test_a_task_hashes_its_stores_slots_for_one_aggregate_only(spark, messy_dir, grow_input, capsys):
+    grow_input()
+    summaries.slot_attainment(spark, messy_dir).explain()
+    assert capsys.readouterr().out.partition("Exchange")[0].count("HashAggregate") == 2
