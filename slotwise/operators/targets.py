@@ -256,12 +256,17 @@ def target_table_profile(targets: DataFrame) -> DataFrame:
 
 
 def point_in_time_targets(sales: DataFrame, as_of: date) -> DataFrame:
-    """Each revenue target as it was known when its week began, and how far late rows have moved it."""
-    by_arrival = sales.withColumn("entered_week", week_start(entry_date()))
+    """Each revenue target as it was known when its week began, and how far late rows have moved it.
+
+    Weeks of entry are told apart only as far as a target can tell them, so a slot has at most three totals.
+    """
+    own_week = week_start(F.col("date"))
+    entered_week = F.least(F.greatest(week_start(entry_date()), own_week), own_week + max(LOOKBACK_DAYS))
+    by_arrival = sales.withColumn("entered_week", entered_week)
     was_known = F.col("entered_week") < week_start(F.col("date"))
     known_rows = past_total("entries", was_known)
     history = slot_history(
-        slot_totals(by_arrival, keys=("store_id", "entered_week")),
+        slot_totals(by_arrival, keys=("store_id", "entered_week"), in_parts=True),
         known_rows.alias("known_rows"),
         rounded_mean(past_total("revenue", was_known), known_rows).alias("known_rev"),
     )

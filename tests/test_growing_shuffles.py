@@ -1,17 +1,18 @@
 """No join, sort or aggregate of a large input is left with the session's fixed number of partitions."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from slotwise.operators import reports, skew
+from slotwise.operators import reports, skew, targets
 from slotwise.queries import summaries
 from slotwise.queries.loading import read_sales
 from slotwise.sources import partitions
 from slotwise.sources.scratch import materialize
-from tests.support import holidays_of, rows_of, settings
+from tests.support import holidays_of, rows_of, sales_of, settings
 
 PARTITION_COUNT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -110,3 +111,14 @@ def test_a_task_hashes_its_stores_slots_for_one_aggregate_only(spark, messy_dir,
     grow_input()
     summaries.slot_attainment(spark, messy_dir).explain()
     assert capsys.readouterr().out.partition("Exchange")[0].count("HashAggregate") == 2
+
+
+def test_a_slot_retyped_over_many_weeks_reaches_its_stores_task_as_three_totals(spark, monkeypatch):
+    sales = sales_of(spark, [("2026/01/07", "10:00", 1, 10 * number) for number in range(30)], first_id=0)
+    sales = sales.withColumn("entered_at", F.lit(date(2025, 12, 22)) + 7 * F.col("entry_id").cast("int"))
+    history, sizes = targets.slot_history, []
+    monkeypatch.setattr(targets, "slot_history", lambda rows, *more: sizes.append(rows.count()) or history(rows, *more))
+    for as_of, expected in ((date(2026, 1, 11), (30, 3, 10, 145)), (date(2026, 1, 18), (30, 4, 15, 145))):
+        known = targets.point_in_time_targets(sales, as_of)
+        assert rows_of(known, "history_rows", "known_rows", "known_rev", "final_rev") == [expected]
+    assert sizes == [3, 3]
