@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from slotwise.operators import reports, skew, targets
-from slotwise.queries import summaries
+from slotwise.queries import factors, summaries
 from slotwise.queries.loading import read_sales
 from slotwise.sources import partitions
 from slotwise.sources.scratch import materialize
@@ -122,3 +122,9 @@ def test_a_slot_retyped_over_many_weeks_reaches_its_stores_task_as_three_totals(
         known = targets.point_in_time_targets(sales, as_of)
         assert rows_of(known, "history_rows", "known_rows", "known_rev", "final_rev") == [expected]
     assert sizes == [3, 3]
+
+
+def test_rows_meet_their_targets_and_weather_in_tasks_that_follow_the_input(spark, messy_dir, grow_input, written):
+    grow_input()
+    factors.adjusted_target_accuracy(spark, messy_dir)
+    assert counts_by_store(written[0]) == {23}
