@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from slotwise.operators import reports, skew, targets
-from slotwise.queries import factors, summaries
+from slotwise.queries import backtests, factors, summaries
 from slotwise.queries.loading import read_sales
 from slotwise.sources import partitions
 from slotwise.sources.scratch import materialize
@@ -128,3 +128,20 @@ def test_rows_meet_their_targets_and_weather_in_tasks_that_follow_the_input(spar
     grow_input()
     factors.adjusted_target_accuracy(spark, messy_dir)
     assert counts_by_store(written[0]) == {23}
+
+
+def test_rows_meet_both_forecasts_in_tasks_that_follow_the_input(spark, messy_dir, grow_input, shuffles):
+    grow_input()
+    weekly_scores, *others = shuffles(backtests.target_accuracy(spark, messy_dir))
+    assert weekly_scores[0] == "store_id, week_start"
+    assert {count for _, count in others} == {23}
+
+
+def test_a_join_by_shares_keeps_every_row_once_and_spreads_a_hot_null_key(spark, grow_input):
+    rows = spark.range(9000).selectExpr("id AS entry_id", "IF(id % 10 = 0, id % 700, NULL) AS store_id")
+    expected = rows_of(skew.join_lookup(rows, rows.groupBy("store_id").count(), ["store_id"]))
+    grow_input()
+    totals = skew.store_totals(rows, ["store_id"], F.count("*").alias("rows"), skew.shares_held(rows).alias("shares"))
+    joined = skew.join_shares(rows, totals, ["store_id"])
+    assert rows_of(joined, "entry_id", "store_id", "rows") == expected
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 4
