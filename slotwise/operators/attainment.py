@@ -41,17 +41,26 @@ def slot_attainment(sales: DataFrame) -> DataFrame:
 
 
 def chain_attainment(days: DataFrame) -> DataFrame:
-    """Roll ``daily_attainment`` rows up to the whole chain by day, by week and overall."""
+    """Roll ``daily_attainment`` rows up to the whole chain by day, by week and overall.
+
+    A store is counted on its first day in a period. A distinct count would shuffle and hash every store-day.
+    """
     grain = F.when(F.grouping("date") == 0, "day").when(F.grouping("week_start") == 0, "week").otherwise("all")
     day_counts = {f"{name}_days": F.col("band") == name for name in ("met", "near", "missed")}
     day_counts["untargeted_days"] = F.col("achieved_pct").isNull()
+    previous_day = F.lag("date").over(Window.partitionBy("store_id").orderBy("date"))
+    previous, day = F.col("previous_day"), F.col("day")
+    in_day, in_week, in_all = (
+        F.count(F.when(previous.isNull() | is_new_period, F.col("store_id")))
+        for is_new_period in (previous < day, previous < week_start(day), F.lit(False))
+    )
     return (
-        days.withColumn("day", F.col("date"))
+        days.withColumns({"day": F.col("date"), "previous_day": previous_day})
         .rollup("week_start", "date")
         .agg(
             grain.alias("grain"),
             F.min("day").alias("first_day"),
-            F.count_distinct("store_id").alias("stores"),
+            F.when(grain == "day", in_day).when(grain == "week", in_week).otherwise(in_all).alias("stores"),
             F.sum("actual_rev").alias("actual_rev"),
             F.sum("target_rev").alias("target_rev"),
             *[F.count_if(condition).alias(name) for name, condition in day_counts.items()],

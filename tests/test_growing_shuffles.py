@@ -145,3 +145,8 @@ def test_a_join_by_shares_keeps_every_row_once_and_spreads_a_hot_null_key(spark,
     joined = skew.join_shares(rows, totals, ["store_id"])
     assert rows_of(joined, "entry_id", "store_id", "rows") == expected
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 9000 / 4
+
+
+def test_the_chain_counts_its_stores_without_shuffling_their_days(spark, messy_dir, grow_input, shuffles):
+    grow_input()
+    assert counts_by_store(shuffles(summaries.chain_attainment(spark, messy_dir))) == {23}
