@@ -3,9 +3,10 @@
 import re
 from datetime import date
 
-from slotwise.operators.targets import dense_dates, dense_targets
+from slotwise.operators.targets import dense_dates, dense_targets, merge_targets
 from slotwise.plans import refresh
-from tests.support import rows_of, sales_of
+from slotwise.sources.scratch import materialize
+from tests.support import frame_of, rows_of, sales_of
 
 
 def test_the_grid_is_joined_by_day(spark, capsys):
@@ -38,3 +39,14 @@ def test_only_weeks_with_equal_daily_totals_are_compared_slot_by_slot(spark, war
         ("2026-01-27", "10:00", 4),
         ("2026-01-27", "11:00", 3),
     ]
+
+
+def test_a_merge_does_not_shuffle_the_week_and_keeps_odd_labels(spark, capsys):
+    schema = "row_id long, store_id long, date date, week_start date, week_num string, time string, target_rev long"
+    labels = ["W02", " W02", "", None]
+    rows = [(n, 1, date(2026, 1, 7), date(2026, 1, 5), label, f"1{n}:00", n) for n, label in enumerate(labels)]
+    stored = materialize(frame_of(spark, rows, schema), "targets")
+    merged = merge_targets(stored, stored.limit(0))
+    merged.explain()
+    assert "week_start" not in capsys.readouterr().out.partition("Exchange")[2]
+    assert rows_of(merged) == rows_of(stored)
