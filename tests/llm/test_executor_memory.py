@@ -1,12 +1,23 @@
 """Packing hands its workers little text at a time, and they give back what they no longer use."""
 
 import re
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
 from slotwise.llm import memory, packing, queries
+from slotwise.llm.blocks import records_of
+from slotwise.llm.windows import PIECE
+from slotwise.sources.scratch import materialize
 from tests.llm.corpora import docs_of, prose
 
 
+def resident_mb():
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+
+
 def test_texts_reach_the_tokenizer_in_small_batches_and_the_session_keeps_its_settings(spark, monkeypatch):
     text, encode = prose(0, 20_000), packing._encode
     count, most = (6 << 20) // len(text), (4 << 20) + 2 * len(text)
@@ -28,9 +39,6 @@ def test_texts_reach_the_tokenizer_in_small_batches_and_the_session_keeps_its_se
 def test_memory_that_a_step_freed_between_live_values_is_given_back():
     kept, peaks = [], []
 
-    def resident_mb():
-        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
-
     def step(batches):
         values = [b"x" * 50_000 for _ in range(2000)]
         kept.extend(values[49::50])
@@ -39,3 +47,39 @@ def test_memory_that_a_step_freed_between_live_values_is_given_back():
 
     assert list(memory.releasing(step)([1, 2])) == [1, 2]
     assert resident_mb() < peaks[0] - 70
+
+
+def test_a_step_starts_without_the_memory_that_earlier_tasks_freed():
+    values = [b"x" * 50_000 for _ in range(2000)]
+    peak = resident_mb()
+    values[:] = values[49::50]
+    assert next(memory.releasing(lambda batches: [resident_mb()])([])) < peak - 70
+
+
+def test_cutting_a_shard_holds_its_ids_only_once_more():
+    ids = np.random.default_rng(0).integers(2**16, size=(200, 5000), dtype=np.uint16)
+    docs = pa.table({"shard": [0] * 200, "doc_id": range(200), "ids": [own.tobytes() for own in ids]})
+    shard, pieces = packing._shard_row(docs, ids.dtype), records_of(PIECE, np.arange(200)[::-1], 0, 5000, 0, 0)
+    tracemalloc.start()
+    try:
+        cut = packing._cut_shard(shard, pieces, ids.dtype)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * 4 * ids.size
+    assert cut["ids"].to_pylist() == [own.astype("<u4").tobytes() for own in ids[::-1]]
+
+
+def test_seeds_with_long_rankings_are_merged_in_smaller_groups():
+    expected = np.arange(1, 1001) * 32
+    firsts = packing._group_firsts(expected)
+    assert np.bincount(firsts, expected).max() <= packing._HITS_PER_GROUP + expected.max()
+    assert set(np.arange(1000) - firsts) <= set(range(packing._SEEDS_PER_GROUP))
+
+
+def test_parquet_needs_no_large_native_buffers_and_the_session_gets_its_settings_back(spark):
+    before = spark.conf.getAll
+    with memory.small_batches(spark):
+        assert spark.conf.get("parquet.hadoop.vectored.io.enabled") == "false"
+        assert all(".zstd." in name for name in materialize(spark.range(1), "numbers").inputFiles())
+    assert spark.conf.getAll == before
